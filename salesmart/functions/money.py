@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HUNDRED = F.lit(100).cast("decimal(3,0)")
+
+def _hundred() -> Column:
+    return F.lit(100).cast("decimal(3,0)")
 
 
 def rounded(c: Column | str, places: int = 2) -> Column:
@@ -23,7 +25,7 @@ def percent(part: Column | str, whole: Column | str) -> Column:
     """``part x 100 / whole`` in decimal arithmetic; null when whole is null or 0."""
     part = F.col(part) if isinstance(part, str) else part
     whole = F.col(whole) if isinstance(whole, str) else whole
-    return F.try_divide(part * HUNDRED, F.nullif(whole, F.lit(0)))
+    return F.try_divide(part * _hundred(), F.nullif(whole, F.lit(0)))
 
 
 def change_percent(current: Column | str, previous: Column | str) -> Column:

@@ -15,8 +15,20 @@ from pyspark.sql import functions as F
 from salesmart.functions import calendar as cal
 from salesmart.functions.money import change_percent, percent, ratio, rounded
 from salesmart.operators.topn import top_n
-from salesmart.plans.model import current_headers, dim_product, dim_territory, fact_sales
-from salesmart.plans.rfm import AS_OF, rfm_metrics
+from salesmart.plans.model import (
+    CLEAN_LINES_SQL,
+    CURRENT_HEADERS_SQL,
+    FACT_SALES_SQL,
+    STAR_CTES,
+    current_headers,
+    dim_product,
+    dim_territory,
+    fact_sales,
+    sql_ratio,
+    sql_round,
+    sql_with,
+)
+from salesmart.plans.rfm import AS_OF, RFM_METRICS_SQL, SEGMENT_CTES, rfm_metrics
 from salesmart.plans.sales import _prior_year, line_revenue
 from salesmart.sources.tables import Sources
 
@@ -254,3 +266,116 @@ def customer_cards(src: Sources, seg: DataFrame, as_of=AS_OF) -> DataFrame:
                                   F.lit(0)).cast("double").alias("value")) \
         .select(F.lit("champion_revenue").alias("kpi_name"), "value")
     return customers.unionByName(rows).unionByName(champion)
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect), written in plain form for tests.
+
+FACT_CTES = (CURRENT_HEADERS_SQL, CLEAN_LINES_SQL, FACT_SALES_SQL)
+
+TOTAL_SALES_SQL = sql_with(*FACT_CTES, select=f"SELECT {sql_round('sum(net_revenue)')} AS total_sales FROM fact_sales")
+TOTAL_ORDERS_SQL = sql_with(*FACT_CTES, select="SELECT count(DISTINCT order_id) AS total_orders FROM fact_sales")
+TOTAL_QUANTITY_SQL = sql_with(*FACT_CTES,
+                              select="SELECT CAST(sum(order_qty) AS BIGINT) AS total_quantity FROM fact_sales")
+AVG_ORDER_VALUE_SQL = sql_with(*FACT_CTES, select=f"""
+SELECT {sql_ratio('sum(net_revenue)', 'count(DISTINCT order_id)', 2)} AS avg_order_value FROM fact_sales""")
+
+YOY_GROWTH_SQL = sql_with(*FACT_CTES, """y AS (
+    SELECT year(order_date) AS y, sum(net_revenue) AS s FROM fact_sales
+    WHERE order_date IS NOT NULL GROUP BY 1)""", select=f"""
+SELECT CAST(y.y AS INTEGER) AS sales_year, {sql_round('y.s')} AS sales, {sql_round('p.s')} AS prev_year_sales,
+       {sql_ratio('y.s - p.s', 'p.s', 2, 100)} AS yoy_pct
+FROM y LEFT JOIN y p ON p.y = y.y - 1 ORDER BY 1""")
+
+QUARTERLY_SEASONALITY_SQL = sql_with(*FACT_CTES, """q AS (
+    SELECT year(order_date) AS y, quarter(order_date) AS q, sum(net_revenue) AS s FROM fact_sales
+    WHERE order_date IS NOT NULL GROUP BY 1, 2)""", select=f"""
+SELECT CAST(y AS INTEGER) AS sales_year, CAST(q AS INTEGER) AS sales_quarter, {sql_round('s')} AS sales,
+       {sql_ratio('s', 'sum(s) OVER (PARTITION BY y)', 2, 100)} AS share_of_year,
+       CAST(dense_rank() OVER (PARTITION BY y ORDER BY s DESC) AS INTEGER) AS rank_in_year
+FROM q ORDER BY 1, 2""")
+
+QUARTER_CHANGE_SQL = sql_with(*FACT_CTES, """q AS (
+    SELECT year(order_date) AS y, quarter(order_date) AS q, sum(net_revenue) AS s FROM fact_sales
+    WHERE order_date IS NOT NULL GROUP BY 1, 2)""", """j AS (
+    SELECT a.y, a.s AS f, b.s AS t FROM q a JOIN q b ON a.y = b.y AND a.q = 3 AND b.q = 4)""", select=f"""
+SELECT CAST(y AS INTEGER) AS sales_year, {sql_round('f')} AS from_sales, {sql_round('t')} AS to_sales,
+       {sql_ratio('t - f', 'f', 2, 100)} AS pct_change,
+       CAST(round(avg(CAST(t - f AS DOUBLE) * 100 / CAST(NULLIF(f, 0) AS DOUBLE)) OVER (), 2) AS DECIMAL(38,2))
+           AS mean_pct_change
+FROM j ORDER BY 1""")
+
+CATEGORY_SHARE_SQL = sql_with(*STAR_CTES, select=f"""
+SELECT category_name, {sql_round('sum(net_revenue)')} AS sales,
+       {sql_ratio('sum(net_revenue)', 'sum(sum(net_revenue)) OVER ()', 2, 100)} AS pct_of_total
+FROM sales_star GROUP BY 1 ORDER BY 2 DESC""")
+
+TOP_PRODUCTS_SQL = sql_with(*STAR_CTES, select=f"""
+SELECT product_id, product_name, {sql_round('sum(net_revenue)')} AS sales
+FROM sales_star GROUP BY 1, 2 ORDER BY sum(net_revenue) DESC, product_id LIMIT 5""")
+
+TERRITORY_SHARE_SQL = sql_with(*STAR_CTES, select=f"""
+SELECT territory_name, {sql_round('sum(net_revenue)')} AS sales,
+       {sql_ratio('sum(net_revenue)', 'sum(sum(net_revenue)) OVER ()', 2, 100)} AS pct_of_total
+FROM sales_star GROUP BY 1 ORDER BY 2 DESC""")
+
+TOTAL_CUSTOMERS_SQL = sql_with(*FACT_CTES,
+                               select="SELECT count(DISTINCT customer_id) AS total_customers FROM fact_sales")
+
+AVG_CUSTOMER_SPEND_SQL = sql_with(CURRENT_HEADERS_SQL, RFM_METRICS_SQL, select=f"""
+SELECT {sql_ratio('sum(monetary)', 'count(*)', 2)} AS avg_customer_spend FROM rfm_metrics""")
+AVG_ORDERS_PER_CUSTOMER_SQL = sql_with(CURRENT_HEADERS_SQL, RFM_METRICS_SQL, select=f"""
+SELECT {sql_ratio('sum(frequency)', 'count(*)', 2)} AS avg_orders_per_customer FROM rfm_metrics""")
+AVG_RECENCY_SQL = sql_with(CURRENT_HEADERS_SQL, RFM_METRICS_SQL, select=f"""
+SELECT {sql_ratio('sum(recency_days)', 'count(*)', 2)} AS avg_recency FROM rfm_metrics""")
+REPEAT_PURCHASE_RATE_SQL = sql_with(CURRENT_HEADERS_SQL, RFM_METRICS_SQL, select=f"""
+SELECT {sql_ratio('count(*) FILTER (WHERE frequency > 1)', 'count(*)', 2, 100)} AS repeat_purchase_rate
+FROM rfm_metrics""")
+
+CUSTOMER_TYPE_SHARE_SQL = sql_with(*SEGMENT_CTES, select=f"""
+SELECT customer_type, count(*) AS customers,
+       {sql_ratio('count(*)', 'sum(count(*)) OVER ()', 2, 100)} AS pct_of_customers,
+       {sql_round('sum(monetary)')} AS revenue,
+       {sql_ratio('sum(monetary)', 'sum(sum(monetary)) OVER ()', 2, 100)} AS pct_of_revenue
+FROM dim_customer_segment GROUP BY 1 ORDER BY 1""")
+
+SEGMENT_REVENUE_SQL = sql_with(*SEGMENT_CTES, select=f"""
+SELECT rfm_segment, count(*) AS customers, {sql_round('sum(monetary)')} AS revenue
+FROM dim_customer_segment GROUP BY 1 ORDER BY 1""")
+
+REENGAGEMENT_SHARE_SQL = sql_with(*SEGMENT_CTES, select=f"""
+SELECT customer_type, count(*) AS customers,
+       count(*) FILTER (WHERE rfm_segment IN ('At Risk', 'Promising')) AS in_segments,
+       {sql_ratio("count(*) FILTER (WHERE rfm_segment IN ('At Risk', 'Promising'))", 'count(*)', 2, 100)}
+           AS pct_in_segments
+FROM dim_customer_segment GROUP BY 1 ORDER BY 1""")
+
+PERIOD_SEGMENT_REVENUE_SQL = sql_with(*SEGMENT_CTES, select=f"""
+SELECT s.rfm_segment, count(*) AS orders, {sql_round('sum(h.total_due)')} AS revenue
+FROM current_headers h JOIN dim_customer_segment s ON s.customer_id = h.customer_id
+WHERE h.order_date >= TIMESTAMP '2024-01-01' AND h.order_date < TIMESTAMP '2025-01-01'
+GROUP BY 1 ORDER BY 1""")
+
+EXECUTIVE_DASHBOARD_SQL = sql_with(*FACT_CTES, """y AS (
+    SELECT year(order_date) AS y, sum(net_revenue) AS s FROM fact_sales
+    WHERE order_date IS NOT NULL GROUP BY 1)""", f"""g AS (
+    SELECT {sql_ratio('y.s - p.s', 'p.s', 2, 100)} AS yoy_pct
+    FROM y LEFT JOIN y p ON p.y = y.y - 1 ORDER BY y.y DESC LIMIT 1)""", select=f"""
+SELECT 'total_sales' AS kpi_name, CAST({sql_round('sum(net_revenue)')} AS DOUBLE) AS value FROM fact_sales
+UNION ALL SELECT 'total_orders', CAST(count(DISTINCT order_id) AS DOUBLE) FROM fact_sales
+UNION ALL SELECT 'total_quantity', CAST(sum(order_qty) AS DOUBLE) FROM fact_sales
+UNION ALL SELECT 'avg_order_value',
+    CAST({sql_ratio('sum(net_revenue)', 'count(DISTINCT order_id)', 2)} AS DOUBLE) FROM fact_sales
+UNION ALL SELECT 'yoy_growth', CAST(yoy_pct AS DOUBLE) FROM g""")
+
+CUSTOMER_DASHBOARD_SQL = sql_with(*SEGMENT_CTES, CLEAN_LINES_SQL, FACT_SALES_SQL, select=f"""
+SELECT 'total_customers' AS kpi_name, CAST(count(DISTINCT customer_id) AS DOUBLE) AS value FROM fact_sales
+UNION ALL SELECT 'avg_customer_spend', CAST({sql_ratio('sum(monetary)', 'count(*)', 2)} AS DOUBLE) FROM rfm_metrics
+UNION ALL SELECT 'avg_orders_per_customer', CAST({sql_ratio('sum(frequency)', 'count(*)', 2)} AS DOUBLE)
+    FROM rfm_metrics
+UNION ALL SELECT 'avg_recency', CAST({sql_ratio('sum(recency_days)', 'count(*)', 2)} AS DOUBLE) FROM rfm_metrics
+UNION ALL SELECT 'repeat_purchase_rate',
+    CAST({sql_ratio('count(*) FILTER (WHERE frequency > 1)', 'count(*)', 2, 100)} AS DOUBLE) FROM rfm_metrics
+UNION ALL SELECT 'champion_revenue',
+    CAST(coalesce({sql_round("sum(monetary) FILTER (WHERE rfm_segment = 'Champion')")}, 0) AS DOUBLE)
+    FROM dim_customer_segment""")

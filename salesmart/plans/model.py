@@ -50,15 +50,17 @@ def customer_names(accounts: DataFrame, persons: DataFrame, stores: DataFrame) -
     accounts take ``first + ' ' + last`` with missing parts as empty text; accounts
     with neither id are 'Unclassified'. Text is kept byte for byte.
     """
-    people = persons.select(F.col("person_id").alias("_person_id"),
-                            person_name("first_name", "last_name").alias("_full_name"))
+    people = persons.select(F.col("person_id").alias("_person_id"), F.col("first_name").alias("_first"),
+                            F.col("last_name").alias("_last"))
     shops = stores.select(F.col("store_id").alias("_store_id"), F.col("name").alias("_store_name"))
+    # The name is built after the join: a dangling person id still gives ' '.
     return (accounts
             .join(people, accounts["person_id"] == people["_person_id"], "left")
             .join(shops, accounts["store_id"] == shops["_store_id"], "left")
             .withColumn("customer_type", customer_type("store_id", "person_id"))
-            .withColumn("customer_name", customer_name("customer_type", "_store_name", "_full_name"))
-            .drop("_person_id", "_full_name", "_store_id", "_store_name"))
+            .withColumn("customer_name", customer_name("customer_type", "_store_name",
+                                                       person_name("_first", "_last")))
+            .drop("_person_id", "_first", "_last", "_store_id", "_store_name"))
 
 
 def names_for(accounts: DataFrame, persons: DataFrame, stores: DataFrame) -> DataFrame:
@@ -173,3 +175,96 @@ def star(src: Sources, customer: bool = True, product: bool = True, territory: b
 def sales_star(src: Sources) -> DataFrame:
     """The fact with customer, product and territory attributes."""
     return star(src).select(*STAR_COLUMNS)
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw tables registered under their own
+# names. Written in the plain textbook form, independent of the plans above, so
+# that tests can compare the two. Fragments are CTEs joined by ``sql_with``.
+
+
+def sql_with(*ctes: str, select: str) -> str:
+    """Assemble ``WITH cte, cte, ... select``."""
+    return "WITH " + ",\n".join(ctes) + "\n" + select
+
+
+def sql_ratio(num: str, den: str, places: int, factor: int = 1) -> str:
+    """Exact ``round(num * factor / den, places)``, half away from zero, in DuckDB SQL.
+
+    DuckDB divides decimals as doubles, so both operands are scaled to 128-bit
+    integers (8 decimal places) and rounded with integer division. NULL when the
+    denominator is null or 0.
+    """
+    n = f"CAST(CAST(({num}) AS DECIMAL(38,8)) * 100000000 AS HUGEINT)"
+    d = f"CAST(CAST(({den}) AS DECIMAL(38,8)) * 100000000 AS HUGEINT)"
+    scale = factor * 10 ** places
+    q = f"(sign({n}) * sign({d}) * ((2 * abs({n}) * {scale} + abs({d})) // (2 * abs(NULLIF({d}, 0)))))"
+    unit = "1" if places == 0 else "0." + "0" * (places - 1) + "1"
+    return f"CAST(CAST({q} AS DECIMAL(38,0)) * CAST({unit} AS DECIMAL({places + 1},{places})) AS DECIMAL(38,{places}))"
+
+
+def sql_round(x: str, places: int = 2) -> str:
+    return f"CAST(round({x}, {places}) AS DECIMAL(38,{places}))"
+
+
+CURRENT_HEADERS_SQL = """current_headers AS (
+    SELECT DISTINCT h.*
+    FROM order_headers h
+    JOIN (SELECT order_id, max(revision_number) AS top_revision
+          FROM order_headers GROUP BY order_id) m
+      ON h.order_id = m.order_id AND h.revision_number = m.top_revision)"""
+
+CLEAN_LINES_SQL = """clean_lines AS (SELECT DISTINCT * FROM order_lines)"""
+
+DIM_CUSTOMER_SQL = """dim_customer AS (
+    SELECT a.customer_id, a.person_id, a.store_id, a.territory_id,
+           CASE WHEN a.store_id IS NOT NULL THEN s.name
+                WHEN a.person_id IS NOT NULL
+                    THEN coalesce(p.first_name, '') || ' ' || coalesce(p.last_name, '')
+                ELSE 'Unclassified' END AS customer_name,
+           CASE WHEN a.store_id IS NOT NULL THEN 'Store'
+                WHEN a.person_id IS NOT NULL THEN 'Person'
+                ELSE 'Unclassified' END AS customer_type
+    FROM customer_accounts a
+    LEFT JOIN persons p ON p.person_id = a.person_id
+    LEFT JOIN stores s ON s.store_id = a.store_id)"""
+
+DIM_PRODUCT_SQL = """dim_product AS (
+    SELECT p.product_id, p.name AS product_name, p.product_number, p.color, p.size,
+           p.standard_cost, p.list_price, p.make_flag, p.finished_goods_flag,
+           p.safety_stock_level, p.reorder_point, p.discontinued_date,
+           s.subcategory_id, s.name AS subcategory_name, c.category_id, c.name AS category_name
+    FROM products p
+    LEFT JOIN product_subcategories s ON s.subcategory_id = p.subcategory_id
+    LEFT JOIN product_categories c ON c.category_id = s.category_id)"""
+
+DIM_TERRITORY_SQL = """dim_territory AS (
+    SELECT territory_id, country_region_code, name AS territory_name, group_name AS territory_group
+    FROM territories)"""
+
+FACT_SALES_SQL = """fact_sales AS (
+    SELECT l.order_id, l.order_line_id, l.product_id, h.territory_id, h.customer_id,
+           h.order_date, h.ship_date, l.order_qty, l.unit_price, l.unit_price_discount,
+           CAST(l.order_qty * l.unit_price AS DECIMAL(38,4)) AS gross_revenue,
+           CAST(l.order_qty * l.unit_price - l.order_qty * l.unit_price * l.unit_price_discount
+                AS DECIMAL(38,8)) AS net_revenue
+    FROM clean_lines l LEFT JOIN current_headers h ON h.order_id = l.order_id)"""
+
+SALES_STAR_SQL = """sales_star AS (
+    SELECT f.order_line_id, f.order_id, f.order_date, f.customer_id, c.customer_name, c.customer_type,
+           f.product_id, p.product_name, p.subcategory_name, p.category_name, f.territory_id,
+           t.territory_name, t.territory_group, f.order_qty, f.gross_revenue, f.net_revenue
+    FROM fact_sales f
+    LEFT JOIN dim_customer c ON c.customer_id = f.customer_id
+    LEFT JOIN dim_product p ON p.product_id = f.product_id
+    LEFT JOIN dim_territory t ON t.territory_id = f.territory_id)"""
+
+STAR_CTES = (CURRENT_HEADERS_SQL, CLEAN_LINES_SQL, FACT_SALES_SQL, DIM_CUSTOMER_SQL, DIM_PRODUCT_SQL,
+             DIM_TERRITORY_SQL, SALES_STAR_SQL)
+
+DIM_CUSTOMER_QUERY_SQL = sql_with(DIM_CUSTOMER_SQL, select="SELECT * FROM dim_customer")
+DIM_PRODUCT_QUERY_SQL = sql_with(DIM_PRODUCT_SQL, select="SELECT * FROM dim_product")
+DIM_TERRITORY_QUERY_SQL = sql_with(DIM_TERRITORY_SQL, select="SELECT * FROM dim_territory")
+FACT_SALES_QUERY_SQL = sql_with(CURRENT_HEADERS_SQL, CLEAN_LINES_SQL, FACT_SALES_SQL,
+                                select="SELECT * FROM fact_sales")
+SALES_STAR_QUERY_SQL = sql_with(*STAR_CTES, select="SELECT * FROM sales_star")

@@ -15,8 +15,18 @@ from salesmart.operators.checks import grain_check as grain_of
 from salesmart.operators.checks import relationship_check as relationship_of
 from salesmart.operators.dedup import distinct_rows
 from salesmart.plans.kpis import customer_measures, purchasing_customers
-from salesmart.plans.model import clean_lines, current_headers
-from salesmart.plans.rfm import AS_OF, dim_customer_segment, rfm_metrics
+from salesmart.plans.model import (
+    CLEAN_LINES_SQL,
+    CURRENT_HEADERS_SQL,
+    DIM_CUSTOMER_SQL,
+    FACT_SALES_SQL,
+    clean_lines,
+    current_headers,
+    sql_ratio,
+    sql_round,
+    sql_with,
+)
+from salesmart.plans.rfm import AS_OF, SEGMENT_CTES, dim_customer_segment, rfm_metrics
 from salesmart.sources.tables import Sources
 
 
@@ -176,3 +186,123 @@ def late_arrival_profile(src: Sources, late_after_days: int = 30) -> DataFrame:
                      F.col("max_delay_days").cast("int"),
                      rounded(F.coalesce("_late_revenue", F.lit(0))).alias("late_revenue"))
             .orderBy("sales_year", "sales_month"))
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect), written in plain form for tests.
+
+ORPHAN_CUSTOMERS_SQL = """
+SELECT customer_id, person_id, store_id FROM customer_accounts a
+WHERE a.person_id IS NULL OR NOT EXISTS (SELECT 1 FROM persons p WHERE p.person_id = a.person_id)
+ORDER BY 1"""
+
+CUSTOMERS_WITHOUT_ORDERS_SQL = sql_with(DIM_CUSTOMER_SQL, select="""
+SELECT c.customer_id, c.customer_type FROM dim_customer c
+WHERE NOT EXISTS (SELECT 1 FROM order_headers h WHERE h.customer_id = c.customer_id) ORDER BY 1""")
+
+DUAL_IDENTITY_CUSTOMERS_SQL = """
+SELECT customer_id, person_id, store_id FROM customer_accounts
+WHERE person_id IS NOT NULL AND store_id IS NOT NULL ORDER BY 1"""
+
+
+def _grain_sql(table: str, keys: tuple[str, ...]) -> str:
+    cols = ", ".join(keys)
+    null_test = " OR ".join(f"{k} IS NULL" for k in keys)
+    return f"""
+SELECT '{table}' AS table_name, '{",".join(keys)}' AS key_columns, CAST(sum(n) AS BIGINT) AS row_count,
+       count(*) FILTER (WHERE NOT has_null) AS distinct_keys,
+       count(*) FILTER (WHERE NOT has_null AND n > 1) AS repeated_keys,
+       CAST(coalesce(sum(n) FILTER (WHERE has_null), 0) AS BIGINT) AS null_key_rows,
+       count(*) FILTER (WHERE NOT has_null AND n > 1) = 0
+           AND coalesce(sum(n) FILTER (WHERE has_null), 0) = 0 AS grain_holds
+FROM (SELECT {cols}, count(*) AS n, bool_or({null_test}) AS has_null FROM {table} GROUP BY {cols})"""
+
+
+GRAIN_CHECK_SQL = "\nUNION ALL".join(_grain_sql(t, k) for t, k in GRAIN_PAIRS) + "\nORDER BY 1, 2"
+
+
+def _relationship_sql(child: str, column: str, parent: str, key: str) -> str:
+    return f"""
+SELECT '{child}.{column}->{parent}' AS relationship,
+       count(*) FILTER (WHERE p.k IS NOT NULL) AS matched,
+       count(*) FILTER (WHERE c.{column} IS NULL) AS null_keys,
+       count(*) FILTER (WHERE c.{column} IS NOT NULL AND p.k IS NULL) AS dangling
+FROM {child} c LEFT JOIN (SELECT DISTINCT {key} AS k FROM {parent}) p ON p.k = c.{column}"""
+
+
+RELATIONSHIP_CHECK_SQL = "\nUNION ALL".join(_relationship_sql(*r) for r in RELATIONSHIPS) + "\nORDER BY 1"
+
+PERIOD_COMPLETENESS_SQL = sql_with(CURRENT_HEADERS_SQL, """q AS (
+    SELECT CAST(date_trunc('quarter', order_date) AS DATE) AS qs, CAST(min(order_date) AS DATE) AS f,
+           CAST(max(order_date) AS DATE) AS l
+    FROM current_headers GROUP BY 1)""", select="""
+SELECT qs AS quarter_start, f AS first_order_day, l AS last_order_day,
+       CAST(date_diff('day', qs, f) AS INTEGER) AS days_missing_at_start,
+       CAST(date_diff('day', l, CAST(qs + INTERVAL 3 MONTH - INTERVAL 1 DAY AS DATE)) AS INTEGER)
+           AS days_missing_at_end
+FROM q ORDER BY 1""")
+
+ORDER_TOTAL_RECONCILIATION_SQL = sql_with(CURRENT_HEADERS_SQL, CLEAN_LINES_SQL, """lt AS (
+    SELECT order_id, sum(line_total) AS s, count(*) AS n FROM clean_lines GROUP BY 1)""", """r AS (
+    SELECT h.order_id, h.sub_total, CAST(round(coalesce(lt.s, 0), 4) AS DECIMAL(38,4)) AS lines_total,
+           coalesce(lt.n, 0) AS line_count
+    FROM current_headers h LEFT JOIN lt ON lt.order_id = h.order_id)""", select="""
+SELECT order_id, sub_total, lines_total, line_count, CAST(sub_total - lines_total AS DECIMAL(38,4)) AS difference
+FROM r WHERE sub_total <> lines_total ORDER BY 1""")
+
+REJECTED_ORDER_LINES_SQL = sql_with(CLEAN_LINES_SQL, select="""
+SELECT l.order_line_id, l.order_id, l.product_id,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM order_headers h WHERE h.order_id = l.order_id) THEN 'no_header'
+            ELSE 'unknown_product' END AS reason
+FROM clean_lines l
+WHERE NOT EXISTS (SELECT 1 FROM order_headers h WHERE h.order_id = l.order_id)
+   OR NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = l.product_id)
+ORDER BY 1""")
+
+ORDER_RESTATEMENT_SQL = sql_with("""d AS (SELECT DISTINCT * FROM order_headers)""", """v AS (
+    SELECT order_id, min(revision_number) AS lo, max(revision_number) AS hi,
+           count(DISTINCT revision_number) AS versions
+    FROM d GROUP BY 1)""", """per AS (
+    SELECT v.order_id, f.total_due AS first_due, c.total_due AS current_due, c.order_date, v.versions
+    FROM v JOIN d f ON f.order_id = v.order_id AND f.revision_number = v.lo
+           JOIN d c ON c.order_id = v.order_id AND c.revision_number = v.hi)""", select=f"""
+SELECT CAST(year(order_date) AS INTEGER) AS sales_year, CAST(month(order_date) AS INTEGER) AS sales_month,
+       count(*) AS orders, count(*) FILTER (WHERE versions > 1) AS revised_orders,
+       {sql_round('sum(first_due)')} AS first_revenue, {sql_round('sum(current_due)')} AS current_revenue,
+       {sql_round('sum(current_due) - sum(first_due)')} AS restatement
+FROM per GROUP BY 1, 2 ORDER BY 1, 2""")
+
+LATE_ARRIVAL_PROFILE_SQL = sql_with("""d AS (
+    SELECT *, date_diff('day', CAST(order_date AS DATE), CAST(modified_date AS DATE)) AS delay
+    FROM (SELECT DISTINCT * FROM order_headers))""", select=f"""
+SELECT CAST(year(order_date) AS INTEGER) AS sales_year, CAST(month(order_date) AS INTEGER) AS sales_month,
+       count(*) AS header_rows, count(*) FILTER (WHERE delay > 30) AS late_rows,
+       count(DISTINCT order_id) FILTER (WHERE delay > 30) AS late_orders,
+       CAST(max(delay) AS INTEGER) AS max_delay_days,
+       {sql_round('coalesce(sum(total_due) FILTER (WHERE delay > 30), 0)')} AS late_revenue
+FROM d GROUP BY 1, 2 ORDER BY 1, 2""")
+
+KPI_RECONCILIATION_SQL = sql_with(*SEGMENT_CTES, CLEAN_LINES_SQL, FACT_SALES_SQL, """model AS (
+    SELECT 'total_customers' AS kpi_name, CAST(count(DISTINCT customer_id) AS DOUBLE) AS model_value
+    FROM fact_sales
+    UNION ALL SELECT 'avg_customer_spend', CAST(""" + sql_ratio('sum(monetary)', 'count(*)', 2) + """ AS DOUBLE)
+    FROM dim_customer_segment
+    UNION ALL SELECT 'avg_orders_per_customer', CAST(""" + sql_ratio('sum(frequency)', 'count(*)', 2) + """ AS DOUBLE)
+    FROM dim_customer_segment
+    UNION ALL SELECT 'avg_recency', CAST(""" + sql_ratio('sum(recency_days)', 'count(*)', 2) + """ AS DOUBLE)
+    FROM dim_customer_segment
+    UNION ALL SELECT 'repeat_purchase_rate', CAST(""" + sql_ratio('count(*) FILTER (WHERE frequency > 1)',
+                                                                  'count(*)', 2, 100) + """ AS DOUBLE)
+    FROM dim_customer_segment)""", """source AS (
+    SELECT 'total_customers' AS kpi_name, CAST(count(*) AS DOUBLE) AS source_value FROM rfm_metrics
+    UNION ALL SELECT 'avg_customer_spend', CAST(""" + sql_ratio('sum(monetary)', 'count(*)', 2) + """ AS DOUBLE)
+    FROM rfm_metrics
+    UNION ALL SELECT 'avg_orders_per_customer', CAST(""" + sql_ratio('sum(frequency)', 'count(*)', 2) + """ AS DOUBLE)
+    FROM rfm_metrics
+    UNION ALL SELECT 'avg_recency', CAST(""" + sql_ratio('sum(recency_days)', 'count(*)', 2) + """ AS DOUBLE)
+    FROM rfm_metrics
+    UNION ALL SELECT 'repeat_purchase_rate', CAST(""" + sql_ratio('count(*) FILTER (WHERE frequency > 1)',
+                                                                  'count(*)', 2, 100) + """ AS DOUBLE)
+    FROM rfm_metrics)""", select="""
+SELECT m.kpi_name, m.model_value, s.source_value, m.model_value IS NOT DISTINCT FROM s.source_value AS matches
+FROM model m JOIN source s ON s.kpi_name = m.kpi_name ORDER BY 1""")

@@ -14,10 +14,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.labels import rfm_segment
+from salesmart.functions.labels import SEGMENT_BANDS, rfm_segment
 from salesmart.functions.money import percent, rounded
 from salesmart.operators.ntile import exact_ntile, group_sizes
-from salesmart.plans.model import current_headers, dim_customer
+from salesmart.plans.model import (
+    CURRENT_HEADERS_SQL,
+    DIM_CUSTOMER_SQL,
+    current_headers,
+    dim_customer,
+    sql_ratio,
+    sql_round,
+    sql_with,
+)
 from salesmart.sources.tables import Sources
 from salesmart.storage import checkpoint_root
 
@@ -207,3 +215,91 @@ def segment_migration(orders: DataFrame, earlier: dt.date = dt.date(2024, 7, 1),
     moved = new.join(old, "customer_id", "left").fillna({"from_segment": "New"})
     return (moved.groupBy("from_segment", "to_segment").agg(F.count("*").alias("customers"))
             .orderBy("from_segment", "to_segment"))
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect), written in plain form with NTILE for tests.
+
+def sql_segment(combined: str) -> str:
+    """CASE expression giving the segment band of a combined score."""
+    whens = " ".join(f"WHEN {combined} BETWEEN {lo} AND {hi} THEN '{label}'"
+                     for lo, hi, label in SEGMENT_BANDS)
+    return f"CASE {whens} END"
+
+
+def sql_scored(source: str, partition: str = "") -> str:
+    """SELECT adding NTILE(5) r, f and m scores to a metrics relation."""
+    part = f"PARTITION BY {partition} " if partition else ""
+    return f"""SELECT *,
+           CAST(ntile(5) OVER ({part}ORDER BY recency_days DESC, customer_id) AS INTEGER) AS r_score,
+           CAST(ntile(5) OVER ({part}ORDER BY frequency, customer_id) AS INTEGER) AS f_score,
+           CAST(ntile(5) OVER ({part}ORDER BY monetary, customer_id) AS INTEGER) AS m_score
+    FROM {source}"""
+
+
+RFM_METRICS_SQL = """rfm_metrics AS (
+    SELECT customer_id,
+           CAST(date_diff('day', CAST(max(order_date) AS DATE), DATE '2025-07-01') AS INTEGER) AS recency_days,
+           count(*) AS frequency, CAST(sum(total_due) AS DECIMAL(38,4)) AS monetary
+    FROM current_headers GROUP BY customer_id)"""
+
+RFM_SCORES_SQL = f"""rfm_scores AS ({sql_scored('rfm_metrics')})"""
+
+RFM_SEGMENTS_SQL = f"""rfm_segments AS (
+    SELECT customer_id, recency_days, frequency, CAST(round(monetary, 2) AS DECIMAL(38,2)) AS monetary,
+           r_score, f_score, m_score, r_score + f_score + m_score AS rfm_combined,
+           {sql_segment('r_score + f_score + m_score')} AS rfm_segment
+    FROM rfm_scores)"""
+
+DIM_CUSTOMER_SEGMENT_SQL = """dim_customer_segment AS (
+    SELECT s.customer_id, c.customer_name, c.customer_type, s.r_score, s.f_score, s.m_score,
+           s.rfm_combined, s.recency_days, s.frequency, s.monetary, s.rfm_segment, c.territory_id
+    FROM rfm_segments s JOIN dim_customer c ON c.customer_id = s.customer_id)"""
+
+RFM_CTES = (CURRENT_HEADERS_SQL, RFM_METRICS_SQL, RFM_SCORES_SQL, RFM_SEGMENTS_SQL)
+SEGMENT_CTES = RFM_CTES + (DIM_CUSTOMER_SQL, DIM_CUSTOMER_SEGMENT_SQL)
+
+RFM_METRICS_QUERY_SQL = sql_with(CURRENT_HEADERS_SQL, RFM_METRICS_SQL, select="SELECT * FROM rfm_metrics")
+RFM_SCORES_QUERY_SQL = sql_with(CURRENT_HEADERS_SQL, RFM_METRICS_SQL, RFM_SCORES_SQL,
+                                select="SELECT * FROM rfm_scores")
+RFM_SEGMENTS_QUERY_SQL = sql_with(*RFM_CTES, select="SELECT * FROM rfm_segments ORDER BY rfm_combined DESC")
+DIM_CUSTOMER_SEGMENT_QUERY_SQL = sql_with(*SEGMENT_CTES, select="""
+SELECT customer_id, customer_name, customer_type, r_score, f_score, m_score, rfm_combined,
+       recency_days, frequency, monetary, rfm_segment
+FROM dim_customer_segment""")
+
+SEGMENT_MIX_BY_TYPE_SQL = sql_with(*SEGMENT_CTES, select=f"""
+SELECT customer_type, rfm_segment, count(*) AS customer_count,
+       {sql_ratio('count(*)', 'sum(count(*)) OVER (PARTITION BY customer_type)', 1, 100)} AS pct_within_type
+FROM dim_customer_segment GROUP BY 1, 2 ORDER BY 1, 3 DESC""")
+
+SEGMENT_BY_TERRITORY_SQL = sql_with(*SEGMENT_CTES, select=f"""
+SELECT t.group_name AS territory_group, d.rfm_segment, count(*) AS customers,
+       {sql_round('sum(d.monetary)')} AS monetary_total,
+       {sql_ratio('count(*)', 'sum(count(*)) OVER (PARTITION BY t.group_name)', 1, 100)} AS pct_within_group
+FROM dim_customer_segment d LEFT JOIN territories t ON t.territory_id = d.territory_id
+GROUP BY 1, 2 ORDER BY 1, 2""")
+
+QUARTERLY_SEGMENT_SNAPSHOTS_SQL = sql_with(CURRENT_HEADERS_SQL, """snaps AS (
+    SELECT CAST(s AS DATE) AS snapshot_date
+    FROM generate_series(TIMESTAMP '2022-04-01', TIMESTAMP '2025-07-01', INTERVAL 3 MONTH) t(s))""",
+                                           """m AS (
+    SELECT s.snapshot_date, h.customer_id,
+           date_diff('day', CAST(max(h.order_date) AS DATE), s.snapshot_date) AS recency_days,
+           count(*) AS frequency, sum(h.total_due) AS monetary
+    FROM snaps s JOIN current_headers h ON h.order_date < s.snapshot_date
+    GROUP BY 1, 2)""", f"""sc AS ({sql_scored('m', 'snapshot_date')})""", select=f"""
+SELECT snapshot_date, {sql_segment('r_score + f_score + m_score')} AS rfm_segment, count(*) AS customers,
+       {sql_round('sum(monetary)')} AS monetary_total
+FROM sc GROUP BY 1, 2 ORDER BY 1, 2""")
+
+SEGMENT_MIGRATION_SQL = sql_with(*RFM_CTES, """em AS (
+    SELECT customer_id,
+           date_diff('day', CAST(max(order_date) AS DATE), DATE '2024-07-01') AS recency_days,
+           count(*) AS frequency, sum(total_due) AS monetary
+    FROM current_headers WHERE order_date < TIMESTAMP '2024-07-01' GROUP BY 1)""",
+                                 f"""es AS ({sql_scored('em')})""", select=f"""
+SELECT coalesce({sql_segment('e.r_score + e.f_score + e.m_score')}, 'New') AS from_segment,
+       l.rfm_segment AS to_segment, count(*) AS customers
+FROM rfm_segments l LEFT JOIN es e ON e.customer_id = l.customer_id
+GROUP BY 1, 2 ORDER BY 1, 2""")

@@ -15,6 +15,10 @@ from salesmart.functions import calendar as cal
 from salesmart.functions.money import change_percent, gross_revenue, net_revenue, percent, rounded
 from salesmart.operators.topn import top_n, top_n_per_group
 from salesmart.plans.model import (
+    CLEAN_LINES_SQL,
+    CURRENT_HEADERS_SQL,
+    DIM_CUSTOMER_SQL,
+    STAR_CTES,
     clean_lines,
     current_headers,
     dim_customer,
@@ -23,6 +27,9 @@ from salesmart.plans.model import (
     fact_lines,
     fact_sales,
     names_for,
+    sql_ratio,
+    sql_round,
+    sql_with,
 )
 from salesmart.sources.tables import Sources
 
@@ -233,3 +240,116 @@ def star_rollup(src: Sources) -> DataFrame:
     return (grouped.select(F.col("sales_year").cast("int"), "territory_group", "category_name",
                            rounded("_sales").alias("sales"), "orders", F.col("quantity").cast("long"))
             .orderBy("sales_year", "territory_group", "category_name"))
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect), written in plain form for tests.
+
+TOP_CUSTOMERS_SQL = sql_with(CURRENT_HEADERS_SQL, DIM_CUSTOMER_SQL, select=f"""
+SELECT c.customer_id, c.customer_name, count(*) AS total_orders,
+       {sql_round('sum(h.total_due)')} AS total_revenue
+FROM current_headers h JOIN dim_customer c ON c.customer_id = h.customer_id
+GROUP BY c.customer_id, c.customer_name
+ORDER BY total_revenue DESC, customer_id
+LIMIT 10""")
+
+SUBCATEGORY_SHARE_SQL = sql_with(CLEAN_LINES_SQL, """g AS (
+    SELECT c.name AS category, s.name AS subcategory, sum(l.line_total) AS revenue
+    FROM clean_lines l
+    JOIN products p ON p.product_id = l.product_id
+    JOIN product_subcategories s ON s.subcategory_id = p.subcategory_id
+    JOIN product_categories c ON c.category_id = s.category_id
+    GROUP BY c.name, s.name)""", select=f"""
+SELECT category, subcategory, {sql_round('revenue')} AS revenue,
+       {sql_ratio('revenue', 'sum(revenue) OVER ()', 2, 100)} AS pct_of_total
+FROM g ORDER BY revenue DESC""")
+
+MONTHLY_TREND_SQL = sql_with(CURRENT_HEADERS_SQL, """m AS (
+    SELECT year(order_date) AS y, month(order_date) AS mo, sum(total_due) AS revenue
+    FROM current_headers GROUP BY 1, 2)""", """w AS (
+    SELECT y, mo, revenue, lag(revenue) OVER (ORDER BY y, mo) AS prev,
+           sum(revenue) OVER (ORDER BY y, mo ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS rolling
+    FROM m)""", select=f"""
+SELECT CAST(y AS INTEGER) AS sales_year, CAST(mo AS INTEGER) AS sales_month,
+       strftime(make_date(y, mo, 1), '%B') AS month_name,
+       {sql_round('revenue')} AS revenue, {sql_round('prev')} AS prev_month_revenue,
+       {sql_ratio('revenue - prev', 'prev', 2, 100)} AS pct_change,
+       {sql_round('rolling')} AS rolling_3_month_total
+FROM w ORDER BY y, mo""")
+
+BEST_DAY_PER_MONTH_SQL = sql_with(CURRENT_HEADERS_SQL, """d AS (
+    SELECT CAST(order_date AS DATE) AS d, sum(total_due) AS revenue FROM current_headers GROUP BY 1)""",
+                                  """r AS (
+    SELECT *, row_number() OVER (PARTITION BY year(d), month(d) ORDER BY revenue DESC, d) AS rn FROM d)""",
+                                  select=f"""
+SELECT CAST(year(d) AS INTEGER) AS sales_year, CAST(month(d) AS INTEGER) AS sales_month,
+       CAST(day(d) AS INTEGER) AS sales_day, {sql_round('revenue')} AS daily_revenue
+FROM r WHERE rn = 1 ORDER BY 1, 2""")
+
+WEEKDAY_PROFILE_SQL = sql_with(CURRENT_HEADERS_SQL, """w AS (
+    SELECT dayofweek(order_date) AS dnum, strftime(order_date, '%A') AS day_name,
+           count(*) AS n, sum(total_due) AS revenue
+    FROM current_headers GROUP BY 1, 2)""", select=f"""
+SELECT day_name, n AS number_of_orders, {sql_round('revenue')} AS revenue,
+       CAST(dense_rank() OVER (ORDER BY n DESC) AS INTEGER) AS order_rank
+FROM w ORDER BY dnum""")
+
+TERRITORY_YOY_GROWTH_SQL = sql_with(*STAR_CTES, """g AS (
+    SELECT territory_group, year(order_date) AS y, sum(net_revenue) AS sales
+    FROM sales_star WHERE order_date IS NOT NULL GROUP BY 1, 2)""", select=f"""
+SELECT g.territory_group, CAST(g.y AS INTEGER) AS sales_year, {sql_round('g.sales')} AS sales,
+       {sql_round('p.sales')} AS prev_year_sales,
+       {sql_ratio('g.sales - p.sales', 'p.sales', 2, 100)} AS yoy_pct
+FROM g LEFT JOIN g p ON p.territory_group IS NOT DISTINCT FROM g.territory_group AND p.y = g.y - 1
+ORDER BY 1, 2""")
+
+CATEGORY_MONTHLY_TREND_SQL = sql_with(*STAR_CTES, """g AS (
+    SELECT category_name, year(order_date) AS y, month(order_date) AS m, sum(net_revenue) AS sales
+    FROM sales_star WHERE order_date IS NOT NULL GROUP BY 1, 2, 3)""", select=f"""
+SELECT category_name, CAST(y AS INTEGER) AS sales_year, CAST(m AS INTEGER) AS sales_month,
+       {sql_round('sales')} AS sales,
+       {sql_round('sum(sales) OVER (PARTITION BY category_name ORDER BY y, m '
+                  'ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)')} AS rolling_3_month_sales
+FROM g ORDER BY 1, 2, 3""")
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = sql_with(*STAR_CTES, f"""g AS (
+    SELECT category_name, product_id, product_name, {sql_round('sum(net_revenue)')} AS sales
+    FROM sales_star WHERE category_name IS NOT NULL GROUP BY 1, 2, 3)""", """r AS (
+    SELECT *, row_number() OVER (PARTITION BY category_name ORDER BY sales DESC, product_id) AS rn
+    FROM g)""", select="""
+SELECT category_name, CAST(rn AS INTEGER) AS sales_rank, product_id, product_name, sales
+FROM r WHERE rn <= 3 ORDER BY 1, 2""")
+
+TOP_CUSTOMERS_PER_TERRITORY_SQL = sql_with(CURRENT_HEADERS_SQL, DIM_CUSTOMER_SQL, f"""g AS (
+    SELECT territory_id, customer_id, count(*) AS orders, {sql_round('sum(total_due)')} AS revenue
+    FROM current_headers
+    WHERE territory_id IS NOT NULL AND customer_id IN (SELECT customer_id FROM dim_customer)
+    GROUP BY 1, 2)""", """r AS (
+    SELECT *, row_number() OVER (PARTITION BY territory_id ORDER BY revenue DESC, customer_id) AS rn
+    FROM g)""", select="""
+SELECT r.territory_id, t.name AS territory_name, CAST(r.rn AS INTEGER) AS sales_rank, r.customer_id,
+       c.customer_name, r.orders, r.revenue
+FROM r JOIN dim_customer c ON c.customer_id = r.customer_id
+LEFT JOIN territories t ON t.territory_id = r.territory_id
+WHERE r.rn <= 5 ORDER BY 1, 3""")
+
+CUSTOMER_TYPE_YEARLY_TREND_SQL = sql_with(CURRENT_HEADERS_SQL, DIM_CUSTOMER_SQL, select=f"""
+SELECT c.customer_type, CAST(year(h.order_date) AS INTEGER) AS sales_year,
+       count(DISTINCT h.customer_id) AS customers, count(*) AS orders,
+       {sql_round('sum(h.total_due)')} AS revenue,
+       {sql_ratio('sum(h.total_due)', 'count(*)', 2)} AS avg_order_value
+FROM current_headers h JOIN dim_customer c ON c.customer_id = h.customer_id
+GROUP BY 1, 2 ORDER BY 1, 2""")
+
+PRODUCT_SALES_SUMMARY_SQL = sql_with(*STAR_CTES, select=f"""
+SELECT product_id, product_name, category_name, CAST(sum(order_qty) AS BIGINT) AS units,
+       count(DISTINCT order_id) AS orders, {sql_round('sum(gross_revenue)')} AS gross,
+       {sql_round('sum(net_revenue)')} AS net,
+       {sql_round('sum(gross_revenue) - sum(net_revenue)')} AS discount_given
+FROM sales_star GROUP BY 1, 2, 3 ORDER BY 1""")
+
+STAR_ROLLUP_SQL = sql_with(*STAR_CTES, select=f"""
+SELECT CAST(year(order_date) AS INTEGER) AS sales_year, territory_group, category_name,
+       {sql_round('sum(net_revenue)')} AS sales, count(DISTINCT order_id) AS orders,
+       CAST(sum(order_qty) AS BIGINT) AS quantity
+FROM sales_star GROUP BY 1, 2, 3 ORDER BY 1, 2, 3""")
