@@ -12,8 +12,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.plans import customers, kpis, model, quality, rfm, sales
+from salesmart.operators.upsert import read_keyed, upsert_latest
+from salesmart.plans import approx, customers, kpis, model, publish, quality, rfm, sales
+from salesmart.sources import ingest
 from salesmart.sources.tables import load_sources
+from salesmart.storage import fresh_folder, publish_table, read_table
 
 
 def _src(spark: SparkSession, location: str):
@@ -274,3 +277,74 @@ def order_restatement(spark, location):
 
 def late_arrival_profile(spark, location):
     return quality.late_arrival_profile(_src(spark, location))
+
+
+# ------------------------------------------------------------------ approximate measures
+
+def approx_distinct_customers_by_month(spark, location):
+    return approx.approx_distinct_customers_by_month(_src(spark, location).order_headers)
+
+
+def approx_monetary_quantiles(spark, location):
+    return approx.approx_monetary_quantiles(_orders(spark, location))
+
+
+def approx_order_value_quantiles(spark, location):
+    return approx.approx_order_value_quantiles(_orders(spark, location))
+
+
+def approx_top_products(spark, location):
+    return approx.approx_top_products(_src(spark, location), share=0.01)
+
+
+def approx_rfm_segments(spark, location):
+    return approx.approx_rfm_segments(_orders(spark, location))
+
+
+# ------------------------------------------------------------------ jobs that write tables
+# Output goes to a fresh folder under the session's checkpoint directory.
+
+def rejected_order_lines(spark, location):
+    root = fresh_folder(spark, "quarantine")
+    publish_table(quality.rejected_order_lines(_src(spark, location)), root, "rejected_order_lines")
+    return read_table(spark, root, "rejected_order_lines")
+
+
+def clean_order_lines(spark, location):
+    root = fresh_folder(spark, "clean")
+    publish_table(model.clean_lines(_src(spark, location).order_lines), root, "order_lines")
+    return read_table(spark, root, "order_lines")
+
+
+def current_order_headers(spark, location):
+    table = fresh_folder(spark, "current_order_headers")
+    upsert_latest(_src(spark, location).order_headers, table, "order_id", "revision_number")
+    return read_keyed(spark, table, model.HEADER_COLUMNS)
+
+
+def executive_dashboard(spark, location):
+    root = fresh_folder(spark, "dashboards")
+    return publish.publish_cards(kpis.executive_cards(_src(spark, location)), root, "executive_dashboard")
+
+
+def customer_dashboard(spark, location):
+    src = _src(spark, location)
+    root = fresh_folder(spark, "dashboards")
+    return publish.publish_cards(kpis.customer_cards(src, rfm.dim_customer_segment(src)), root,
+                                 "customer_dashboard")
+
+
+def publish_views(spark, location):
+    return publish.publish_views(spark, _src(spark, location))
+
+
+def publish_star_schema(spark, location):
+    return publish.publish_star_schema(_src(spark, location), fresh_folder(spark, "star_schema"))
+
+
+def refresh_reports(spark, location):
+    return publish.refresh_reports(_src(spark, location), fresh_folder(spark, "reports"))
+
+
+def ingest_sources(spark, location):
+    return ingest.ingest_sources(spark, location, fresh_folder(spark, "ingest"))

@@ -1,0 +1,58 @@
+"""Keyed upserts into a persistent, block-partitioned Parquet table.
+
+The table is partitioned by ``key div block_size``. Merging a batch rewrites only
+the blocks the batch touches: those blocks are read back (partition pruning),
+combined with the batch, reduced to the winning row per key, and written with
+dynamic partition overwrite. The merge keeps the highest version per key, so a
+replayed or late lower version never replaces a higher one and applying the same
+batch twice changes nothing.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from salesmart.operators.dedup import latest_per_key
+from salesmart.storage import checkpoint_root, path_exists
+
+BLOCK_COLUMN = "key_block"
+
+
+def key_block(key: str, block_size: int) -> Column:
+    return F.floor(F.col(key) / F.lit(block_size)).cast("long")
+
+
+def upsert_latest(batch: DataFrame, table_path: str, key: str, version: str | None,
+                  block_size: int = 100_000) -> None:
+    """Merge ``batch`` into the table at ``table_path``: one row per ``key``.
+
+    With ``version`` the row with the highest version wins; without it rows equal
+    in ``key`` must be copies and one is kept.
+    """
+    spark = batch.sparkSession
+    checkpoint_root(spark)
+    staged = batch.withColumn(BLOCK_COLUMN, key_block(key, block_size)).checkpoint(eager=True)
+    blocks = [r[0] for r in staged.select(BLOCK_COLUMN).distinct().collect()]
+    if not blocks:
+        return
+    combined = staged
+    if path_exists(spark, table_path):
+        existing = spark.read.parquet(table_path).where(F.col(BLOCK_COLUMN).isin(blocks))
+        combined = existing.unionByName(staged.select(*existing.columns))
+    if version is None:
+        merged = combined.dropDuplicates([key])
+    else:
+        merged = latest_per_key(combined, [key], version)
+    # Materialize before overwriting the blocks it was read from.
+    merged = merged.checkpoint(eager=True)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BLOCK_COLUMN).parquet(table_path))
+
+
+def read_keyed(spark, table_path: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The upserted table without its block column."""
+    df = spark.read.parquet(table_path).drop(BLOCK_COLUMN)
+    return df.select(*columns) if columns else df

@@ -268,3 +268,5 @@ DIM_TERRITORY_QUERY_SQL = sql_with(DIM_TERRITORY_SQL, select="SELECT * FROM dim_
 FACT_SALES_QUERY_SQL = sql_with(CURRENT_HEADERS_SQL, CLEAN_LINES_SQL, FACT_SALES_SQL,
                                 select="SELECT * FROM fact_sales")
 SALES_STAR_QUERY_SQL = sql_with(*STAR_CTES, select="SELECT * FROM sales_star")
+CLEAN_ORDER_LINES_QUERY_SQL = sql_with(CLEAN_LINES_SQL, select="SELECT * FROM clean_lines")
+CURRENT_ORDER_HEADERS_QUERY_SQL = sql_with(CURRENT_HEADERS_SQL, select="SELECT * FROM current_headers")

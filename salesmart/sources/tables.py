@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -70,31 +68,51 @@ def _castable(have, want) -> bool:
     return False
 
 
-def source_scan(spark: SparkSession, location: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw table from ``location`` and conform it to its declared schema."""
+def source_scan(spark: SparkSession, location: str, table: str, fmt: str = "parquet",
+                validate: bool = False) -> DataFrame:
+    """Read one raw table from ``location`` with its declared schema.
+
+    By default the declared schema is given to the reader, so no file footer is
+    opened to infer one and only the projected columns are ever read. With
+    ``validate`` the files' own schema is inferred and checked against the
+    declaration first (``SchemaMismatch`` on a missing or unreadable column).
+    """
     schema = SCHEMAS[table]
-    df = spark.read.format(fmt).load(table_location(location, table, fmt))
-    return conform(df, schema, table)
+    path = table_location(location, table, fmt)
+    if validate:
+        return conform(spark.read.format(fmt).load(path), schema, table)
+    return spark.read.format(fmt).schema(schema).load(path)
 
 
-@dataclass(frozen=True)
 class Sources:
-    """The nine raw tables of one sales database, each a lazy DataFrame."""
-
-    territories: DataFrame
-    product_categories: DataFrame
-    product_subcategories: DataFrame
-    products: DataFrame
-    persons: DataFrame
-    stores: DataFrame
-    customer_accounts: DataFrame
-    order_headers: DataFrame
-    order_lines: DataFrame
+    """The nine raw tables of one sales database, each a lazy DataFrame.
+
+    Tables given as DataFrames are used as they are; the others are read on first
+    use through ``loader``, so a job opens only the tables it touches.
+    """
+
+    TABLES = tuple(SCHEMAS)
+
+    def __init__(self, loader=None, **frames: DataFrame):
+        unknown = set(frames) - set(self.TABLES)
+        if unknown:
+            raise TypeError(f"unknown tables: {sorted(unknown)}")
+        self._loader = loader
+        self._frames = dict(frames)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in SCHEMAS:
+            raise AttributeError(name)
+        if name not in self._frames:
+            if self._loader is None:
+                raise AttributeError(f"table {name} was not given")
+            self._frames[name] = self._loader(name)
+        return self._frames[name]
 
     def items(self):
-        return [(f.name, getattr(self, f.name)) for f in fields(self)]
+        return [(name, getattr(self, name)) for name in self.TABLES]
 
 
-def load_sources(spark: SparkSession, location: str, fmt: str = "parquet") -> Sources:
-    """Read all nine tables from one folder holding ``<table>.<fmt>`` for each."""
-    return Sources(**{name: source_scan(spark, location, name, fmt) for name in SCHEMAS})
+def load_sources(spark: SparkSession, location: str, fmt: str = "parquet", validate: bool = False) -> Sources:
+    """The nine tables of one folder holding ``<table>.<fmt>`` for each, read on demand."""
+    return Sources(lambda table: source_scan(spark, location, table, fmt, validate))

@@ -16,16 +16,17 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, set up for ``DataFrame.checkpoint``."""
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         current = sc.getCheckpointDir()
         if current:
-            return current
+            return current.rstrip("/")
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; name a folder every executor can reach")
+        # spark.checkpoint.dir is fixed when the session starts; a local session
+        # without it gets a private folder as its checkpoint directory instead.
         root = tempfile.mkdtemp(prefix="salesmart-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -34,3 +35,49 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path under the checkpoint root, one per call."""
     return f"{checkpoint_root(spark)}/salesmart/{purpose}/{uuid.uuid4().hex}"
+
+
+def _fs(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` (local, HDFS or an object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def publish_table(df, root: str, name: str, partition_by=(), fmt: str = "parquet") -> str:
+    """Write ``df`` as table ``<root>/<name>``, replacing an earlier version whole.
+
+    The rows are first written to a hidden staging folder next to the table; only
+    a completed write is moved into place, so readers see the old table or the new
+    one, never a partial one. A run stopped mid-write leaves only its own staging
+    folder behind, and rerunning writes the table again from scratch. The version
+    it replaces is moved aside under ``<root>/_replaced`` rather than deleted.
+    """
+    spark = df.sparkSession
+    run = uuid.uuid4().hex
+    target = f"{root.rstrip('/')}/{name}"
+    staging = f"{root.rstrip('/')}/_staging/{name}-{run}"
+    writer = df.write.mode("overwrite").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(staging)
+    fs, target_path = _fs(spark, target)
+    _, staging_path = _fs(spark, staging)
+    if fs.exists(target_path):
+        _, aside = _fs(spark, f"{root.rstrip('/')}/_replaced/{name}-{run}")
+        fs.mkdirs(aside.getParent())
+        if not fs.rename(target_path, aside):
+            raise OSError(f"could not move {target} aside")
+    fs.mkdirs(target_path.getParent())
+    if not fs.rename(staging_path, target_path):
+        raise OSError(f"could not move {staging} to {target}")
+    return target
+
+
+def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet"):
+    return spark.read.format(fmt).load(f"{root.rstrip('/')}/{name}")
