@@ -17,6 +17,8 @@ from salesmart.plans import approx, customers, kpis, model, publish, quality, rf
 from salesmart.sources import ingest
 from salesmart.sources.tables import load_sources
 from salesmart.storage import fresh_folder, publish_table, read_table
+from salesmart.streaming.lines import FactRefresh, LineDedup, RejectedLines
+from salesmart.streaming.orders import OrderStream
 
 
 def _src(spark: SparkSession, location: str):
@@ -348,3 +350,43 @@ def refresh_reports(spark, location):
 
 def ingest_sources(spark, location):
     return ingest.ingest_sources(spark, location, fresh_folder(spark, "ingest"))
+
+
+# ------------------------------------------------------------------ streaming jobs
+# Each run drains the feeds it reads into state under a fresh folder of the
+# checkpoint directory; a deployment passes a fixed root to resume after a stop.
+
+def streaming_order_upsert(spark, location):
+    stream = OrderStream(fresh_folder(spark, "order_stream"), maintain=())
+    stream.run(spark, location)
+    return stream.current_orders(spark)
+
+
+def streaming_daily_revenue(spark, location):
+    stream = OrderStream(fresh_folder(spark, "order_stream"), maintain=("daily",))
+    stream.run(spark, location)
+    return stream.daily_revenue(spark)
+
+
+def streaming_customer_rfm(spark, location):
+    stream = OrderStream(fresh_folder(spark, "order_stream"), maintain=("customer_days",))
+    stream.run(spark, location)
+    return stream.customer_rfm(spark)
+
+
+def streaming_order_line_dedup(spark, location):
+    dedup = LineDedup(fresh_folder(spark, "line_stream"))
+    dedup.run(spark, location)
+    return dedup.lines(spark)
+
+
+def streaming_rejected_lines(spark, location):
+    job = RejectedLines(fresh_folder(spark, "rejected_stream"), location)
+    job.run(spark)
+    return job.rejected(spark)
+
+
+def incremental_fact_refresh(spark, location):
+    job = FactRefresh(fresh_folder(spark, "fact_stream"), location)
+    job.run(spark)
+    return job.fact(spark)

@@ -10,7 +10,7 @@ batch twice changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,31 +25,61 @@ def key_block(key: str, block_size: int) -> Column:
     return F.floor(F.col(key) / F.lit(block_size)).cast("long")
 
 
-def upsert_latest(batch: DataFrame, table_path: str, key: str, version: str | None,
-                  block_size: int = 100_000) -> None:
-    """Merge ``batch`` into the table at ``table_path``: one row per ``key``.
+def read_blocks(spark, table_path: str, blocks: Sequence[int]) -> DataFrame | None:
+    """Rows of the given blocks of a block-partitioned table (files of others are never read)."""
+    if not blocks or not path_exists(spark, table_path):
+        return None
+    return spark.read.parquet(table_path).where(F.col(BLOCK_COLUMN).isin(list(blocks)))
 
-    With ``version`` the row with the highest version wins; without it rows equal
-    in ``key`` must be copies and one is kept.
+
+def merge_blocks(incoming: DataFrame, table_path: str, block: Column,
+                 merge: Callable[[DataFrame | None, DataFrame, list[int]], DataFrame],
+                 extra_blocks: DataFrame | None = None) -> list[int]:
+    """Rewrite the blocks that ``incoming`` touches with ``merge(existing, staged, blocks)``.
+
+    ``block`` computes each incoming row's block number; ``extra_blocks`` (a
+    DataFrame with a ``key_block`` column) adds blocks to rewrite that no incoming
+    row falls in. ``merge`` receives the current rows of the touched blocks (None
+    for a new table), the staged incoming rows and the block numbers, and returns
+    the complete new content of those blocks including the ``key_block`` column.
+    A block that ``merge`` returns no rows for keeps its old files, so merges
+    mark rows instead of deleting them. Returns the rewritten block numbers.
     """
-    spark = batch.sparkSession
+    spark = incoming.sparkSession
     checkpoint_root(spark)
-    staged = batch.withColumn(BLOCK_COLUMN, key_block(key, block_size)).checkpoint(eager=True)
-    blocks = [r[0] for r in staged.select(BLOCK_COLUMN).distinct().collect()]
+    staged = incoming.withColumn(BLOCK_COLUMN, block).checkpoint(eager=True)
+    touched = staged.select(BLOCK_COLUMN)
+    if extra_blocks is not None:
+        touched = touched.unionByName(extra_blocks.select(BLOCK_COLUMN))
+    blocks = [r[0] for r in touched.distinct().collect()]
     if not blocks:
-        return
-    combined = staged
-    if path_exists(spark, table_path):
-        existing = spark.read.parquet(table_path).where(F.col(BLOCK_COLUMN).isin(blocks))
-        combined = existing.unionByName(staged.select(*existing.columns))
-    if version is None:
-        merged = combined.dropDuplicates([key])
-    else:
-        merged = latest_per_key(combined, [key], version)
+        return blocks
+    existing = read_blocks(spark, table_path, blocks)
     # Materialize before overwriting the blocks it was read from.
-    merged = merged.checkpoint(eager=True)
+    merged = merge(existing, staged, blocks).checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BLOCK_COLUMN).parquet(table_path))
+    return blocks
+
+
+def upsert_latest(batch: DataFrame, table_path: str, key: str | Sequence[str], version: str | None,
+                  block_size: int = 100_000, block_key: str | None = None) -> list[int]:
+    """Merge ``batch`` into the table at ``table_path``: one row per ``key``.
+
+    With ``version`` the row with the highest version wins; without it rows equal
+    in ``key`` must be copies and one is kept. Rows are placed in blocks of
+    ``block_size`` consecutive values of ``block_key`` (the first key column by
+    default). Returns the rewritten block numbers.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+
+    def merge(existing, staged, _blocks):
+        combined = staged if existing is None else existing.unionByName(staged.select(*existing.columns))
+        if version is None:
+            return combined.dropDuplicates(keys)
+        return latest_per_key(combined, keys, version)
+
+    return merge_blocks(batch, table_path, key_block(block_key or keys[0], block_size), merge)
 
 
 def read_keyed(spark, table_path: str, columns: Sequence[str] | None = None) -> DataFrame:

@@ -1,0 +1,167 @@
+"""The order header feed as a stream: current orders and measures kept up to date.
+
+Each micro-batch of header rows is applied in three idempotent steps:
+
+1. A change log entry for the batch: per order whose revision rises, the
+   values it had (sign -1) and the values it now has (sign +1). The entry is
+   computed from the current-orders table before step 2 touches it and written
+   whole under ``changes/batch_id=<n>``; a replay of the batch reuses it.
+2. The batch is upserted into the current-orders table (highest revision wins,
+   so replays and late lower revisions change nothing).
+3. The change log entry is added to the running aggregates (per order day, per
+   customer and day). Each aggregate row records the last batch added to it, so
+   a replayed batch never adds twice.
+
+Every table is partitioned into blocks of its key, and a batch rewrites only
+the blocks it touches. Progress is recorded in the stream's checkpoint, so a
+restarted job resumes with the first batch not yet committed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from salesmart.operators.dedup import latest_per_key
+from salesmart.operators.upsert import BLOCK_COLUMN, key_block, merge_blocks, read_blocks, upsert_latest
+from salesmart.plans.model import CURRENT_HEADERS_SQL, HEADER_COLUMNS, sql_with
+from salesmart.plans.rfm import AS_OF
+from salesmart.storage import path_exists, publish_table, read_table
+from salesmart.streaming.feeds import run_to_end, table_stream
+
+ORDER_BLOCK = 100_000
+CUSTOMER_BLOCK = 10_000
+CHANGE_COLUMNS = ["order_id", "revision_number", "customer_id", "order_day", "total_due"]
+UPSERT_COLUMNS = ["order_id", "revision_number", "order_date", "customer_id", "territory_id", "status",
+                  "total_due", "modified_date"]
+
+
+class OrderStream:
+    """State of one header stream under ``root``; ``maintain`` names the aggregates kept."""
+
+    AGGREGATES = ("daily", "customer_days")
+
+    def __init__(self, root: str, maintain: Iterable[str] = AGGREGATES, order_block: int = ORDER_BLOCK,
+                 customer_block: int = CUSTOMER_BLOCK):
+        self.root = root.rstrip("/")
+        self.maintain = tuple(maintain)
+        unknown = set(self.maintain) - set(self.AGGREGATES)
+        if unknown:
+            raise ValueError(f"unknown aggregates: {sorted(unknown)}")
+        self.order_block = order_block
+        self.customer_block = customer_block
+
+    @property
+    def current_path(self) -> str:
+        return f"{self.root}/current"
+
+    @property
+    def checkpoint_path(self) -> str:
+        return f"{self.root}/_checkpoint"
+
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    # ---------------------------------------------------------------- one batch
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        headers = batch.select(*HEADER_COLUMNS)
+        changes = self._changes(headers, batch_id) if self.maintain else None
+        upsert_latest(headers, self.current_path, "order_id", "revision_number", self.order_block)
+        if "daily" in self.maintain:
+            self._add(changes, batch_id, "daily", ["order_day"], F.year("order_day").cast("long"))
+        if "customer_days" in self.maintain:
+            self._add(changes, batch_id, "customer_days", ["customer_id", "order_day"],
+                      key_block("customer_id", self.customer_block))
+
+    def _changes(self, headers: DataFrame, batch_id: int) -> DataFrame:
+        spark = headers.sparkSession
+        name = f"batch_id={batch_id}"
+        if path_exists(spark, f"{self.path('changes')}/{name}"):
+            return read_table(spark, self.path("changes"), name)
+        new = (latest_per_key(headers, ["order_id"], "revision_number")
+               .withColumn("order_day", F.to_date("order_date"))
+               .withColumn(BLOCK_COLUMN, key_block("order_id", self.order_block))
+               .select(*CHANGE_COLUMNS, BLOCK_COLUMN).checkpoint(eager=True))
+        blocks = [r[0] for r in new.select(BLOCK_COLUMN).distinct().collect()]
+        before = read_blocks(spark, self.current_path, blocks)
+        new = new.drop(BLOCK_COLUMN)
+        if before is None:
+            rows = new.withColumn("sign", F.lit(1))
+        else:
+            old = (before.withColumn("order_day", F.to_date("order_date")).select(*CHANGE_COLUMNS)
+                   .join(new.select("order_id"), "order_id", "left_semi"))
+            o = old.alias("o")
+            rising = (new.alias("n").join(o, F.col("n.order_id") == F.col("o.order_id"), "left")
+                      .where(F.col("o.revision_number").isNull()
+                             | (F.col("n.revision_number") > F.col("o.revision_number"))))
+            added = rising.select(*[F.col(f"n.{c}").alias(c) for c in CHANGE_COLUMNS]).withColumn("sign", F.lit(1))
+            withdrawn = (rising.where(F.col("o.order_id").isNotNull())
+                         .select(*[F.col(f"o.{c}").alias(c) for c in CHANGE_COLUMNS])
+                         .withColumn("sign", F.lit(-1)))
+            rows = added.unionByName(withdrawn)
+        publish_table(rows, self.path("changes"), name)
+        return read_table(spark, self.path("changes"), name)
+
+    def _add(self, changes: DataFrame, batch_id: int, name: str, keys: list[str], block) -> None:
+        delta = changes.groupBy(*keys).agg(
+            F.sum("sign").alias("d_orders"),
+            F.sum(F.col("total_due") * F.col("sign")).cast("decimal(38,4)").alias("d_revenue"))
+
+        def merge(existing, staged, _blocks):
+            fresh = staged.select(*keys, F.col("d_orders").alias("orders"), F.col("d_revenue").alias("revenue"),
+                                  F.lit(batch_id).alias("applied_batch"), BLOCK_COLUMN)
+            if existing is None:
+                return fresh
+            e, d = existing.alias("e"), staged.alias("d")
+            cond = [F.col(f"e.{k}") == F.col(f"d.{k}") for k in keys]
+            j = e.join(d, cond, "full_outer")
+            add = F.col("d.d_orders").isNotNull() & (F.coalesce(F.col("e.applied_batch"), F.lit(-1)) < batch_id)
+            return j.select(
+                *[F.coalesce(F.col(f"e.{k}"), F.col(f"d.{k}")).alias(k) for k in keys],
+                F.when(add, F.coalesce(F.col("e.orders"), F.lit(0)) + F.col("d.d_orders"))
+                 .otherwise(F.col("e.orders")).alias("orders"),
+                F.when(add, (F.coalesce(F.col("e.revenue"), F.lit(0)) + F.col("d.d_revenue")).cast("decimal(38,4)"))
+                 .otherwise(F.col("e.revenue")).alias("revenue"),
+                F.when(add, F.lit(batch_id)).otherwise(F.col("e.applied_batch")).alias("applied_batch"),
+                F.coalesce(F.col(f"e.{BLOCK_COLUMN}"), F.col(f"d.{BLOCK_COLUMN}")).alias(BLOCK_COLUMN))
+
+        merge_blocks(delta, self.path(name), block, merge)
+
+    # ---------------------------------------------------------------- running
+
+    def run(self, spark: SparkSession, location: str, files_per_batch: int | None = None) -> None:
+        """Apply every header file not yet applied, then stop."""
+        query = (table_stream(spark, location, "order_headers", files_per_batch).writeStream
+                 .foreachBatch(self.apply).option("checkpointLocation", self.checkpoint_path)
+                 .trigger(availableNow=True).start())
+        run_to_end(query)
+
+    # ---------------------------------------------------------------- results
+
+    def current_orders(self, spark: SparkSession, columns=UPSERT_COLUMNS) -> DataFrame:
+        return spark.read.parquet(self.current_path).select(*columns)
+
+    def daily_revenue(self, spark: SparkSession) -> DataFrame:
+        return (spark.read.parquet(self.path("daily")).where(F.col("orders") > 0)
+                .select("order_day", F.col("orders").cast("long").alias("orders"),
+                        F.col("revenue").cast("decimal(38,4)").alias("revenue"))
+                .orderBy("order_day"))
+
+    def customer_rfm(self, spark: SparkSession, as_of=AS_OF) -> DataFrame:
+        days = spark.read.parquet(self.path("customer_days")).where(F.col("orders") > 0)
+        return days.groupBy("customer_id").agg(
+            F.datediff(F.lit(as_of), F.max("order_day")).alias("recency_days"),
+            F.sum("orders").cast("long").alias("frequency"),
+            F.sum("revenue").cast("decimal(38,4)").alias("monetary"))
+
+
+# Reference SQL over the raw tables: what each result holds once the feed is drained.
+STREAMING_ORDER_UPSERT_SQL = sql_with(CURRENT_HEADERS_SQL, select=f"""
+SELECT {", ".join(UPSERT_COLUMNS)} FROM current_headers""")
+
+STREAMING_DAILY_REVENUE_SQL = sql_with(CURRENT_HEADERS_SQL, select="""
+SELECT CAST(order_date AS DATE) AS order_day, count(*) AS orders, CAST(sum(total_due) AS DECIMAL(38,4)) AS revenue
+FROM current_headers GROUP BY 1 ORDER BY 1""")
