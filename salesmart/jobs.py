@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators.upsert import read_keyed, upsert_latest
-from salesmart.plans import approx, customers, kpis, model, publish, quality, rfm, sales
+from salesmart.plans import approx, customers, kpis, learned, model, publish, quality, rfm, sales
 from salesmart.sources import ingest
 from salesmart.sources.tables import load_sources
 from salesmart.storage import fresh_folder, publish_table, read_table
@@ -390,3 +390,18 @@ def incremental_fact_refresh(spark, location):
     job = FactRefresh(fresh_folder(spark, "fact_stream"), location)
     job.run(spark)
     return job.fact(spark)
+
+
+# ------------------------------------------------------------------ learned views
+
+def rfm_clusters(spark, location):
+    return learned.rfm_clusters(_orders(spark, location))
+
+
+def lapse_risk_model(spark, location):
+    src = _src(spark, location)
+    return learned.lapse_risk_model(model.current_headers(src), src.customer_accounts)
+
+
+def revenue_forecast(spark, location):
+    return learned.revenue_forecast(learned.monthly_net_sales(model.fact_sales(_src(spark, location))))
