@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from salesmart.plans import customers, kpis, model, rfm, sales
 from salesmart.plans.rfm import AS_OF
 from salesmart.sources.tables import Sources
-from salesmart.storage import checkpoint_root, publish_table, read_table
+from salesmart.storage import checkpoint_root, publish_table, read_table, run_concurrently
 
 MODEL_RELATIONS = ("dim_customer", "dim_customer_segment", "dim_product", "dim_territory", "fact_sales")
 
@@ -49,13 +49,17 @@ FACT_PARTITION = "order_year"
 def publish_star_schema(src: Sources, root: str, as_of=AS_OF) -> DataFrame:
     """Write the five model tables under ``root``; returns rows per written table."""
     spark = src.order_headers.sparkSession
-    written = {}
-    for name, df in model_relations(src, as_of).items():
-        if name == "fact_sales":
-            publish_table(df.withColumn(FACT_PARTITION, F.year("order_date")), root, name, [FACT_PARTITION])
-        else:
-            publish_table(df, root, name)
-        written[name] = read_star_table(spark, root, name)
+
+    def task(name, df):
+        def write():
+            if name == "fact_sales":
+                publish_table(df.withColumn(FACT_PARTITION, F.year("order_date")), root, name, [FACT_PARTITION])
+            else:
+                publish_table(df, root, name)
+            return read_star_table(spark, root, name)
+        return write
+
+    written = run_concurrently({name: task(name, df) for name, df in model_relations(src, as_of).items()})
     return _counts(written, "table_name").orderBy("table_name")
 
 
@@ -105,8 +109,12 @@ def reports(src: Sources, as_of=AS_OF) -> dict[str, DataFrame]:
 def refresh_reports(src: Sources, root: str, as_of=AS_OF) -> DataFrame:
     """Rebuild every report from the raw tables and write each as its own table."""
     spark = src.order_headers.sparkSession
-    written = {}
-    for name, df in reports(src, as_of).items():
-        publish_table(df, root, name)
-        written[name] = read_table(spark, root, name)
+
+    def task(name, df):
+        def write():
+            publish_table(df, root, name)
+            return read_table(spark, root, name)
+        return write
+
+    written = run_concurrently({name: task(name, df) for name, df in reports(src, as_of).items()})
     return _counts(written, "table_name").orderBy("table_name")

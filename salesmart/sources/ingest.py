@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from salesmart.operators.dedup import distinct_rows, latest_per_key
 from salesmart.sources.schemas import SCHEMAS, required_columns
 from salesmart.sources.tables import source_scan, table_location
-from salesmart.storage import publish_table, read_table
+from salesmart.storage import publish_table, read_table, run_concurrently
 
 QUARANTINE = "_quarantine"
 
@@ -40,17 +40,23 @@ def ingest_sources(spark: SparkSession, location: str, out_root: str, fmt: str =
     Clean copies land at ``<out_root>/<table>.parquet``, so ``load_sources`` can read
     them like the raw folder; quarantined rows at ``<out_root>/_quarantine/<table>``.
     """
-    counts = []
+    quarantine = f"{out_root.rstrip('/')}/{QUARANTINE}"
+
+    def task(table):
+        def run():
+            raw = source_scan(spark, location, table, fmt, validate=True)
+            clean, quarantined = clean_copy(table, raw)
+            name = table_location("", table, "parquet").lstrip("/")
+            publish_table(clean, out_root, name)
+            publish_table(quarantined, quarantine, table)
+            return _count_row(table, raw, read_table(spark, out_root, name), read_table(spark, quarantine, table))
+        return run
+
+    # The schema of every table is checked before anything is written.
     for table in SCHEMAS:
-        raw = source_scan(spark, location, table, fmt, validate=True)
-        clean, quarantined = clean_copy(table, raw)
-        name = table_location("", table, "parquet").lstrip("/")
-        publish_table(clean, out_root, name)
-        publish_table(quarantined, f"{out_root.rstrip('/')}/{QUARANTINE}", table)
-        written = read_table(spark, out_root, name)
-        held = read_table(spark, f"{out_root.rstrip('/')}/{QUARANTINE}", table)
-        counts.append(_count_row(table, raw, written, held))
-    return reduce(DataFrame.unionByName, counts).orderBy("table_name")
+        source_scan(spark, location, table, fmt, validate=True)
+    counts = run_concurrently({table: task(table) for table in SCHEMAS})
+    return reduce(DataFrame.unionByName, counts.values()).orderBy("table_name")
 
 
 def _count_row(table: str, raw: DataFrame, written: DataFrame, held: DataFrame) -> DataFrame:

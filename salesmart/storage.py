@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -81,3 +82,17 @@ def publish_table(df, root: str, name: str, partition_by=(), fmt: str = "parquet
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet"):
     return spark.read.format(fmt).load(f"{root.rstrip('/')}/{name}")
+
+
+def run_concurrently(tasks: dict, workers: int = 4) -> dict:
+    """Run independent Spark jobs from a few driver threads; ``{name: callable}`` to results.
+
+    Each callable submits its own jobs. Spark schedules jobs of several threads
+    side by side, so small jobs fill the executors instead of queuing behind
+    one another. Any failure is raised after all tasks finish.
+    """
+    if not tasks:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
