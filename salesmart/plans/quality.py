@@ -109,8 +109,12 @@ KPI_NAMES = ("total_customers", "avg_customer_spend", "avg_orders_per_customer",
              "repeat_purchase_rate")
 
 
-def kpi_reconciliation(src: Sources, as_of=AS_OF) -> DataFrame:
-    """Five customer KPIs from the published model and from the orders, side by side."""
+def kpi_reconciliation(src: Sources, as_of=AS_OF, tolerance: float = 0.0) -> DataFrame:
+    """Five customer KPIs from the published model and from the orders, side by side.
+
+    ``matches`` is true when the two values differ by at most ``tolerance``
+    (equal, by default), or are both null.
+    """
     measures = customer_measures()
     four = [k for k in KPI_NAMES if k != "total_customers"]
     seg = dim_customer_segment(src, as_of)
@@ -124,7 +128,8 @@ def kpi_reconciliation(src: Sources, as_of=AS_OF) -> DataFrame:
         *[measures[k].cast("double").alias(k) for k in four])
     s = source.unpivot([], list(KPI_NAMES), "kpi_name", "source_value")
     return (m.join(s, "kpi_name", "inner")
-            .withColumn("matches", F.col("model_value").eqNullSafe(F.col("source_value")))
+            .withColumn("matches", F.col("model_value").eqNullSafe(F.col("source_value"))
+                        | (F.abs(F.col("model_value") - F.col("source_value")) <= F.lit(float(tolerance))))
             .orderBy("kpi_name"))
 
 

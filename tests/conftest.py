@@ -54,3 +54,14 @@ def duck():
 @pytest.fixture(scope="session")
 def sf001():
     return scale_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd():
+    """Small tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(DATA_DIR, "odd")
+
+
+@pytest.fixture(scope="session")
+def odd_duck(odd):
+    return duck_views(odd)
