@@ -174,6 +174,9 @@ def revenue_forecast(monthly: DataFrame, horizon: int = 12) -> DataFrame:
                     _month_index(F.col("sales_year"), F.col("sales_month")).alias("t"),
                     *_season_columns(F.col("sales_month")),
                     F.log(F.col("revenue").cast("double")).alias("label")))
+    # One row per month: materialized once, since the fit and the output both read it.
+    checkpoint_root(monthly.sparkSession)
+    hist = hist.checkpoint(eager=True)
     cols = ["t", "q2", "q3", "q4"]
     assembler = VectorAssembler(inputCols=cols, outputCol="_features")
     model = LinearRegression(featuresCol="_features", labelCol="label", solver="normal", regParam=0.0,
