@@ -89,3 +89,26 @@ def test_ingest_stops_on_missing_column(spark, tmp_path):
         df.write.parquet(os.path.join(bad, f"{name}.parquet"))
     with pytest.raises(SchemaMismatch):
         ingest_sources(spark, bad, str(tmp_path / "out"))
+
+
+def test_refreshed_reports_equal_their_queries(spark, sf001):
+    root = fresh_folder(spark, "test-reports")
+    src = load_sources(spark, sf001)
+    counts = {r.table_name: r.row_count for r in publish.refresh_reports(src, root).collect()}
+    assert set(counts) == set(publish.REPORTS)
+    for name in publish.REPORTS:
+        want = getattr(jobs, name)(spark, sf001)
+        got = read_table(spark, root, name).select(*want.columns)
+        assert counts[name] == want.count(), name
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, name
+
+
+def test_ingest_counts_match_distinct_rows(spark, odd_duck):
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    out = {r.table_name: r for r in ingest_sources(spark, odd, fresh_folder(spark, "test-ingest-counts")).collect()}
+    for table, r in out.items():
+        assert r.rows_read == odd_duck.sql(f"SELECT count(*) FROM {table}").fetchall()[0][0], table
+    want_headers = odd_duck.sql("SELECT count(DISTINCT order_id) FROM order_headers").fetchall()[0][0]
+    assert out["order_headers"].rows_written + out["order_headers"].rows_quarantined >= want_headers
+    want_lines = odd_duck.sql("SELECT count(*) FROM (SELECT DISTINCT * FROM order_lines)").fetchall()[0][0]
+    assert out["order_lines"].rows_written + out["order_lines"].rows_quarantined == want_lines
