@@ -50,6 +50,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path`` (empty when it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+
+
 def publish_table(df, root: str, name: str, partition_by=(), fmt: str = "parquet") -> str:
     """Write ``df`` as table ``<root>/<name>``, replacing an earlier version whole.
 

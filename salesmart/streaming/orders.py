@@ -8,12 +8,16 @@ Each micro-batch of header rows is applied in three idempotent steps:
    whole under ``changes/batch_id=<n>``; a replay of the batch reuses it.
 2. The batch is upserted into the current-orders table (highest revision wins,
    so replays and late lower revisions change nothing).
-3. The change log entry is added to the running aggregates (per order day, per
-   customer and day). Each aggregate row records the last batch added to it, so
-   a replayed batch never adds twice.
-
-Every table is partitioned into blocks of its key, and a batch rewrites only
-the blocks it touches. Progress is recorded in the stream's checkpoint, so a
+3. The change log entry is added to the running revenue per order day. Each
+   day row records the last batch added to it, so a replayed batch never adds
+   twice.
+
+Per customer, the change log itself is the running state: readers add up a
+compacted base of (customer, day) totals and the entries written since, and
+``compact`` folds the entries into a new base. A batch thus writes only its own
+entry, however many customers it touches. The current-orders and daily tables
+are partitioned into blocks of their key, and a batch rewrites only the blocks
+it touches. Progress is recorded in the stream's checkpoint, so a
 restarted job resumes with the first batch not yet committed.
 """
 
@@ -28,11 +32,10 @@ from salesmart.operators.dedup import latest_per_key
 from salesmart.operators.upsert import BLOCK_COLUMN, key_block, merge_blocks, read_blocks, upsert_latest
 from salesmart.plans.model import CURRENT_HEADERS_SQL, HEADER_COLUMNS, sql_with
 from salesmart.plans.rfm import AS_OF
-from salesmart.storage import path_exists, publish_table, read_table
+from salesmart.storage import list_folders, path_exists, publish_table, read_table
 from salesmart.streaming.feeds import run_to_end, table_stream
 
 ORDER_BLOCK = 100_000
-CUSTOMER_BLOCK = 10_000
 CHANGE_COLUMNS = ["order_id", "revision_number", "customer_id", "order_day", "total_due"]
 UPSERT_COLUMNS = ["order_id", "revision_number", "order_date", "customer_id", "territory_id", "status",
                   "total_due", "modified_date"]
@@ -43,15 +46,13 @@ class OrderStream:
 
     AGGREGATES = ("daily", "customer_days")
 
-    def __init__(self, root: str, maintain: Iterable[str] = AGGREGATES, order_block: int = ORDER_BLOCK,
-                 customer_block: int = CUSTOMER_BLOCK):
+    def __init__(self, root: str, maintain: Iterable[str] = AGGREGATES, order_block: int = ORDER_BLOCK):
         self.root = root.rstrip("/")
         self.maintain = tuple(maintain)
         unknown = set(self.maintain) - set(self.AGGREGATES)
         if unknown:
             raise ValueError(f"unknown aggregates: {sorted(unknown)}")
         self.order_block = order_block
-        self.customer_block = customer_block
 
     @property
     def current_path(self) -> str:
@@ -72,9 +73,6 @@ class OrderStream:
         upsert_latest(headers, self.current_path, "order_id", "revision_number", self.order_block)
         if "daily" in self.maintain:
             self._add(changes, batch_id, "daily", ["order_day"], F.year("order_day").cast("long"))
-        if "customer_days" in self.maintain:
-            self._add(changes, batch_id, "customer_days", ["customer_id", "order_day"],
-                      key_block("customer_id", self.customer_block))
 
     def _changes(self, headers: DataFrame, batch_id: int) -> DataFrame:
         spark = headers.sparkSession
@@ -150,8 +148,46 @@ class OrderStream:
                         F.col("revenue").cast("decimal(38,4)").alias("revenue"))
                 .orderBy("order_day"))
 
+    # Per customer the change log is the running state: a batch only appends its
+    # entry, whichever customers it touches. ``compact`` folds the entries into a
+    # base of (customer, day) totals so that readers aggregate the base plus the
+    # entries written since.
+
+    def _customer_base(self, spark: SparkSession) -> tuple[DataFrame | None, int]:
+        bases = [n for n in list_folders(spark, self.path("customer_base")) if n.startswith("through=")]
+        if not bases:
+            return None, -1
+        through = max(int(n.split("=", 1)[1]) for n in bases)
+        return read_table(spark, self.path("customer_base"), f"through={through}"), through
+
+    def _customer_days(self, spark: SparkSession, through: int | None = None) -> DataFrame:
+        """Net orders and revenue per (customer, order day) over base and log."""
+        base, base_through = self._customer_base(spark)
+        log = spark.read.parquet(self.path("changes")).where(F.col("batch_id") > base_through)
+        if through is not None:
+            log = log.where(F.col("batch_id") <= through)
+        rows = log.select("customer_id", "order_day", F.col("sign").cast("long").alias("orders"),
+                          (F.col("total_due") * F.col("sign")).cast("decimal(38,4)").alias("revenue"))
+        if base is not None:
+            rows = base.select(*rows.columns).unionByName(rows)
+        # Partial sums per (customer, day) before the shuffle; a hot customer's rows
+        # spread over as many tasks as it has order days.
+        return rows.groupBy("customer_id", "order_day").agg(
+            F.sum("orders").alias("orders"), F.sum("revenue").cast("decimal(38,4)").alias("revenue"))
+
+    def compact(self, spark: SparkSession) -> int:
+        """Fold every committed change log entry into a new customer base; returns its batch id."""
+        batches = [int(n.split("=", 1)[1]) for n in list_folders(spark, self.path("changes"))
+                   if n.startswith("batch_id=")]
+        if not batches:
+            return -1
+        through = max(batches)
+        days = self._customer_days(spark, through).where(F.col("orders") != 0)
+        publish_table(days, self.path("customer_base"), f"through={through}")
+        return through
+
     def customer_rfm(self, spark: SparkSession, as_of=AS_OF) -> DataFrame:
-        days = spark.read.parquet(self.path("customer_days")).where(F.col("orders") > 0)
+        days = self._customer_days(spark).where(F.col("orders") > 0)
         return days.groupBy("customer_id").agg(
             F.datediff(F.lit(as_of), F.max("order_day")).alias("recency_days"),
             F.sum("orders").cast("long").alias("frequency"),

@@ -62,6 +62,7 @@ def test_order_stream_matches_batch_after_restart(spark, feed):
     folder, more = feed
     stream = OrderStream(fresh_folder(spark, "test-order-stream"))
     stream.run(spark, folder, files_per_batch=1)
+    assert stream.compact(spark) == PARTS // 2 - 1
     more()
     stream.run(spark, folder, files_per_batch=1)
     orders = model.current_headers(load_sources(spark, ODD))
@@ -78,6 +79,7 @@ def test_order_stream_replayed_batch_changes_nothing(spark):
     stream = OrderStream(fresh_folder(spark, "test-order-replay"))
     stream.apply(first, 0)
     stream.apply(second, 1)
+    stream.compact(spark)
     stream.apply(second, 1)  # replay after a stop
     stream.apply(first, 2)   # the same rows arriving again as a new batch
     orders = model.current_headers(load_sources(spark, ODD))
