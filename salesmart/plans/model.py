@@ -15,6 +15,7 @@ from salesmart.functions.labels import customer_name, customer_type, person_name
 from salesmart.functions.money import gross_revenue, net_revenue
 from salesmart.operators.dedup import distinct_rows, latest_per_key
 from salesmart.sources.tables import Sources
+from salesmart.storage import checkpoint_root
 
 HEADER_COLUMNS = [
     "order_id", "revision_number", "order_date", "due_date", "ship_date", "status",
@@ -66,10 +67,13 @@ def customer_names(accounts: DataFrame, persons: DataFrame, stores: DataFrame) -
 def names_for(accounts: DataFrame, persons: DataFrame, stores: DataFrame) -> DataFrame:
     """``customer_names`` for a small set of accounts, such as a top-n list.
 
-    Persons and stores are first cut down to the ids the accounts name, with a
-    semi join that broadcasts the small id list, so the large tables are streamed
-    once and never shuffled.
+    The accounts (at most n rows, or n per group) are materialized once, since
+    the id lists and the name join all read them. Persons and stores are then
+    cut down to the ids the accounts name, with a semi join against that small
+    list, so the large tables are streamed once and never shuffled.
     """
+    checkpoint_root(accounts.sparkSession)
+    accounts = accounts.checkpoint(eager=True)
     persons = persons.join(accounts.select("person_id").where("person_id IS NOT NULL"),
                            "person_id", "left_semi")
     stores = stores.join(accounts.select("store_id").where("store_id IS NOT NULL"),
