@@ -29,7 +29,7 @@ from salesmart.plans.model import (
     sql_with,
 )
 from salesmart.plans.rfm import AS_OF, RFM_METRICS_SQL, SEGMENT_CTES, rfm_metrics
-from salesmart.plans.sales import _prior_year, line_revenue
+from salesmart.plans.sales import line_revenue, prior_year
 from salesmart.sources.tables import Sources
 
 # ---------------------------------------------------------------- executive cards
@@ -78,7 +78,7 @@ def _dated(fact: DataFrame) -> DataFrame:
 def yoy_growth(fact: DataFrame) -> DataFrame:
     """Net sales per calendar year and percent change on the year before."""
     years = _dated(fact).groupBy(cal.sales_year().alias("sales_year")).agg(F.sum("net_revenue").alias("_sales"))
-    both = _prior_year(years, [], "_sales")
+    both = prior_year(years, [], "_sales")
     return (both.select(F.col("sales_year").cast("int"), rounded("_sales").alias("sales"),
                         rounded("_prev").alias("prev_year_sales"),
                         rounded(change_percent("_sales", "_prev")).alias("yoy_pct"))

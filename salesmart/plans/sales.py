@@ -122,13 +122,15 @@ def weekday_profile(orders: DataFrame) -> DataFrame:
             .orderBy("_weekday").drop("_weekday"))
 
 
-def _prior_year(grouped: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Attach the value of the same keys in the previous calendar year (null if absent)."""
-    prior = grouped.select(*[F.col(k).alias(f"_p_{k}") for k in keys],
-                           (F.col("sales_year") + 1).alias("_p_year"), F.col(value).alias("_prev"))
-    cond = [grouped["sales_year"] == prior["_p_year"]] + \
-        [grouped[k].eqNullSafe(prior[f"_p_{k}"]) for k in keys]
-    return grouped.join(prior, cond, "left").drop("_p_year", *[f"_p_{k}" for k in keys])
+def prior_year(grouped: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Attach ``_prev``: the value of the same keys in the previous calendar year (null if absent).
+
+    ``grouped`` holds one row per keys and year, already aggregated, so the
+    window over each key's years is small.
+    """
+    w = Window.partitionBy(*keys).orderBy("sales_year") if keys else Window.orderBy("sales_year")
+    follows = F.lag("sales_year").over(w) == F.col("sales_year") - 1
+    return grouped.withColumn("_prev", F.when(follows, F.lag(value).over(w)))
 
 
 def territory_yoy_growth(src: Sources) -> DataFrame:
@@ -139,7 +141,7 @@ def territory_yoy_growth(src: Sources) -> DataFrame:
     groups = dim_territory(src).select("territory_id", "territory_group")
     grouped = (per_territory.join(groups, "territory_id", "left")
                .groupBy("territory_group", "sales_year").agg(F.sum("_sales").alias("_sales")))
-    both = _prior_year(grouped, ["territory_group"], "_sales")
+    both = prior_year(grouped, ["territory_group"], "_sales")
     return (both.select("territory_group", F.col("sales_year").cast("int"), rounded("_sales").alias("sales"),
                         rounded("_prev").alias("prev_year_sales"),
                         rounded(change_percent("_sales", "_prev")).alias("yoy_pct"))
