@@ -98,15 +98,18 @@ def _distributed_ntile(df: DataFrame, order: Sequence[Column], buckets: int, out
                                                      F.min("_idx").alias("_first"))
     earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*group)
+    # The offset table derives from ``numbered`` itself, so its columns get names
+    # of their own before it is joined back.
+    keys = [f"_group_{i}" for i in range(len(group))]
     offsets = per_part.select(
-        "_part", *group,
+        F.col("_part").alias("_offset_part"), *[F.col(g).alias(k) for g, k in zip(group, keys)],
         (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_offset"),
         F.sum("_n").over(whole).alias("_rows"),
     )
     # Offsets hold one row per (range partition, group) pair: at most ranges + groups rows.
-    cond = [numbered["_part"] == offsets["_part"]] + [numbered[g].eqNullSafe(offsets[g]) for g in group]
+    cond = [F.col("_part") == F.col("_offset_part")] + [F.col(g).eqNullSafe(F.col(k)) for g, k in zip(group, keys)]
     joined = numbered.join(F.broadcast(offsets), cond, "inner")
-    position = joined["_idx"] + joined["_offset"] + F.lit(1)
-    result = joined.select(*[numbered[c] for c in df.columns],
-                           bucket_of_position(position, joined["_rows"], buckets).alias(out))
+    position = F.col("_idx") + F.col("_offset") + F.lit(1)
+    result = joined.select(*[F.col(c) for c in df.columns],
+                           bucket_of_position(position, F.col("_rows"), buckets).alias(out))
     return result

@@ -188,19 +188,19 @@ def snapshot_segments(orders: DataFrame, snapshots: Sequence[dt.date], **ntile_o
 
 
 def quarterly_segment_snapshots(orders: DataFrame, first: dt.date = dt.date(2022, 4, 1),
-                                last: dt.date = AS_OF) -> DataFrame:
+                                last: dt.date = AS_OF, **ntile_options) -> DataFrame:
     """Segment sizes at the start of each quarter, rescoring on the history known then."""
     dates = quarter_starts(first, last)
     metrics = snapshot_metrics(orders, dates)
     scored = label_segments(add_scores(metrics.withColumn("_monetary", F.col("monetary")),
-                                       ["snapshot_date"]))
+                                       ["snapshot_date"], **ntile_options))
     return (scored.groupBy("snapshot_date", "rfm_segment")
             .agg(F.count("*").alias("customers"), rounded(F.sum("_monetary")).alias("monetary_total"))
             .orderBy("snapshot_date", "rfm_segment"))
 
 
 def segment_migration(orders: DataFrame, earlier: dt.date = dt.date(2024, 7, 1),
-                      later: dt.date = AS_OF) -> DataFrame:
+                      later: dt.date = AS_OF, **ntile_options) -> DataFrame:
     """How customers moved between segments from one snapshot date to a later one.
 
     The earlier snapshot uses orders before ``earlier``; the later one all orders,
@@ -209,7 +209,7 @@ def segment_migration(orders: DataFrame, earlier: dt.date = dt.date(2024, 7, 1),
     before = snapshot_metrics(orders, [earlier]).withColumn("_snapshot", F.lit(0))
     after = rfm_metrics(orders, later).select(F.lit(later).cast("date").alias("snapshot_date"),
                                               *METRIC_COLUMNS).withColumn("_snapshot", F.lit(1))
-    scored = label_segments(add_scores(before.unionByName(after), ["_snapshot"]))
+    scored = label_segments(add_scores(before.unionByName(after), ["_snapshot"], **ntile_options))
     old = scored.where("_snapshot = 0").select("customer_id", F.col("rfm_segment").alias("from_segment"))
     new = scored.where("_snapshot = 1").select("customer_id", F.col("rfm_segment").alias("to_segment"))
     moved = new.join(old, "customer_id", "left").fillna({"from_segment": "New"})

@@ -1,0 +1,83 @@
+"""The distributed exact NTILE equals NTILE computed by brute force.
+
+The row counts here are small, so the distributed path is forced with
+``single_task_rows=0`` and tiny ranges; values repeat heavily so that ties
+cross range boundaries, and group keys include null.
+"""
+
+from __future__ import annotations
+
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
+from salesmart.operators.ntile import exact_ntile
+from salesmart.plans import customers, model, rfm
+from salesmart.sources.tables import load_sources
+from tests.compare import assert_same_rows
+
+
+def _brute_force(rows, buckets):
+    """NTILE(buckets) per group over (value desc, id asc), by counting positions."""
+    by_group = {}
+    for g, v, i in rows:
+        by_group.setdefault(g, []).append((v, i))
+    out = {}
+    for g, items in by_group.items():
+        items.sort(key=lambda t: (-t[0], t[1]))
+        n = len(items)
+        q, r = divmod(n, buckets)
+        for pos, (_, i) in enumerate(items):
+            out[i] = pos // (q + 1) + 1 if pos < r * (q + 1) else r + (pos - r * (q + 1)) // q + 1
+    return out
+
+
+@pytest.mark.parametrize("seed,n,groups,buckets,per_range", [
+    (1, 1, 1, 5, 1), (2, 7, 1, 5, 2), (3, 503, 1, 5, 37), (4, 1000, 3, 10, 50),
+    (5, 257, 4, 5, 1000), (6, 90, 2, 7, 3),
+])
+def test_distributed_matches_brute_force(spark, seed, n, groups, buckets, per_range):
+    rnd = random.Random(seed)
+    group_values = [None] + list(range(1, groups))
+    rows = [(rnd.choice(group_values), rnd.randint(0, 9), i) for i in range(n)]
+    df = spark.createDataFrame(rows, "g int, v int, id long")
+    got = exact_ntile(df, [F.desc("v"), F.asc("id")], buckets, "b", ["g"], single_task_rows=0,
+                      rows_per_range=per_range)
+    result = {r.id: r.b for r in got.collect()}
+    assert len(result) == n
+    assert result == _brute_force(rows, buckets)
+
+
+def test_single_task_path_agrees(spark):
+    rnd = random.Random(11)
+    rows = [(rnd.choice([None, 1]), rnd.randint(0, 3), i) for i in range(300)]
+    df = spark.createDataFrame(rows, "g int, v int, id long")
+    one = exact_ntile(df, [F.desc("v"), F.asc("id")], 5, "b", ["g"])
+    many = exact_ntile(df, [F.desc("v"), F.asc("id")], 5, "b", ["g"], single_task_rows=0, rows_per_range=16)
+    assert {r.id: tuple(r) for r in one.collect()} == {r.id: tuple(r) for r in many.collect()}
+
+
+def test_empty_input(spark):
+    df = spark.createDataFrame([], "g int, v int, id long")
+    assert exact_ntile(df, [F.asc("v"), F.asc("id")], 5, "b", ["g"], single_task_rows=0).count() == 0
+
+
+FORCED = {"single_task_rows": 0, "rows_per_range": 500}
+
+
+def test_rfm_scores_through_distributed_path_match_sql(spark, duck, sf001):
+    orders = model.current_headers(load_sources(spark, sf001))
+    for got, sql in ((rfm.rfm_scores(orders, **FORCED), rfm.RFM_SCORES_QUERY_SQL),
+                     (rfm.rfm_segments(orders, **FORCED), rfm.RFM_SEGMENTS_QUERY_SQL),
+                     (customers.customer_revenue_deciles(orders, **FORCED), customers.CUSTOMER_REVENUE_DECILES_SQL)):
+        rel = duck.sql(sql)
+        assert_same_rows(got, rel.fetchall(), rel.columns)
+
+
+def test_snapshot_scoring_through_distributed_path_matches_sql(spark, duck, sf001):
+    orders = model.current_headers(load_sources(spark, sf001))
+    for got, sql in ((rfm.quarterly_segment_snapshots(orders, **FORCED), rfm.QUARTERLY_SEGMENT_SNAPSHOTS_SQL),
+                     (rfm.segment_migration(orders, **FORCED), rfm.SEGMENT_MIGRATION_SQL)):
+        rel = duck.sql(sql)
+        assert_same_rows(got, rel.fetchall(), rel.columns)
