@@ -55,8 +55,10 @@ def merge_blocks(incoming: DataFrame, table_path: str, block: Column,
     if not blocks:
         return blocks
     existing = read_blocks(spark, table_path, blocks)
-    # Materialize before overwriting the blocks it was read from.
-    merged = merge(existing, staged, blocks).checkpoint(eager=True)
+    merged = merge(existing, staged, blocks)
+    if existing is not None:
+        # Materialize before overwriting the blocks it was read from.
+        merged = merged.checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BLOCK_COLUMN).parquet(table_path))
     return blocks
