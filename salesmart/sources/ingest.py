@@ -42,9 +42,12 @@ def ingest_sources(spark: SparkSession, location: str, out_root: str, fmt: str =
     """
     quarantine = f"{out_root.rstrip('/')}/{QUARANTINE}"
 
+    # The schema of every table is checked before anything is written.
+    raws = {table: source_scan(spark, location, table, fmt, validate=True) for table in SCHEMAS}
+
     def task(table):
         def run():
-            raw = source_scan(spark, location, table, fmt, validate=True)
+            raw = raws[table]
             clean, quarantined = clean_copy(table, raw)
             name = table_location("", table, "parquet").lstrip("/")
             publish_table(clean, out_root, name)
@@ -52,9 +55,6 @@ def ingest_sources(spark: SparkSession, location: str, out_root: str, fmt: str =
             return _count_row(table, raw, read_table(spark, out_root, name), read_table(spark, quarantine, table))
         return run
 
-    # The schema of every table is checked before anything is written.
-    for table in SCHEMAS:
-        source_scan(spark, location, table, fmt, validate=True)
     counts = run_concurrently({table: task(table) for table in SCHEMAS})
     return reduce(DataFrame.unionByName, counts.values()).orderBy("table_name")
 
