@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 
@@ -110,3 +111,25 @@ def test_ingest_counts_match_distinct_rows(spark, odd_duck):
     assert out["order_headers"].rows_written + out["order_headers"].rows_quarantined >= want_headers
     want_lines = odd_duck.sql("SELECT count(*) FROM (SELECT DISTINCT * FROM order_lines)").fetchall()[0][0]
     assert out["order_lines"].rows_written + out["order_lines"].rows_quarantined == want_lines
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_upsert_any_batching_equals_latest_per_key(spark, seed):
+    rnd = random.Random(seed)
+    # Made-up rows: keys spread over several blocks, versions repeated as exact copies.
+    base = {}
+    for _ in range(300):
+        k, v = rnd.randint(0, 5000), rnd.randint(0, 6)
+        base[(k, v)] = (k, v, rnd.choice([None, f"p{k}-{v}"]))
+    rows = list(base.values()) * 2
+    rnd.shuffle(rows)
+    schema = "k long, v int, payload string"
+    table = fresh_folder(spark, "test-upsert-random")
+    cuts = sorted(rnd.sample(range(1, len(rows)), 4))
+    batches = [rows[a:b] for a, b in zip([0] + cuts, cuts + [len(rows)])]
+    batches.append(batches[rnd.randrange(len(batches))])  # one batch replayed
+    for b in batches:
+        upsert_latest(spark.createDataFrame(b, schema), table, "k", "v", block_size=700)
+    got = _rows(read_keyed(spark, table, ["k", "v", "payload"]))
+    want = _rows(latest_per_key(spark.createDataFrame(rows, schema), ["k"], "v"))
+    assert got == want
