@@ -8,7 +8,10 @@ part of the files and restarted with the rest.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import random
+from decimal import Decimal
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -16,6 +19,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.plans import model, quality, rfm
+from salesmart.sources.schemas import SCHEMAS
 from salesmart.sources.tables import load_sources
 from salesmart.storage import fresh_folder
 from salesmart.streaming.lines import FactRefresh, LineDedup, RejectedLines
@@ -115,3 +119,30 @@ def test_fact_refresh_matches_fact_sales(spark, feed):
     more()
     job.run(spark, files_per_batch=1)
     _same(job.fact(spark), model.fact_sales(load_sources(spark, ODD)))
+
+
+@pytest.mark.parametrize("seed", [7, 8])
+def test_revisions_that_move_orders_are_withdrawn(spark, seed):
+    rnd = random.Random(seed)
+    # Made-up headers: each order has up to four revisions, and a revision may move
+    # the order to another customer and another day or change its total.
+    rows = []
+    for order_id in range(1, 120):
+        for rev in range(1, rnd.randint(1, 4) + 1):
+            day = dt.datetime(2024, 1, 1) + dt.timedelta(days=rnd.randint(0, 40))
+            total = Decimal(rnd.randint(1, 99999)) / 100
+            rows.append((order_id, rev, day, day, None, 5, True, None, f"AC{order_id}", rnd.randint(1, 15), None,
+                         rnd.randint(1, 3), 1, total, Decimal("0"), Decimal("0"), total, None, day))
+    rows = rows + rnd.sample(rows, 20)  # exact copies
+    rnd.shuffle(rows)
+    headers = spark.createDataFrame(rows, SCHEMAS["order_headers"])
+    parts = headers.randomSplit([1.0] * 4, seed=seed)
+    stream = OrderStream(fresh_folder(spark, "test-order-moves"))
+    for i, part in enumerate(parts):
+        stream.apply(part, i)
+    stream.apply(parts[2], 2)  # replay
+    orders = model.current_orders(headers)
+    daily = (orders.groupBy(F.to_date("order_date").alias("order_day"))
+             .agg(F.count("*").alias("orders"), F.sum("total_due").cast("decimal(38,4)").alias("revenue")))
+    _same(stream.daily_revenue(spark), daily)
+    _same(stream.customer_rfm(spark), rfm.rfm_metrics(orders))
