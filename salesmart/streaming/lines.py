@@ -44,7 +44,8 @@ class LineDedup:
         return spark.read.parquet(f"{self.root}/lines").select(*LINE_COLUMNS)
 
 
-def _tagged(df: DataFrame, kind: str, columns: list[str], all_columns: list[str], types: dict) -> DataFrame:
+def tag_feed(df: DataFrame, kind: str, columns: list[str], all_columns: list[str], types: dict) -> DataFrame:
+    """Rows of one feed as ``kind`` plus ``all_columns``; columns it lacks are typed nulls."""
     return df.select(F.lit(kind).alias("kind"),
                      *[F.col(c) if c in columns else F.lit(None).cast(types[c]).alias(c) for c in all_columns])
 
@@ -56,8 +57,8 @@ def lines_and_headers(spark: SparkSession, location: str, line_columns: list[str
     headers = table_stream(spark, location, "order_headers", files_per_batch)
     types = {f.name: f.dataType for f in list(lines.schema.fields) + list(headers.schema.fields)}
     columns = list(dict.fromkeys(line_columns + header_columns))
-    return (_tagged(lines, "line", line_columns, columns, types)
-            .unionByName(_tagged(headers, "header", header_columns, columns, types)))
+    return (tag_feed(lines, "line", line_columns, columns, types)
+            .unionByName(tag_feed(headers, "header", header_columns, columns, types)))
 
 
 class RejectedLines:

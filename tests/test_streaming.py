@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from salesmart.plans import model, quality, rfm
 from salesmart.sources.schemas import SCHEMAS
-from salesmart.sources.tables import load_sources
+from salesmart.sources.tables import Sources, load_sources
 from salesmart.storage import fresh_folder
-from salesmart.streaming.lines import FactRefresh, LineDedup, RejectedLines
+from salesmart.streaming.lines import (FACT_HEADER_COLUMNS, FACT_LINE_COLUMNS, FactRefresh, LineDedup,
+                                      RejectedLines, tag_feed)
 from salesmart.streaming.orders import OrderStream
 
 ODD = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
@@ -146,3 +147,59 @@ def test_revisions_that_move_orders_are_withdrawn(spark, seed):
              .agg(F.count("*").alias("orders"), F.sum("total_due").cast("decimal(38,4)").alias("revenue")))
     _same(stream.daily_revenue(spark), daily)
     _same(stream.customer_rfm(spark), rfm.rfm_metrics(orders))
+
+
+def _made_up_feeds(spark, seed):
+    """Made-up header revisions and order lines, with copies, unknown orders and unknown products."""
+    rnd = random.Random(seed)
+    known = sorted(r.product_id for r in load_sources(spark, ODD).products.select("product_id").collect())[:15]
+    product_ids = known + [900001, 900002]
+    headers, lines = [], []
+    for order_id in range(1, 80):
+        for rev in range(1, rnd.randint(1, 3) + 1):
+            day = dt.datetime(2024, 2, 1) + dt.timedelta(days=rnd.randint(0, 30))
+            total = Decimal(rnd.randint(1, 9999)) / 100
+            headers.append((order_id, rev, day, day, day, 5, False, None, f"AC{order_id}", rnd.randint(1, 9), None,
+                            rnd.randint(1, 4), 1, total, Decimal("0"), Decimal("0"), total, None, day))
+    for line_id in range(1, 300):
+        order_id = rnd.randint(1, 95)  # orders above 79 never get a header
+        price = Decimal(rnd.randint(100, 99999)) / 100
+        lines.append((order_id, line_id, None, rnd.randint(1, 5), rnd.choice(product_ids), 1, price,
+                      Decimal(rnd.choice(["0", "0.05", "0.1"])), price, dt.datetime(2024, 3, 1)))
+    lines = lines + rnd.sample(lines, 30)
+    return (spark.createDataFrame(headers, SCHEMAS["order_headers"]),
+            spark.createDataFrame(lines, SCHEMAS["order_lines"]))
+
+
+@pytest.mark.parametrize("seed", [3, 4])
+def test_fact_refresh_follows_revisions_in_any_batching(spark, seed):
+    headers, lines = _made_up_feeds(spark, seed)
+    types = {f.name: f.dataType for f in list(lines.schema.fields) + list(headers.schema.fields)}
+    columns = list(dict.fromkeys(FACT_LINE_COLUMNS + FACT_HEADER_COLUMNS))
+    feed = (tag_feed(lines, "line", FACT_LINE_COLUMNS, columns, types)
+            .unionByName(tag_feed(headers, "header", FACT_HEADER_COLUMNS, columns, types)))
+    job = FactRefresh(fresh_folder(spark, "test-fact-moves"), ODD)
+    parts = feed.randomSplit([1.0] * 5, seed=seed)
+    for i, part in enumerate(parts):
+        job.apply(part, i)
+    job.apply(parts[1], 1)  # replay
+    want = model.fact_from(model.clean_lines(lines.select(*FACT_LINE_COLUMNS)), model.current_orders(headers))
+    _same(job.fact(spark), want)
+
+
+@pytest.mark.parametrize("seed", [5, 6])
+def test_rejected_lines_in_any_batching(spark, seed):
+    headers, lines = _made_up_feeds(spark, seed)
+    line_cols, header_cols = ["order_line_id", "order_id", "product_id"], ["order_id"]
+    types = {f.name: f.dataType for f in list(lines.schema.fields) + list(headers.schema.fields)}
+    columns = list(dict.fromkeys(line_cols + header_cols))
+    feed = (tag_feed(lines, "line", line_cols, columns, types)
+            .unionByName(tag_feed(headers, "header", header_cols, columns, types)))
+    job = RejectedLines(fresh_folder(spark, "test-rejected-random"), ODD)
+    parts = feed.randomSplit([1.0] * 5, seed=seed)
+    for i, part in enumerate(parts):
+        job.apply(part, i)
+    job.apply(parts[3], 3)  # replay
+    src = load_sources(spark, ODD)
+    want = quality.rejected_order_lines(Sources(lambda t: getattr(src, t), order_lines=lines, order_headers=headers))
+    _same(job.rejected(spark), want)
