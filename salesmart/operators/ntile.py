@@ -1,42 +1,20 @@
-"""Exact ``NTILE(n)`` that scales past what one task can sort.
+"""Exact ``NTILE(n)`` at any number of rows.
 
 ``NTILE`` splits *rows*, not values: with N rows sorted, the first ``N mod n``
 buckets hold ``N div n + 1`` rows and the rest ``N div n``, so equal values may
 land in different buckets. Spark's built-in ``ntile`` over an unpartitioned
-window pulls every row into one task. That is fine for a checked, bounded row
-count; above it this module computes each row's exact global position instead:
-
-1. range-partition the rows on the full sort key (Spark samples balanced bounds),
-   sort within partitions and number the rows of each partition;
-2. materialize that with a reliable checkpoint, so partition bounds are fixed;
-3. count rows per (partition, group): a table of at most partitions + groups rows;
-4. turn the counts into starting offsets with a small window and broadcast them;
-5. position = offset + number within the partition; the bucket follows from the
-   position and the group's row count.
-
-Nothing but the small count table crosses to the driver or is broadcast.
+window pulls every row into one task. Here the bucket follows from the row's
+exact global position and the number of rows.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.storage import checkpoint_root
-
-# Largest group whose rows may be sorted in one task.
-SINGLE_TASK_ROWS = 2_000_000
-# Target rows per range partition in the distributed path.
-ROWS_PER_RANGE = 1_000_000
-# Upper bound on range partitions, which bounds the broadcast offset table.
-MAX_RANGES = 20_000
-# Upper bound on distinct groups (for example snapshot dates).
-MAX_GROUPS = 10_000
-
-_ROW_BITS = 33  # monotonically_increasing_id puts the partition id above bit 33
+from salesmart.operators.positions import with_positions
 
 
 def bucket_of_position(position: Column, rows: Column, buckets: int) -> Column:
@@ -50,66 +28,12 @@ def bucket_of_position(position: Column, rows: Column, buckets: int) -> Column:
 
 
 def exact_ntile(df: DataFrame, order: Sequence[Column], buckets: int, out: str,
-                group: Sequence[str] = (), *, single_task_rows: int = SINGLE_TASK_ROWS,
-                rows_per_range: int = ROWS_PER_RANGE, sizes: tuple[int, int, int] | None = None) -> DataFrame:
+                group: Sequence[str] = (), *, ranges: int | None = None) -> DataFrame:
     """Add column ``out`` = ``NTILE(buckets) OVER (PARTITION BY group ORDER BY order)``.
 
     ``order`` must be a total order within each group (end it with a unique key),
-    which makes the result deterministic. ``group`` columns must be few-valued.
-    Callers should pass a materialized input (for example a checkpoint), since the
-    input is read more than once. ``sizes`` = (groups, largest group, rows) may be
-    given from ``group_sizes`` to skip counting again for a second column.
+    which makes the result deterministic.
     """
-    group = list(group)
-    groups, largest, rows = sizes if sizes is not None else group_sizes(df, group)
-    if not rows:
-        return df.withColumn(out, F.lit(None).cast("int"))
-    if groups > MAX_GROUPS:
-        raise ValueError(f"exact_ntile: {groups} groups; at most {MAX_GROUPS} allowed")
-    if largest <= single_task_rows:
-        # Checked above: no group holds more rows than one task sorts comfortably.
-        w = Window.partitionBy(*group).orderBy(*order) if group else Window.orderBy(*order)
-        return df.withColumn(out, F.ntile(buckets).over(w))
-    return _distributed_ntile(df, order, buckets, out, group, rows, rows_per_range)
-
-
-def group_sizes(df: DataFrame, group: Sequence[str] = ()) -> tuple[int, int, int]:
-    """(number of groups, rows in the largest group, total rows), in one small job."""
-    stats = (df.groupBy(*group).count()
-             .agg(F.count("*").alias("groups"), F.max("count").alias("largest"),
-                  F.sum("count").alias("rows")).first())
-    if not stats or not stats["rows"]:
-        return 0, 0, 0
-    return int(stats["groups"]), int(stats["largest"]), int(stats["rows"])
-
-
-def _distributed_ntile(df: DataFrame, order: Sequence[Column], buckets: int, out: str,
-                       group: list[str], total: int, rows_per_range: int) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    ranges = max(2, min(MAX_RANGES, math.ceil(total / max(1, rows_per_range))))
-    sort_key = [F.col(g).asc_nulls_first() for g in group] + list(order)
-    numbered = (df.repartitionByRange(ranges, *sort_key)
-                .sortWithinPartitions(*sort_key)
-                .withColumn("_row_id", F.monotonically_increasing_id())
-                .checkpoint(eager=True)
-                .withColumn("_part", F.shiftright("_row_id", _ROW_BITS))
-                .withColumn("_idx", F.col("_row_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))))
-    per_part = numbered.groupBy("_part", *group).agg(F.count("*").alias("_n"),
-                                                     F.min("_idx").alias("_first"))
-    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*group)
-    # The offset table derives from ``numbered`` itself, so its columns get names
-    # of their own before it is joined back.
-    keys = [f"_group_{i}" for i in range(len(group))]
-    offsets = per_part.select(
-        F.col("_part").alias("_offset_part"), *[F.col(g).alias(k) for g, k in zip(group, keys)],
-        (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_offset"),
-        F.sum("_n").over(whole).alias("_rows"),
-    )
-    # Offsets hold one row per (range partition, group) pair: at most ranges + groups rows.
-    cond = [F.col("_part") == F.col("_offset_part")] + [F.col(g).eqNullSafe(F.col(k)) for g, k in zip(group, keys)]
-    joined = numbered.join(F.broadcast(offsets), cond, "inner")
-    position = F.col("_idx") + F.col("_offset") + F.lit(1)
-    result = joined.select(*[F.col(c) for c in df.columns],
-                           bucket_of_position(position, F.col("_rows"), buckets).alias(out))
-    return result
+    placed = with_positions(df, order, group, ranges=ranges)
+    return placed.withColumn(out, bucket_of_position(F.col("_position"), F.col("_rows"), buckets)).select(
+        *df.columns, out)

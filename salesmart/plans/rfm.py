@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.labels import SEGMENT_BANDS, rfm_segment
 from salesmart.functions.money import percent, rounded
-from salesmart.operators.ntile import exact_ntile, group_sizes
+from salesmart.operators.ntile import exact_ntile
 from salesmart.plans.model import (
     CURRENT_HEADERS_SQL,
     DIM_CUSTOMER_SQL,
@@ -56,18 +56,14 @@ def add_scores(metrics: DataFrame, group: Sequence[str] = (), **ntile_options) -
     """Add r, f and m quintile scores (5 = most recent, most frequent, highest spend).
 
     With ``group``, customers are scored separately within each group value (for
-    example one snapshot date). The input is checkpointed here, since each of the
-    three scores reads it again.
+    example one snapshot date). The input is checkpointed here, since sampling
+    the sort bounds and sorting both read it.
     """
     checkpoint_root(metrics.sparkSession)
     base = metrics.checkpoint(eager=True)
-    sizes = group_sizes(base, group)
-    scored = exact_ntile(base, [F.desc("recency_days"), F.asc("customer_id")], 5, "r_score",
-                         group, sizes=sizes, **ntile_options)
-    scored = exact_ntile(scored, [F.asc("frequency"), F.asc("customer_id")], 5, "f_score",
-                         group, sizes=sizes, **ntile_options)
-    scored = exact_ntile(scored, [F.asc("monetary"), F.asc("customer_id")], 5, "m_score",
-                         group, sizes=sizes, **ntile_options)
+    scored = exact_ntile(base, [F.desc("recency_days"), F.asc("customer_id")], 5, "r_score", group, **ntile_options)
+    scored = exact_ntile(scored, [F.asc("frequency"), F.asc("customer_id")], 5, "f_score", group, **ntile_options)
+    scored = exact_ntile(scored, [F.asc("monetary"), F.asc("customer_id")], 5, "m_score", group, **ntile_options)
     return scored
 
 

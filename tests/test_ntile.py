@@ -1,7 +1,6 @@
 """The distributed exact NTILE equals NTILE computed by brute force.
 
-The row counts here are small, so the distributed path is forced with
-``single_task_rows=0`` and tiny ranges; values repeat heavily so that ties
+The rows are dealt to many small ranges; values repeat heavily so that ties
 cross range boundaries, and group keys include null.
 """
 
@@ -33,37 +32,27 @@ def _brute_force(rows, buckets):
     return out
 
 
-@pytest.mark.parametrize("seed,n,groups,buckets,per_range", [
-    (1, 1, 1, 5, 1), (2, 7, 1, 5, 2), (3, 503, 1, 5, 37), (4, 1000, 3, 10, 50),
-    (5, 257, 4, 5, 1000), (6, 90, 2, 7, 3),
+@pytest.mark.parametrize("seed,n,groups,buckets,ranges", [
+    (1, 1, 1, 5, 1), (2, 7, 1, 5, 4), (3, 503, 1, 5, 14), (4, 1000, 3, 10, 20),
+    (5, 257, 4, 5, None), (6, 90, 2, 7, 30),
 ])
-def test_distributed_matches_brute_force(spark, seed, n, groups, buckets, per_range):
+def test_distributed_matches_brute_force(spark, seed, n, groups, buckets, ranges):
     rnd = random.Random(seed)
     group_values = [None] + list(range(1, groups))
     rows = [(rnd.choice(group_values), rnd.randint(0, 9), i) for i in range(n)]
     df = spark.createDataFrame(rows, "g int, v int, id long")
-    got = exact_ntile(df, [F.desc("v"), F.asc("id")], buckets, "b", ["g"], single_task_rows=0,
-                      rows_per_range=per_range)
+    got = exact_ntile(df, [F.desc("v"), F.asc("id")], buckets, "b", ["g"], ranges=ranges)
     result = {r.id: r.b for r in got.collect()}
     assert len(result) == n
     assert result == _brute_force(rows, buckets)
 
 
-def test_single_task_path_agrees(spark):
-    rnd = random.Random(11)
-    rows = [(rnd.choice([None, 1]), rnd.randint(0, 3), i) for i in range(300)]
-    df = spark.createDataFrame(rows, "g int, v int, id long")
-    one = exact_ntile(df, [F.desc("v"), F.asc("id")], 5, "b", ["g"])
-    many = exact_ntile(df, [F.desc("v"), F.asc("id")], 5, "b", ["g"], single_task_rows=0, rows_per_range=16)
-    assert {r.id: tuple(r) for r in one.collect()} == {r.id: tuple(r) for r in many.collect()}
-
-
 def test_empty_input(spark):
     df = spark.createDataFrame([], "g int, v int, id long")
-    assert exact_ntile(df, [F.asc("v"), F.asc("id")], 5, "b", ["g"], single_task_rows=0).count() == 0
+    assert exact_ntile(df, [F.asc("v"), F.asc("id")], 5, "b", ["g"]).count() == 0
 
 
-FORCED = {"single_task_rows": 0, "rows_per_range": 500}
+FORCED = {"ranges": 7}
 
 
 def test_rfm_scores_through_distributed_path_match_sql(spark, duck, sf001):
