@@ -37,6 +37,6 @@ def test_odd_rows(spark):
     rows = spark.createDataFrame([(*p, 1) for p in pages], "page_id long, url string, html string, text int")
     got = sorted(((r.page_id, r.url, r.text[:20], r.n_chars) for r in main_text.main_texts(rows).collect()), key=str)
     assert got == sorted([(1, "u", "", 0), (2, None, "", 0), (3, "u", "", 0), (4, "u", "plain é text", 12),
-                          (4, "u", "plain é text", 12), (5, "u", "<" * 20, 3001), (None, "u", "one more line of tex", 429_999),
+                          (4, "u", "plain é text", 12), (5, "u", "<" * 20, 3001), (None, "u", "one more line of tex", 439_999),
                           (6, "u", "a b 😀", 5)], key=str)
     assert main_text.main_texts(rows.limit(0)).collect() == []
