@@ -35,7 +35,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def sample_segmentations(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Write each text as sampled sequences of piece ids, with the text they decode to."""
-    return segmentation.segmented_corpus(docs, tokenizer_file(segmentation.MODEL))
+    return segmentation.segmentations(docs, tokenizer_file(segmentation.MODEL), with_text=True)
 
 
 STAGES = [

@@ -18,9 +18,8 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.pieces import SPACE, piece_chunks, piece_ranks, processor, tokenizer_file
@@ -29,8 +28,8 @@ from salesmart.llm.tables import read_corpus
 MODEL = "piece_bpe_32k.model"
 SAMPLES = 2
 
-_REMEMBERED_STEPS = 8_000_000
-_TEXTS_AT_ONCE = 400
+_REMEMBERED_STEPS = 2_000_000  # about 50 bytes each
+_TEXTS_AT_ONCE = 200
 _FAR, _FAR_NOISE = 100.0, 45.0
 
 
@@ -341,7 +340,7 @@ def decode(ids: list[int] | np.ndarray, model_file: str) -> str:
     return b"".join(map(_piece_bytes(model_file).__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
-def segmentations(docs: DataFrame, model_file: str, samples: int = SAMPLES) -> DataFrame:
+def segmentations(docs: DataFrame, model_file: str, samples: int = SAMPLES, with_text: bool = False) -> DataFrame:
     """(doc_id, sample, ids, log_probability, log_inclusion): sampled ways to write each whole text of ``docs``.
 
     Up to ``samples`` rows per document, all different, numbered from 0 in the
@@ -349,6 +348,7 @@ def segmentations(docs: DataFrame, model_file: str, samples: int = SAMPLES) -> D
     text has the empty one. ``log_inclusion`` is the log of the chance that a way
     is among the sample. The model's pieces have spaces only in front. Noise is
     seeded by doc_id, so equal rows get equal samples; other columns are dropped.
+    With ``with_text`` each way comes with the ``text`` that its ids decode to.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
@@ -360,30 +360,20 @@ def segmentations(docs: DataFrame, model_file: str, samples: int = SAMPLES) -> D
                 row, number, ids, log_p, score = zip(*sample_segmentations(
                     part.column("text").to_pylist(), seeds, model_file, samples))
                 ends = np.concatenate(([0], np.cumsum([len(i) for i in ids])))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(row)), pa.array(number, pa.int32()),
-                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids).astype(np.int32))),
-                     pa.array(log_p), pa.array(score)], ["doc_id", "sample", "ids", "log_probability", "log_inclusion"])
+                columns = {
+                    "doc_id": part.column("doc_id").take(pa.array(row)), "sample": pa.array(number, pa.int32()),
+                    "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                                    pa.array(np.concatenate(ids).astype(np.int32))),
+                    "log_probability": pa.array(log_p), "log_inclusion": pa.array(score)}
+                if with_text:
+                    columns["text"] = pa.array([decode(i.tolist(), model_file) for i in ids], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
-    return (docs.select("doc_id", "text", F.xxhash64("doc_id").alias("seed")).mapInArrow(
-        run, f"doc_id {id_type}, sample int, ids array<int>, log_probability double, log_inclusion double"))
-
-
-def decoded(ids: Column, model_file: str) -> Column:
-    """Text column for a column of piece ids."""
-    @F.pandas_udf("string")
-    def text(values: pd.Series) -> pd.Series:
-        return values.map(lambda v: None if v is None else decode(v, model_file))
-
-    return text(ids)
+    return docs.select("doc_id", "text", F.xxhash64("doc_id").alias("seed")).mapInArrow(
+        run, f"doc_id {id_type}, sample int, ids array<int>, log_probability double, log_inclusion double"
+             + ", text string" * with_text)
 
 
 def document_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """Sampled segmentations of the documents in ``folder``."""
     return segmentations(read_corpus(spark, folder, "documents", "doc_id", "text"), tokenizer_file(MODEL))
-
-
-def segmented_corpus(docs: DataFrame, model_file: str) -> DataFrame:
-    """Sampled segmentations of ``docs`` with the text each one decodes to."""
-    ways = segmentations(docs, model_file)
-    return ways.withColumn("text", decoded(F.col("ids"), model_file))

@@ -21,7 +21,7 @@ from salesmart.llm.tables import read_corpus
 MODEL = "piece_bpe_32k.model"
 TOKEN_LIMIT = 4096
 
-_REMEMBERED_CHUNKS = 800_000
+_REMEMBERED_CHUNKS = 500_000
 _NEVER = np.iinfo(np.int32).max
 
 

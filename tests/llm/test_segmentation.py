@@ -55,7 +55,7 @@ TEXTS = [None, "", " ", "a", "😀 漢字 \x1c ▁ é", "  two  spaces\n\tand li
 def test_every_way_decodes_to_the_text(spark):
     rows = [(i, t, "x") for i, t in enumerate(TEXTS)] + [(3, "a", "x"), (None, "no id", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
-    got = segmentation.segmented_corpus(docs, MODEL).collect()
+    got = segmentation.segmentations(docs, MODEL, with_text=True).collect()
     ways = defaultdict(list)
     for r in got:
         source = "no id" if r.doc_id is None else TEXTS[r.doc_id] or ""
@@ -70,4 +70,4 @@ def test_every_way_decodes_to_the_text(spark):
 
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
-    assert segmentation.segmented_corpus(docs, MODEL).collect() == []
+    assert segmentation.segmentations(docs, MODEL, with_text=True).collect() == []
