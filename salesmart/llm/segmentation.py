@@ -22,14 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.pieces import SPACE, piece_chunks, piece_ranks, processor, tokenizer_file
+from salesmart.llm.pieces import SPACE, parts, piece_chunks, piece_ranks, processor, tokenizer_file
 from salesmart.llm.tables import read_corpus
 
 MODEL = "piece_bpe_32k.model"
 SAMPLES = 2
 
 _REMEMBERED_STEPS = 2_000_000  # about 50 bytes each
-_TEXTS_AT_ONCE = 200
 _FAR, _FAR_NOISE = 100.0, 45.0
 
 
@@ -354,8 +353,7 @@ def segmentations(docs: DataFrame, model_file: str, samples: int = SAMPLES, with
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):
-                part = batch.slice(at, _TEXTS_AT_ONCE)
+            for part in parts(batch):
                 seeds = part.column("seed").to_numpy().view(np.uint64)
                 row, number, ids, log_p, score = zip(*sample_segmentations(
                     part.column("text").to_pylist(), seeds, model_file, samples))
@@ -368,6 +366,7 @@ def segmentations(docs: DataFrame, model_file: str, samples: int = SAMPLES, with
                 if with_text:
                     columns["text"] = pa.array([decode(i.tolist(), model_file) for i in ids], pa.string())
                 yield pa.RecordBatch.from_pydict(columns)
+        lattice(model_file).reset()  # an idle worker holds no lattices
 
     return docs.select("doc_id", "text", F.xxhash64("doc_id").alias("seed")).mapInArrow(
         run, f"doc_id {id_type}, sample int, ids array<int>, log_probability double, log_inclusion double"

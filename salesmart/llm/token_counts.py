@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.llm.pieces import piece_chunks, piece_ranks, tokenizer_file
+from salesmart.llm.pieces import parts, piece_chunks, piece_ranks, tokenizer_file
 from salesmart.llm.tables import read_corpus
 
 MODEL = "piece_bpe_32k.model"
@@ -148,8 +148,7 @@ def token_counts(docs: DataFrame, model_file: str, limit: int = TOKEN_LIMIT) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for part in parts(batch, 2_000_000):
                 size = part.column("text").cast(pa.large_binary())
                 n_bytes = [len(t.as_buffer()) if t.is_valid else 0 for t in size]
                 n_tokens = count_tokens(part.column("text").to_pylist(), model_file)

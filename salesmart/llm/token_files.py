@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from salesmart.llm.pieces import tokenizer_file
+from salesmart.llm.pieces import parts, tokenizer_file
 from salesmart.llm.tables import read_corpus
 from salesmart.storage import fresh_folder
 
@@ -34,7 +34,7 @@ END_ID = 2
 NULL_DOC = np.iinfo(np.int64).min  # stands for a null doc_id in the files
 
 _REMEMBERED_CHUNKS = 500_000
-_TEXTS_AT_ONCE = 500
+_DOCS_AT_ONCE = 1000
 _INNER_SPACE = re.compile(r"(?<=[!-~\w]) (?=[!-~\w])")
 _SOLID = re.compile(r" ?[!-~\w](?:.*[!-~\w])?", re.DOTALL)
 
@@ -126,11 +126,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         shard, name, total, count = TaskContext.get().partitionId(), uuid.uuid4().hex, 0, 0
         streams = []
         for batch in batches:
-            for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+            for part in parts(batch, 2_000_000):
                 if not streams:
                     system.create_dir(path, recursive=True)
                     streams = [system.open_output_stream(f"{path}/{name}.{part}") for part in ("ids", "ends", "docs")]
-                part = batch.slice(at, _TEXTS_AT_ONCE)
                 ids = [b + end for b in encode.encode(part.column("text").to_pylist())]
                 ends = total + np.cumsum([len(b) // len(end) for b in ids], dtype="<i8")
                 doc_ids = part.column("doc_id").fill_null(int(NULL_DOC)).to_numpy().astype("<i8")
@@ -172,8 +171,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 ends = mapped(shard["name"] + ".ends", "<i8")
                 doc_ids = mapped(shard["name"] + ".docs", "<i8")
                 starts = np.concatenate((ends[:0], [0], ends[:-1]))
-                for at in range(0, len(ends), _TEXTS_AT_ONCE):
-                    a, b, d = (x[at:at + _TEXTS_AT_ONCE] for x in (starts, ends, doc_ids))
+                for at in range(0, len(ends), _DOCS_AT_ONCE):
+                    a, b, d = (x[at:at + _DOCS_AT_ONCE] for x in (starts, ends, doc_ids))
                     sums = [zlib.crc32(ids[i:j].astype("<u4").tobytes()) for i, j in zip(a.tolist(), b.tolist())]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(d, mask=d == NULL_DOC), pa.array(a + shard["start"]), pa.array(b - a),
