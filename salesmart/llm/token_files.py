@@ -33,7 +33,7 @@ TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 NULL_DOC = np.iinfo(np.int64).min  # stands for a null doc_id in the files
 
-_REMEMBERED_CHUNKS = 500_000
+_REMEMBERED_CHUNKS = 1_500_000  # about 200 bytes each
 _DOCS_AT_ONCE = 1000
 _INNER_SPACE = re.compile(r"(?<=[!-~\w]) (?=[!-~\w])")
 _SOLID = re.compile(r" ?[!-~\w](?:.*[!-~\w])?", re.DOTALL)
