@@ -11,8 +11,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _hundred() -> Column:
-    return F.lit(100).cast("decimal(3,0)")
+def _quotient(part: Column, whole: Column, factor: int = 1) -> Column:
+    """``part x factor / whole``, fit to be rounded once to six places or fewer.
+
+    Spark rounds a decimal quotient to its own scale, and rounding that again
+    may go wrong just below a half. So the quotient is cut off after six places,
+    and a seventh tells whether anything was cut: 12.3449996 stays below 12.345.
+    Null when ``whole`` is null or 0.
+    """
+    part, whole = part.cast("decimal(28,8)"), F.nullif(whole.cast("decimal(28,8)"), F.lit(0))
+    scaled = part * F.lit(factor * 10 ** 6).cast("decimal(9,0)")
+    cut = F.call_function("div", scaled, whole).cast("decimal(19,0)") * F.lit("0.000001").cast("decimal(6,6)")
+    sign = (F.signum(part) * F.signum(whole)).cast("decimal(1,0)")
+    more = F.when(scaled % whole != 0, sign * F.lit("0.0000001").cast("decimal(7,7)")).otherwise(F.lit(0))
+    return (cut + more).cast("decimal(27,7)")
 
 
 def rounded(c: Column | str, places: int = 2) -> Column:
@@ -22,10 +34,10 @@ def rounded(c: Column | str, places: int = 2) -> Column:
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:
-    """``part x 100 / whole`` in decimal arithmetic; null when whole is null or 0."""
+    """``part x 100 / whole``, to be rounded to six places or fewer; null when whole is null or 0."""
     part = F.col(part) if isinstance(part, str) else part
     whole = F.col(whole) if isinstance(whole, str) else whole
-    return F.try_divide(part * _hundred(), F.nullif(whole, F.lit(0)))
+    return _quotient(part, whole, 100)
 
 
 def change_percent(current: Column | str, previous: Column | str) -> Column:
@@ -36,10 +48,10 @@ def change_percent(current: Column | str, previous: Column | str) -> Column:
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
-    """Exact decimal ratio; null when the denominator is null or 0."""
+    """Decimal ratio, to be rounded to six places or fewer; null when the denominator is null or 0."""
     numerator = F.col(numerator) if isinstance(numerator, str) else numerator
     denominator = F.col(denominator) if isinstance(denominator, str) else denominator
-    return F.try_divide(numerator, F.nullif(denominator, F.lit(0)))
+    return _quotient(numerator, denominator)
 
 
 def gross_revenue(qty: Column | str = "order_qty", price: Column | str = "unit_price") -> Column:

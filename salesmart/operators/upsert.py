@@ -53,13 +53,17 @@ def merge_blocks(incoming: DataFrame, table_path: str, block: Column,
         touched = touched.unionByName(extra_blocks.select(BLOCK_COLUMN))
     blocks = [r[0] for r in touched.distinct().collect()]
     if not blocks:
+        if not path_exists(spark, table_path):
+            # An empty block, so that the table exists and can be read.
+            merge(None, staged, blocks).drop(BLOCK_COLUMN).write.parquet(f"{table_path}/{BLOCK_COLUMN}=-1")
         return blocks
     existing = read_blocks(spark, table_path, blocks)
     merged = merge(existing, staged, blocks)
     if existing is not None:
         # Materialize before overwriting the blocks it was read from.
         merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Each block is written by one task, so its number of files does not grow with the tasks.
+    (merged.repartition(BLOCK_COLUMN).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BLOCK_COLUMN).parquet(table_path))
     return blocks
 

@@ -86,7 +86,10 @@ def approx_rfm_segments(orders: DataFrame, as_of=AS_OF) -> DataFrame:
     the customer's value exceeds, plus one.
     """
     metrics = rfm_metrics(orders, as_of)
-    q = list(QUINTILES)
+    n = metrics.count()
+    # Where the first four of five buckets end: the remainder goes to the first ones, one row each.
+    ends = [b * (n // 5) + min(b, n % 5) for b in range(1, 5)]
+    q = [(end - 0.5) / n for end in ends if end] if n else [0.5]
     # Twelve cut points in all: a fixed-size result, fetched once and used as literals.
     cuts = metrics.agg(
         F.percentile_approx(-F.col("recency_days"), q, ACCURACY).alias("r"),

@@ -73,7 +73,7 @@ LAPSE_FEATURES = ["recency_days", "frequency", "log_monetary", "tenure_days", "o
 
 
 def _ts(day: dt.date):
-    return F.lit(dt.datetime(day.year, day.month, day.day))
+    return F.lit(day.isoformat()).cast("timestamp_ntz")  # order dates have no time zone
 
 
 def lapse_features(orders: DataFrame, accounts: DataFrame, year: int) -> DataFrame:
@@ -137,18 +137,17 @@ def lapse_risk_model(orders: DataFrame, accounts: DataFrame, train_year: int = 2
 # ------------------------------------------------------------------ revenue forecast
 
 def monthly_net_sales(fact: DataFrame) -> DataFrame:
-    """Net sales per calendar month of complete months.
+    """Net sales per calendar month, and whether the month is complete.
 
-    The latest month is left out when its last order day is not the month's
-    last day, since a partly loaded month would read as a drop.
+    The latest month counts as incomplete when its last order day is not the
+    month's last day, since a partly loaded month would read as a drop.
     """
     m = (fact.where(F.col("order_date").isNotNull())
          .groupBy(cal.sales_year().alias("sales_year"), cal.sales_month().alias("sales_month"))
          .agg(F.sum("net_revenue").alias("revenue"), F.max(F.to_date("order_date")).alias("_last_day")))
     latest = Window.orderBy(F.desc("sales_year"), F.desc("sales_month"))
-    return (m.withColumn("_is_latest", F.row_number().over(latest) == 1)
-            .where(~F.col("_is_latest") | (F.col("_last_day") == F.last_day("_last_day")))
-            .select("sales_year", "sales_month", "revenue"))
+    whole = (F.row_number().over(latest) > 1) | (F.col("_last_day") == F.last_day("_last_day"))
+    return m.select("sales_year", "sales_month", "revenue", whole.alias("is_complete"))
 
 
 def _month_index(year, month):
@@ -163,24 +162,28 @@ def _season_columns(month):
 def revenue_forecast(monthly: DataFrame, horizon: int = 12) -> DataFrame:
     """Fitted and forecast monthly revenue from exponential growth and quarterly seasonality.
 
-    ``monthly`` holds sales_year, sales_month and revenue. The model is least
+    ``monthly`` holds sales_year, sales_month, revenue and is_complete. Every month
+    is in the output; the fit leaves out incomplete months and those without
+    positive revenue. The model is least
     squares on log revenue: a linear trend in the month index (constant monthly
     growth) plus one offset per quarter of the year. History rows carry the
     actual and fitted values; the ``horizon`` months after the last one carry the
     forecast. ``monthly_growth_pct`` is the fitted trend, the same on every row.
     """
-    hist = (monthly.where(F.col("revenue") > 0)
-            .select("sales_year", "sales_month", "revenue",
+    fits = F.col("is_complete") & (F.col("revenue") > 0)
+    hist = (monthly
+            .select("sales_year", "sales_month", "revenue", "is_complete",
                     _month_index(F.col("sales_year"), F.col("sales_month")).alias("t"),
                     *_season_columns(F.col("sales_month")),
-                    F.log(F.col("revenue").cast("double")).alias("label")))
+                    F.when(fits, F.log(F.col("revenue").cast("double"))).alias("label")))
     # One row per month: materialized once, since the fit and the output both read it.
     checkpoint_root(monthly.sparkSession)
     hist = hist.checkpoint(eager=True)
     cols = ["t", "q2", "q3", "q4"]
     assembler = VectorAssembler(inputCols=cols, outputCol="_features")
     model = LinearRegression(featuresCol="_features", labelCol="label", solver="normal", regParam=0.0,
-                             standardization=False).fit(assembler.transform(hist))
+                             standardization=False).fit(
+                                 assembler.transform(hist.where("label IS NOT NULL")))
     growth = (math.exp(model.coefficients[0]) - 1.0) * 100.0
     last = hist.agg(F.max("t").alias("_t"))
     future_t = (last.select(F.explode(F.sequence(F.col("_t").cast("int") + 1,
@@ -188,13 +191,13 @@ def revenue_forecast(monthly: DataFrame, horizon: int = 12) -> DataFrame:
                 .select(F.col("_i").cast("double").alias("t")))
     future = future_t.select(F.floor(F.col("t") / 12).cast("int").alias("sales_year"),
                              (F.col("t") % 12 + 1).cast("int").alias("sales_month"),
-                             F.lit(None).cast("double").alias("revenue"), "t")
+                             F.lit(None).cast("double").alias("revenue"), F.lit(None).cast("boolean").alias("is_complete"),
+                             F.lit(True).alias("is_forecast"), "t")
     future = future.select("*", *_season_columns(F.col("sales_month")))
-    rows = hist.drop("label").unionByName(future.select(*hist.drop("label").columns))
+    rows = hist.drop("label").withColumn("is_forecast", F.lit(False)).unionByName(future)
     pred = model.transform(assembler.transform(rows))
     return (pred.select(F.col("sales_year").cast("int"), F.col("sales_month").cast("int"),
                         F.round(F.col("revenue").cast("double"), 2).alias("actual_revenue"),
                         F.round(F.exp("prediction"), 2).alias("forecast_revenue"),
-                        F.col("revenue").isNull().alias("is_forecast"),
-                        F.lit(round(growth, 4)).alias("monthly_growth_pct"))
+                        "is_forecast", F.lit(round(growth, 4)).alias("monthly_growth_pct"), "is_complete")
             .orderBy("sales_year", "sales_month"))

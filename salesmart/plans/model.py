@@ -53,15 +53,18 @@ def customer_names(accounts: DataFrame, persons: DataFrame, stores: DataFrame) -
     """
     people = persons.select(F.col("person_id").alias("_person_id"), F.col("first_name").alias("_first"),
                             F.col("last_name").alias("_last"))
-    shops = stores.select(F.col("store_id").alias("_store_id"), F.col("name").alias("_store_name"))
+    shops = stores.select(F.col("store_id").alias("_store_id"), F.col("name").alias("_store_name"),
+                          F.lit(0).alias("_shop_spread"))
+    # Most accounts have no store. The second key keeps their null ids from meeting in one task.
+    spread = F.when(accounts["store_id"].isNull(), F.hash(accounts["customer_id"])).otherwise(F.lit(0))
     # The name is built after the join: a dangling person id still gives ' '.
     return (accounts
             .join(people, accounts["person_id"] == people["_person_id"], "left")
-            .join(shops, accounts["store_id"] == shops["_store_id"], "left")
+            .join(shops, (accounts["store_id"] == shops["_store_id"]) & (spread == shops["_shop_spread"]), "left")
             .withColumn("customer_type", customer_type("store_id", "person_id"))
             .withColumn("customer_name", customer_name("customer_type", "_store_name",
                                                        person_name("_first", "_last")))
-            .drop("_person_id", "_first", "_last", "_store_id", "_store_name"))
+            .drop("_person_id", "_first", "_last", "_store_id", "_store_name", "_shop_spread"))
 
 
 def names_for(accounts: DataFrame, persons: DataFrame, stores: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def customers_without_orders(src: Sources, before: dt.date | None = None) -> Dat
     if before is not None:
         orders = orders.where(F.col("order_date") < F.lit(before).cast("timestamp_ntz"))
     accounts = src.customer_accounts.select("customer_id", "person_id", "store_id")
-    return (accounts.join(orders.select("customer_id"), "customer_id", "left_anti")
+    return (accounts.join(orders.select("customer_id").distinct(), "customer_id", "left_anti")
             .select("customer_id", customer_type("store_id", "person_id").alias("customer_type"))
             .orderBy("customer_id"))
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import calendar as cal
-from salesmart.functions.money import change_percent, gross_revenue, net_revenue, percent, rounded
+from salesmart.functions.money import change_percent, gross_revenue, net_revenue, percent, ratio, rounded
 from salesmart.operators.topn import top_n, top_n_per_group
 from salesmart.plans.model import (
     CLEAN_LINES_SQL,
@@ -211,7 +211,7 @@ def customer_type_yearly_trend(src: Sources) -> DataFrame:
                     F.sum("_revenue").alias("_revenue")))
     return (grouped.select("customer_type", F.col("sales_year").cast("int"), "customers",
                            F.col("orders").cast("long"), rounded("_revenue").alias("revenue"),
-                           rounded(F.try_divide("_revenue", "orders")).alias("avg_order_value"))
+                           rounded(ratio("_revenue", "orders")).alias("avg_order_value"))
             .orderBy("customer_type", "sales_year"))
 
 

@@ -11,7 +11,10 @@ import tempfile
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+_MARKERS = "_finished"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -61,35 +64,54 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
 def publish_table(df, root: str, name: str, partition_by=(), fmt: str = "parquet") -> str:
     """Write ``df`` as table ``<root>/<name>``, replacing an earlier version whole.
 
-    The rows are first written to a hidden staging folder next to the table; only
-    a completed write is moved into place, so readers see the old table or the new
-    one, never a partial one. A run stopped mid-write leaves only its own staging
-    folder behind, and rerunning writes the table again from scratch. The version
-    it replaces is moved aside under ``<root>/_replaced`` rather than deleted.
+    Every version has a folder of its own. Once its rows are written, an empty
+    marker file naming it is created, which is a single step on any store; the
+    latest marker decides what ``read_table`` opens. So readers see the old table
+    or the new one, a reader of the old one finishes on it, and a run stopped
+    before the marker changes nothing. Old versions are left to the deployment
+    to clear, as only it knows when their last reader is done. Returns the
+    folder of the new version.
     """
     spark = df.sparkSession
-    run = uuid.uuid4().hex
-    target = f"{root.rstrip('/')}/{name}"
-    staging = f"{root.rstrip('/')}/_staging/{name}-{run}"
-    writer = df.write.mode("overwrite").format(fmt)
+    table = f"{root.rstrip('/')}/{name}"
+    version = f"{len(_versions(spark, table)) + 1:09d}-{uuid.uuid4().hex}"
+    writer = df.write.format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(staging)
-    fs, target_path = _fs(spark, target)
-    _, staging_path = _fs(spark, staging)
-    if fs.exists(target_path):
-        _, aside = _fs(spark, f"{root.rstrip('/')}/_replaced/{name}-{run}")
-        fs.mkdirs(aside.getParent())
-        if not fs.rename(target_path, aside):
-            raise OSError(f"could not move {target} aside")
-    fs.mkdirs(target_path.getParent())
-    if not fs.rename(staging_path, target_path):
+    writer.save(f"{table}/{version}")
+    fs, marker = _fs(spark, f"{table}/{_MARKERS}/{version}")
+    fs.create(marker, False).close()
+    return f"{table}/{version}"
+
+
+def write_once(df, root: str, name: str) -> DataFrame:
+    """Write ``df`` as the Parquet folder ``<root>/<name>``, which must not exist yet, and read it back.
+
+    Rows go to a hidden staging folder first and are moved when complete, so the
+    folder exists whole or not at all.
+    """
+    spark = df.sparkSession
+    fs, target = _fs(spark, f"{root.rstrip('/')}/{name}")
+    _, staging = _fs(spark, f"{root.rstrip('/')}/_staging/{name}-{uuid.uuid4().hex}")
+    df.write.parquet(staging.toString())
+    if not fs.rename(staging, target):
         raise OSError(f"could not move {staging} to {target}")
-    return target
+    return spark.read.parquet(target.toString())
+
+
+def _versions(spark: SparkSession, table: str) -> list[str]:
+    """Finished versions of a published table, oldest first."""
+    fs, markers = _fs(spark, f"{table}/{_MARKERS}")
+    return sorted(st.getPath().getName() for st in fs.listStatus(markers)) if fs.exists(markers) else []
 
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet"):
-    return spark.read.format(fmt).load(f"{root.rstrip('/')}/{name}")
+    """The latest finished version of a published table."""
+    table = f"{root.rstrip('/')}/{name}"
+    versions = _versions(spark, table)
+    if not versions:
+        raise FileNotFoundError(f"no finished version of {table}")
+    return spark.read.format(fmt).load(f"{table}/{versions[-1]}")
 
 
 def run_concurrently(tasks: dict, workers: int = 4) -> dict:

@@ -32,7 +32,7 @@ from salesmart.operators.dedup import latest_per_key
 from salesmart.operators.upsert import BLOCK_COLUMN, key_block, merge_blocks, read_blocks, upsert_latest
 from salesmart.plans.model import CURRENT_HEADERS_SQL, HEADER_COLUMNS, sql_with
 from salesmart.plans.rfm import AS_OF
-from salesmart.storage import list_folders, path_exists, publish_table, read_table
+from salesmart.storage import list_folders, path_exists, write_once
 from salesmart.streaming.feeds import run_to_end, table_stream
 
 ORDER_BLOCK = 100_000
@@ -78,7 +78,7 @@ class OrderStream:
         spark = headers.sparkSession
         name = f"batch_id={batch_id}"
         if path_exists(spark, f"{self.path('changes')}/{name}"):
-            return read_table(spark, self.path("changes"), name)
+            return spark.read.parquet(f"{self.path('changes')}/{name}")
         new = (latest_per_key(headers, ["order_id"], "revision_number")
                .withColumn("order_day", F.to_date("order_date"))
                .withColumn(BLOCK_COLUMN, key_block("order_id", self.order_block))
@@ -100,8 +100,7 @@ class OrderStream:
                          .select(*[F.col(f"o.{c}").alias(c) for c in CHANGE_COLUMNS])
                          .withColumn("sign", F.lit(-1)))
             rows = added.unionByName(withdrawn)
-        publish_table(rows, self.path("changes"), name)
-        return read_table(spark, self.path("changes"), name)
+        return write_once(rows, self.path("changes"), name)
 
     def _add(self, changes: DataFrame, batch_id: int, name: str, keys: list[str], block) -> None:
         delta = changes.groupBy(*keys).agg(
@@ -158,7 +157,7 @@ class OrderStream:
         if not bases:
             return None, -1
         through = max(int(n.split("=", 1)[1]) for n in bases)
-        return read_table(spark, self.path("customer_base"), f"through={through}"), through
+        return spark.read.parquet(f"{self.path('customer_base')}/through={through}"), through
 
     def _customer_days(self, spark: SparkSession, through: int | None = None) -> DataFrame:
         """Net orders and revenue per (customer, order day) over base and log."""
@@ -183,7 +182,8 @@ class OrderStream:
             return -1
         through = max(batches)
         days = self._customer_days(spark, through).where(F.col("orders") != 0)
-        publish_table(days, self.path("customer_base"), f"through={through}")
+        if not path_exists(spark, f"{self.path('customer_base')}/through={through}"):
+            write_once(days, self.path("customer_base"), f"through={through}")
         return through
 
     def customer_rfm(self, spark: SparkSession, as_of=AS_OF) -> DataFrame:

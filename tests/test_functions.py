@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import calendar as cal
 from salesmart.functions.labels import customer_name, customer_type, person_name, rfm_segment
-from salesmart.functions.money import change_percent, gross_revenue, net_revenue, percent, rounded
+from salesmart.functions.money import change_percent, gross_revenue, net_revenue, percent, ratio, rounded
 from salesmart.operators.ntile import bucket_of_position
 
 
@@ -41,6 +41,14 @@ def test_percent_and_change_are_null_on_zero_base(spark):
     assert out[2].c is None
 
 
+def test_quotients_are_rounded_once(spark):
+    rows = [("123449996", "1000000000"), ("12345", "100000"), ("-123449996", "1000000000"), ("2", "3"), ("-1", "800")]
+    df = spark.createDataFrame([(Decimal(a), Decimal(b)) for a, b in rows], "a decimal(19,4), b decimal(19,4)")
+    out = df.select(rounded(percent("a", "b")).alias("p"), rounded(ratio(F.col("a") * 100, F.col("b"))).alias("r")).collect()
+    want = [Decimal(x) for x in ("12.34", "12.35", "-12.34", "66.67", "-0.13")]
+    assert [r.p for r in out] == want and [r.r for r in out] == want
+
+
 def test_net_revenue_keeps_eight_places(spark):
     df = spark.createDataFrame([(3, Decimal("33.3333"), Decimal("0.0333"))],
                                "order_qty int, unit_price decimal(19,4), unit_price_discount decimal(19,4)")

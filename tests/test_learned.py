@@ -58,8 +58,9 @@ def test_forecast_continues_exact_series(spark):
         return 1000.0 * (1 + growth) ** t * season[(month - 1) // 3 + 1]
 
     start = 2022 * 12
-    rows = [(t // 12, t % 12 + 1, revenue(t - start)) for t in range(start, start + 36)]
-    monthly = spark.createDataFrame(rows, "sales_year int, sales_month int, revenue double")
+    rows = [(t // 12, t % 12 + 1, revenue(t - start), True) for t in range(start, start + 34)]
+    rows += [(2024, 11, -5.0, True), (2024, 12, 1.0, False)]  # shown, but not learned from
+    monthly = spark.createDataFrame(rows, "sales_year int, sales_month int, revenue double, is_complete boolean")
     out = learned.revenue_forecast(monthly, horizon=6).collect()
     assert len(out) == 42
     future = [r for r in out if r.is_forecast]
@@ -70,8 +71,9 @@ def test_forecast_continues_exact_series(spark):
     assert math.isclose(out[0].monthly_growth_pct, 2.0, rel_tol=1e-4)
 
 
-def test_partial_last_month_is_left_out(spark):
+def test_partial_last_month_is_marked(spark):
     fact = spark.createDataFrame(
         [(dt.datetime(2025, 5, 31), 10.0), (dt.datetime(2025, 6, 29), 5.0), (None, 1.0)],
         "order_date timestamp_ntz, net_revenue double")
-    assert [(r.sales_year, r.sales_month) for r in learned.monthly_net_sales(fact).collect()] == [(2025, 5)]
+    got = [(r.sales_month, r.revenue, r.is_complete) for r in learned.monthly_net_sales(fact).collect()]
+    assert sorted(got) == [(5, 10.0, True), (6, 5.0, False)]

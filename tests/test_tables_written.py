@@ -41,11 +41,24 @@ def test_current_order_headers_equals_latest_revision(spark, sf001):
     assert got.exceptAll(want).count() == 0
 
 
+def test_upsert_of_an_empty_feed_makes_an_empty_table(spark):
+    table = fresh_folder(spark, "test-upsert")
+    upsert_latest(spark.createDataFrame([], "k long, v int"), table, "k", "v")
+    assert read_keyed(spark, table, ["k", "v"]).collect() == []
+    upsert_latest(spark.createDataFrame([(1, 2)], "k long, v int"), table, "k", "v")
+    assert _rows(read_keyed(spark, table, ["k", "v"])) == [(1, 2)]
+
+
 def test_publish_table_replaces_whole(spark):
     root = fresh_folder(spark, "test-publish")
     publish_table(spark.range(5), root, "t")
+    reader = read_table(spark, root, "t")
+    with pytest.raises(Exception):  # stopped while writing: the made-up rows divide by zero
+        publish_table(spark.range(9).selectExpr("1 / (id - 8) AS id"), root, "t")
+    assert read_table(spark, root, "t").count() == 5
     publish_table(spark.range(3), root, "t")
     assert _rows(read_table(spark, root, "t")) == [(0,), (1,), (2,)]
+    assert reader.count() == 5  # a reader from before the replacement finishes on what it opened
 
 
 def test_star_schema_tables_reread_equal_queries(spark, sf001):
