@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.language import held_out
-from salesmart.llm.tables import read_corpus
+from salesmart.llm.tables import materialized, read_corpus
 
 SAMPLE_TEXTS = 8000  # labelled texts learned from at most
 FEATURES = 500
@@ -174,26 +174,41 @@ def _rates(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
             np.sqrt(np.fromiter(counts.values(), np.float32, len(counts)) / max(1, len(words))))
 
 
-def _fit(codes: list[np.ndarray], rates: list[np.ndarray], toxic: np.ndarray) -> tuple[dict[int, float], float]:
-    """Logistic regression on the features that tell the classes apart best (chi-squared)."""
-    n, share = len(toxic), (toxic.sum() + 0.5) / (len(toxic) + 1)
-    if not n or toxic.min() == toxic.max():
-        return {}, math.log(share / (1 - share)) if n else 0.0
-    seen = np.bincount(np.concatenate(codes), minlength=_CODES).astype(float)
-    seen_toxic = np.bincount(np.concatenate([c for c, t in zip(codes, toxic) if t]), minlength=_CODES)
-    often = np.flatnonzero(seen >= 3)
-    tells = (seen_toxic[often] - seen[often] * share) ** 2 / (seen[often] * (1 - seen[often] / (n + 1)))
-    chosen = often[np.argsort(-tells, kind="stable")[:FEATURES]]
-    place = np.full(_CODES, len(chosen))
-    place[chosen] = np.arange(len(chosen))
-    x = np.zeros((n, len(chosen) + 1))
-    for row, c, r in zip(x, codes, rates):
-        row[place[c]] = r
-    x = x[:, :-1]
+def _telling_codes(features: DataFrame, texts: int, share: float) -> np.ndarray:
+    """The features that tell toxic texts from others best (chi-squared), ascending."""
+    seen = (features.select("toxic", F.explode("codes").alias("code")).groupBy("code")
+            .agg(F.count("*").alias("seen"), F.sum("toxic").alias("bad")).where("seen >= 3"))
+    tells = F.pow(F.col("bad") - F.col("seen") * share, 2) / (F.col("seen") * (1 - F.col("seen") / (texts + 1)))
+    return np.sort([r.code for r in seen.orderBy(tells.desc(), "code").limit(FEATURES).collect()]).astype(np.int64)
+
+
+def _fit(features: DataFrame) -> tuple[dict[int, float], float]:
+    """Logistic regression on (doc_id, toxic, codes, rates); only the chosen features reach the driver."""
+    texts, toxic = features.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    share = (toxic + 0.5) / (texts + 1)
+    bias = math.log(share / (1 - share))
+    chosen = _telling_codes(features, texts, share) if 0 < toxic < texts else np.empty(0, np.int64)
+    if not len(chosen):
+        return {}, bias
+
+    def dense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = np.zeros((batch.num_rows, len(chosen)), np.float32)
+            for row, codes, rates in zip(rows, batch.column("codes"), batch.column("rates")):
+                codes, rates = (np.asarray(x.values) for x in (codes, rates))
+                at = np.minimum(np.searchsorted(chosen, codes), len(chosen) - 1)
+                hit = chosen[at] == codes
+                row[at[hit]] = rates[hit]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), pa.array(list(rows))],
+                                             ["doc_id", "toxic", "rates"])
+
+    rows = features.mapInArrow(dense, "doc_id string, toxic int, rates array<float>").toPandas()
+    rows = rows.sort_values(["doc_id", "toxic"], kind="stable")
+    x, toxic = np.stack(rows["rates"]).astype(float), rows["toxic"].to_numpy(float)
     spread = x.std(axis=0) + 1e-6
-    x = np.hstack((x / spread, np.ones((n, 1))))
+    x = np.hstack((x / spread, np.ones((len(x), 1))))
     ridge = np.append(np.full(len(chosen), RIDGE), 0.0)
-    w = np.append(np.zeros(len(chosen)), math.log(share / (1 - share)))
+    w = np.append(np.zeros(len(chosen)), bias)
     for _ in range(15):  # Newton steps
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         curve = (x * (p * (1 - p) + 1e-4)[:, None]).T @ x + np.diag(ridge + 1e-6)
@@ -220,11 +235,11 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_TEXTS) -> Tox
                  pa.array([f[0] for f in found], pa.list_(pa.int32())),
                  pa.array([f[1] for f in found], pa.list_(pa.float32()))], ["doc_id", "toxic", "codes", "rates"])
 
-    rows = (docs.select("doc_id", "text").join(F.broadcast(drawn), F.col("doc_id") == F.col("labelled"))
-            .select("doc_id", "toxic", "text")
-            .mapInArrow(run, "doc_id string, toxic int, codes array<int>, rates array<float>")
-            .toPandas().sort_values(["doc_id", "toxic"], kind="stable"))
-    return ToxicityModel(restorer, *_fit(list(rows["codes"]), list(rows["rates"]), rows["toxic"].to_numpy(float)))
+    features = materialized(
+        docs.select("doc_id", "text").join(F.broadcast(drawn), F.col("doc_id") == F.col("labelled"))
+        .select("doc_id", "toxic", "text")
+        .mapInArrow(run, "doc_id string, toxic int, codes array<int>, rates array<float>"), "toxicity-features")
+    return ToxicityModel(restorer, *_fit(features))
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
