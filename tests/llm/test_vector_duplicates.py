@@ -20,13 +20,14 @@ def brute_force(rows, bar=0.9):
         own = np.array([i for i, u in enumerate(units) if u is not None and len(u) == width])
         for i, near in zip(own, np.stack([units[i] for i in own]) @ np.stack([units[i] for i in own]).T >= bar):
             links[int(i)] = [int(j) for j in own[near] if j != i]
-    out = []
+    least = {}
     for i in range(len(rows)):
-        seen, todo = {i}, [i]
-        while todo:
-            todo += [j for j in links[todo.pop()] if j not in seen and not seen.add(j)]
-        least = min(ids[j] for j in seen)
-        out.append((ids[i], len(links[i]), least, ids[i] == least))
+        if i not in least:
+            seen, todo = {i}, [i]
+            while todo:
+                todo += [j for j in links[todo.pop()] if j not in seen and not seen.add(j)]
+            least.update(dict.fromkeys(seen, min(ids[j] for j in seen)))
+    out = [(ids[i], len(links[i]), least[i], ids[i] == least[i]) for i in range(len(rows))]
     return sorted(out)
 
 
