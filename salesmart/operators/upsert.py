@@ -1,35 +1,50 @@
 """Keyed upserts into a persistent, block-partitioned Parquet table.
 
-The table is partitioned by ``key div block_size``. Merging a batch rewrites only
-the blocks the batch touches: those blocks are read back (partition pruning),
-combined with the batch, reduced to the winning row per key, and written with
-dynamic partition overwrite. The merge keeps the highest version per key, so a
-replayed or late lower version never replaces a higher one and applying the same
-batch twice changes nothing.
+The table is partitioned by ``key div block_size``. Merging a batch reads only the
+blocks it touches, combines them with the batch, reduces them to the winning row
+per key and writes them as new folders beside the old ones. One small file,
+written last, lists the folder that is current for each block. A job stopped
+before that file leaves the table as it was, and a reader finishes on the folders
+it opened. The merge keeps the highest version per key, so a replayed or late
+lower version never replaces a higher one and applying the same batch twice
+changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.dedup import latest_per_key
-from salesmart.storage import checkpoint_root, path_exists
+from salesmart.storage import checkpoint_root, latest_file, list_folders, write_numbered
 
 BLOCK_COLUMN = "key_block"
+_COMMIT_COLUMN = "commit"
+_LISTS = "_current"
 
 
 def key_block(key: str, block_size: int) -> Column:
     return F.floor(F.col(key) / F.lit(block_size)).cast("long")
 
 
-def read_blocks(spark, table_path: str, blocks: Sequence[int]) -> DataFrame | None:
-    """Rows of the given blocks of a block-partitioned table (files of others are never read)."""
-    if not blocks or not path_exists(spark, table_path):
+def _current_folders(spark, table_path: str) -> dict[str, str]:
+    """Folder under ``table_path`` that is current for each block; empty for a new table."""
+    return json.loads(latest_file(spark, f"{table_path}/{_LISTS}") or "{}")
+
+
+def read_blocks(spark, table_path: str, blocks: Iterable[int] | None = None) -> DataFrame | None:
+    """Rows of the given blocks, or of all; None where the table has none of them yet."""
+    folders = _current_folders(spark, table_path)
+    if blocks is not None:
+        folders = {b: folders[b] for b in map(str, blocks) if b in folders}
+    if not folders:
         return None
-    return spark.read.parquet(table_path).where(F.col(BLOCK_COLUMN).isin(list(blocks)))
+    return (spark.read.option("basePath", table_path)
+            .parquet(*[f"{table_path}/{folder}" for folder in folders.values()]).drop(_COMMIT_COLUMN))
 
 
 def merge_blocks(incoming: DataFrame, table_path: str, block: Column,
@@ -40,10 +55,10 @@ def merge_blocks(incoming: DataFrame, table_path: str, block: Column,
     ``block`` computes each incoming row's block number; ``extra_blocks`` (a
     DataFrame with a ``key_block`` column) adds blocks to rewrite that no incoming
     row falls in. ``merge`` receives the current rows of the touched blocks (None
-    for a new table), the staged incoming rows and the block numbers, and returns
-    the complete new content of those blocks including the ``key_block`` column.
-    A block that ``merge`` returns no rows for keeps its old files, so merges
-    mark rows instead of deleting them. Returns the rewritten block numbers.
+    where there are none), the staged incoming rows and the block numbers, and
+    returns the complete new content of those blocks including the ``key_block``
+    column. A block that ``merge`` returns no rows for keeps its old rows, so
+    merges mark rows instead of deleting them. Returns the touched block numbers.
     """
     spark = incoming.sparkSession
     checkpoint_root(spark)
@@ -51,20 +66,20 @@ def merge_blocks(incoming: DataFrame, table_path: str, block: Column,
     touched = staged.select(BLOCK_COLUMN)
     if extra_blocks is not None:
         touched = touched.unionByName(extra_blocks.select(BLOCK_COLUMN))
-    blocks = [r[0] for r in touched.distinct().collect()]
-    if not blocks:
-        if not path_exists(spark, table_path):
-            # An empty block, so that the table exists and can be read.
-            merge(None, staged, blocks).drop(BLOCK_COLUMN).write.parquet(f"{table_path}/{BLOCK_COLUMN}=-1")
+    blocks = [r[0] for r in touched.distinct().collect()]  # one number per block, not per key
+    current = _current_folders(spark, table_path)
+    if not blocks and current:
         return blocks
-    existing = read_blocks(spark, table_path, blocks)
-    merged = merge(existing, staged, blocks)
-    if existing is not None:
-        # Materialize before overwriting the blocks it was read from.
-        merged = merged.checkpoint(eager=True)
-    # Each block is written by one task, so its number of files does not grow with the tasks.
-    (merged.repartition(BLOCK_COLUMN).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BLOCK_COLUMN).parquet(table_path))
+    commit = f"{_COMMIT_COLUMN}=c{uuid.uuid4().hex}"
+    merged = merge(read_blocks(spark, table_path, blocks), staged, blocks)
+    if blocks:
+        # Each block is written by one task, so its number of files does not grow with the tasks.
+        merged.repartition(BLOCK_COLUMN).write.partitionBy(BLOCK_COLUMN).parquet(f"{table_path}/{commit}")
+    else:
+        # An empty block, so that the table exists and can be read.
+        merged.drop(BLOCK_COLUMN).write.parquet(f"{table_path}/{commit}/{BLOCK_COLUMN}=-1")
+    written = {name.split("=", 1)[1]: f"{commit}/{name}" for name in list_folders(spark, f"{table_path}/{commit}")}
+    write_numbered(spark, f"{table_path}/{_LISTS}", json.dumps(current | written))
     return blocks
 
 
@@ -90,5 +105,8 @@ def upsert_latest(batch: DataFrame, table_path: str, key: str | Sequence[str], v
 
 def read_keyed(spark, table_path: str, columns: Sequence[str] | None = None) -> DataFrame:
     """The upserted table without its block column."""
-    df = spark.read.parquet(table_path).drop(BLOCK_COLUMN)
+    df = read_blocks(spark, table_path)
+    if df is None:
+        raise FileNotFoundError(f"no keyed table at {table_path}")
+    df = df.drop(BLOCK_COLUMN)
     return df.select(*columns) if columns else df

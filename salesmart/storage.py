@@ -61,6 +61,41 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
 
 
+def _file_names(fs, folder) -> list[str]:
+    return sorted(n for n in (st.getPath().getName() for st in fs.listStatus(folder)) if n[:1] not in "._") \
+        if fs.exists(folder) else []
+
+
+def latest_file(spark: SparkSession, folder: str) -> str | None:
+    """Content of the file that ``write_numbered`` added to ``folder`` last, if any."""
+    fs, p = _fs(spark, folder)
+    names = _file_names(fs, p)
+    if not names:
+        return None
+    stream = fs.open(_fs(spark, f"{folder}/{names[-1]}")[1])
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_numbered(spark: SparkSession, folder: str, content: str) -> None:
+    """Add a small text file to ``folder``, numbered after those in it.
+
+    It is written under a hidden name and moved when complete, so it appears
+    whole or not at all; of two writers at once, one fails.
+    """
+    fs, p = _fs(spark, folder)
+    names = _file_names(fs, p)
+    number = int(names[-1]) + 1 if names else 1
+    hidden, target = (_fs(spark, f"{folder}/{name}")[1] for name in (f".{uuid.uuid4().hex}", f"{number:012d}"))
+    stream = fs.create(hidden, False)
+    stream.write(bytearray(content.encode()))
+    stream.close()
+    if fs.exists(target) or not fs.rename(hidden, target):
+        raise OSError(f"could not write {target}")
+
+
 def publish_table(df, root: str, name: str, partition_by=(), fmt: str = "parquet") -> str:
     """Write ``df`` as table ``<root>/<name>``, replacing an earlier version whole.
 

@@ -15,10 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators.upsert import BLOCK_COLUMN, key_block, merge_blocks, read_blocks, upsert_latest
+from salesmart.operators.upsert import BLOCK_COLUMN, key_block, merge_blocks, read_blocks, read_keyed, upsert_latest
 from salesmart.plans.model import FACT_COLUMNS, LINE_COLUMNS, fact_from
 from salesmart.sources.tables import source_scan
-from salesmart.storage import path_exists
 from salesmart.streaming.feeds import run_to_end, table_stream
 
 ORDER_BLOCK = 100_000
@@ -127,11 +126,11 @@ class RejectedLines:
         """Quarantined lines, and lines still held (no header ever arrived)."""
         columns = ["order_line_id", "order_id", "product_id", "reason"]
         out = spark.createDataFrame([], "order_line_id long, order_id long, product_id long, reason string")
-        if path_exists(spark, self.path("quarantine")):
-            out = out.unionByName(spark.read.parquet(self.path("quarantine")).select(*columns))
-        if path_exists(spark, self.path("held")):
-            held = spark.read.parquet(self.path("held")).where(F.col("state") == 0)
-            out = out.unionByName(held.withColumn("reason", F.lit("no_header")).select(*columns))
+        quarantine, held = (read_blocks(spark, self.path(name)) for name in ("quarantine", "held"))
+        if quarantine is not None:
+            out = out.unionByName(quarantine.select(*columns))
+        if held is not None:
+            out = out.unionByName(held.where(F.col("state") == 0).withColumn("reason", F.lit("no_header")).select(*columns))
         return out.orderBy("order_line_id")
 
 
@@ -180,4 +179,4 @@ class FactRefresh:
         run_to_end(query)
 
     def fact(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path("fact")).select(*FACT_COLUMNS)
+        return read_keyed(spark, self.path("fact"), FACT_COLUMNS)

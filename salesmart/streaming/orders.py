@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.dedup import latest_per_key
-from salesmart.operators.upsert import BLOCK_COLUMN, key_block, merge_blocks, read_blocks, upsert_latest
+from salesmart.operators.upsert import BLOCK_COLUMN, key_block, merge_blocks, read_blocks, read_keyed, upsert_latest
 from salesmart.plans.model import CURRENT_HEADERS_SQL, HEADER_COLUMNS, sql_with
 from salesmart.plans.rfm import AS_OF
 from salesmart.storage import list_folders, path_exists, write_once
@@ -139,10 +139,10 @@ class OrderStream:
     # ---------------------------------------------------------------- results
 
     def current_orders(self, spark: SparkSession, columns=UPSERT_COLUMNS) -> DataFrame:
-        return spark.read.parquet(self.current_path).select(*columns)
+        return read_keyed(spark, self.current_path, columns)
 
     def daily_revenue(self, spark: SparkSession) -> DataFrame:
-        return (spark.read.parquet(self.path("daily")).where(F.col("orders") > 0)
+        return (read_keyed(spark, self.path("daily")).where(F.col("orders") > 0)
                 .select("order_day", F.col("orders").cast("long").alias("orders"),
                         F.col("revenue").cast("decimal(38,4)").alias("revenue"))
                 .orderBy("order_day"))

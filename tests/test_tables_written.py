@@ -8,6 +8,7 @@ import random
 import pytest
 
 from salesmart import jobs
+from salesmart.operators import upsert
 from salesmart.operators.dedup import latest_per_key
 from salesmart.operators.upsert import read_keyed, upsert_latest
 from salesmart.plans import publish
@@ -49,6 +50,25 @@ def test_upsert_of_an_empty_feed_makes_an_empty_table(spark):
     assert _rows(read_keyed(spark, table, ["k", "v"])) == [(1, 2)]
 
 
+def test_upsert_stopped_before_its_end_changes_nothing(spark, monkeypatch):
+    table, schema = fresh_folder(spark, "test-upsert"), "k long, v int"
+    upsert_latest(spark.createDataFrame([(1, 1), (2, 1)], schema), table, "k", "v")
+    reader = read_keyed(spark, table, ["k", "v"])
+    batch = spark.createDataFrame([(2, 2), (3, 1)], schema)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(upsert, "write_numbered", stop)
+        with pytest.raises(KeyboardInterrupt):
+            upsert_latest(batch, table, "k", "v")
+    assert _rows(read_keyed(spark, table, ["k", "v"])) == [(1, 1), (2, 1)]
+    upsert_latest(batch, table, "k", "v")  # the replay
+    assert _rows(read_keyed(spark, table, ["k", "v"])) == [(1, 1), (2, 2), (3, 1)]
+    assert _rows(reader) == [(1, 1), (2, 1)]  # a reader from before finishes on what it opened
+
+
 def test_publish_table_replaces_whole(spark):
     root = fresh_folder(spark, "test-publish")
     publish_table(spark.range(5), root, "t")
