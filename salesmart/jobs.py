@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators.upsert import read_keyed, upsert_latest
-from salesmart.plans import approx, customers, kpis, learned, model, publish, quality, rfm, sales
+from salesmart.plans import approx, buying, customers, kpis, learned, model, publish, quality, rfm, sales
 from salesmart.sources import ingest
 from salesmart.sources.tables import load_sources
 from salesmart.storage import fresh_folder, publish_table, read_table
@@ -105,6 +105,26 @@ def star_rollup(spark, location):
     return sales.star_rollup(_src(spark, location))
 
 
+def discount_effect(spark, location):
+    return buying.discount_effect(_src(spark, location))
+
+
+def gross_margin(spark, location):
+    return buying.gross_margin(_src(spark, location))
+
+
+def purchase_cycle(spark, location):
+    return buying.purchase_cycle(_src(spark, location))
+
+
+def category_cross_sell(spark, location):
+    return buying.category_cross_sell(_src(spark, location))
+
+
+def ship_time_profile(spark, location):
+    return buying.ship_time_profile(_src(spark, location))
+
+
 # ------------------------------------------------------------------ customers and RFM
 
 def lapsed_customers(spark, location):
@@ -159,6 +179,10 @@ def segment_migration(spark, location):
     return rfm.segment_migration(_orders(spark, location), dt.date(2024, 7, 1), rfm.AS_OF)
 
 
+def segment_transition_revenue(spark, location):
+    return rfm.segment_transition_revenue(_orders(spark, location), dt.date(2024, 7, 1), rfm.AS_OF)
+
+
 # ------------------------------------------------------------------ dashboard cards
 
 def total_sales(spark, location):
@@ -324,6 +348,12 @@ def current_order_headers(spark, location):
     return read_keyed(spark, table, model.HEADER_COLUMNS)
 
 
+def order_history(spark, location):
+    root = fresh_folder(spark, "history")
+    publish_table(buying.order_history(_src(spark, location)), root, "order_history")
+    return read_table(spark, root, "order_history")
+
+
 def executive_dashboard(spark, location):
     root = fresh_folder(spark, "dashboards")
     return publish.publish_cards(kpis.executive_cards(_src(spark, location)), root, "executive_dashboard")

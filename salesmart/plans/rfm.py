@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.labels import SEGMENT_BANDS, rfm_segment
-from salesmart.functions.money import percent, rounded
+from salesmart.functions.money import percent, ratio, rounded
 from salesmart.operators.ntile import exact_ntile
 from salesmart.plans.model import (
     CURRENT_HEADERS_SQL,
@@ -195,9 +195,8 @@ def quarterly_segment_snapshots(orders: DataFrame, first: dt.date = dt.date(2022
             .orderBy("snapshot_date", "rfm_segment"))
 
 
-def segment_migration(orders: DataFrame, earlier: dt.date = dt.date(2024, 7, 1),
-                      later: dt.date = AS_OF, **ntile_options) -> DataFrame:
-    """How customers moved between segments from one snapshot date to a later one.
+def _moved_customers(orders: DataFrame, earlier: dt.date, later: dt.date, **ntile_options) -> DataFrame:
+    """(customer_id, from_segment, to_segment) of every customer with orders.
 
     The earlier snapshot uses orders before ``earlier``; the later one all orders,
     scored as of ``later``. Customers new since the earlier date come from 'New'.
@@ -208,11 +207,33 @@ def segment_migration(orders: DataFrame, earlier: dt.date = dt.date(2024, 7, 1),
     scored = label_segments(add_scores(before.unionByName(after), ["_snapshot"], **ntile_options))
     old = scored.where("_snapshot = 0").select("customer_id", F.col("rfm_segment").alias("from_segment"))
     new = scored.where("_snapshot = 1").select("customer_id", F.col("rfm_segment").alias("to_segment"))
-    moved = new.join(old, "customer_id", "left").fillna({"from_segment": "New"})
+    return new.join(old, "customer_id", "left").fillna({"from_segment": "New"})
+
+
+def segment_migration(orders: DataFrame, earlier: dt.date = dt.date(2024, 7, 1),
+                      later: dt.date = AS_OF, **ntile_options) -> DataFrame:
+    """How customers moved between segments from one snapshot date to a later one."""
+    moved = _moved_customers(orders, earlier, later, **ntile_options)
     return (moved.groupBy("from_segment", "to_segment").agg(F.count("*").alias("customers"))
             .orderBy("from_segment", "to_segment"))
 
 
+def segment_transition_revenue(orders: DataFrame, earlier: dt.date = dt.date(2024, 7, 1),
+                               later: dt.date = AS_OF) -> DataFrame:
+    """Orders and revenue between two snapshot dates per segment before and after, to price a move up."""
+    day = F.col("order_date")
+    between = (orders.where((day >= F.lit(earlier).cast("timestamp_ntz")) & (day < F.lit(later).cast("timestamp_ntz")))
+               .groupBy("customer_id").agg(F.count("*").alias("_orders"), F.sum("total_due").alias("_revenue")))
+    revenue = F.coalesce("_revenue", F.lit(0))
+    return (_moved_customers(orders, earlier, later).join(between, "customer_id", "left")
+            .groupBy("from_segment", "to_segment")
+            .agg(F.count("*").alias("customers"), F.coalesce(F.sum("_orders"), F.lit(0)).alias("orders"),
+                 F.sum(revenue).alias("_revenue"))
+            .select("from_segment", "to_segment", "customers", "orders", rounded("_revenue").alias("revenue"),
+                    rounded(ratio("_revenue", "customers")).alias("revenue_per_customer"))
+            .orderBy("from_segment", "to_segment"))
+
+
 # ----------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect), written in plain form with NTILE for tests.
 
@@ -289,13 +310,24 @@ SELECT snapshot_date, {sql_segment('r_score + f_score + m_score')} AS rfm_segmen
        {sql_round('sum(monetary)')} AS monetary_total
 FROM sc GROUP BY 1, 2 ORDER BY 1, 2""")
 
-SEGMENT_MIGRATION_SQL = sql_with(*RFM_CTES, """em AS (
+_EARLIER_CTES = ("""em AS (
     SELECT customer_id,
            date_diff('day', CAST(max(order_date) AS DATE), DATE '2024-07-01') AS recency_days,
            count(*) AS frequency, sum(total_due) AS monetary
-    FROM current_headers WHERE order_date < TIMESTAMP '2024-07-01' GROUP BY 1)""",
-                                 f"""es AS ({sql_scored('em')})""", select=f"""
+    FROM current_headers WHERE order_date < TIMESTAMP '2024-07-01' GROUP BY 1)""", f"""es AS ({sql_scored('em')})""")
+
+SEGMENT_MIGRATION_SQL = sql_with(*RFM_CTES, *_EARLIER_CTES, select=f"""
 SELECT coalesce({sql_segment('e.r_score + e.f_score + e.m_score')}, 'New') AS from_segment,
        l.rfm_segment AS to_segment, count(*) AS customers
 FROM rfm_segments l LEFT JOIN es e ON e.customer_id = l.customer_id
 GROUP BY 1, 2 ORDER BY 1, 2""")
+
+SEGMENT_TRANSITION_REVENUE_SQL = sql_with(*RFM_CTES, *_EARLIER_CTES, """y AS (
+    SELECT customer_id, count(*) AS n, sum(total_due) AS revenue FROM current_headers
+    WHERE order_date >= TIMESTAMP '2024-07-01' AND order_date < TIMESTAMP '2025-07-01' GROUP BY 1)""", select=f"""
+SELECT coalesce({sql_segment('e.r_score + e.f_score + e.m_score')}, 'New') AS from_segment,
+       l.rfm_segment AS to_segment, count(*) AS customers, CAST(coalesce(sum(y.n), 0) AS BIGINT) AS orders,
+       {sql_round('coalesce(sum(y.revenue), 0)')} AS revenue,
+       {sql_ratio('coalesce(sum(y.revenue), 0)', 'count(*)', 2)} AS revenue_per_customer
+FROM rfm_segments l LEFT JOIN es e ON e.customer_id = l.customer_id LEFT JOIN y ON y.customer_id = l.customer_id
+GROUP BY 1, 2""")

@@ -130,6 +130,14 @@ ORDER_LINES = _table(
     ("modified_date", TimestampNTZType(), False),
 )
 
+SHIPMENTS = _table(
+    ("shipment_id", LongType(), False),
+    ("order_id", LongType(), False),
+    ("ship_method_id", IntegerType(), True),
+    ("ship_date", TimestampNTZType(), False),
+    ("received_date", TimestampNTZType(), False),
+)
+
 # Table name -> declared schema, in dependency order (catalog first, orders last).
 SCHEMAS: dict[str, StructType] = {
     "territories": TERRITORIES,
@@ -143,6 +151,9 @@ SCHEMAS: dict[str, StructType] = {
     "order_lines": ORDER_LINES,
 }
 
+# The sales database and the warehouse's own report of parcels sent.
+ALL_SCHEMAS = SCHEMAS | {"shipments": SHIPMENTS}
+
 # Primary keys. order_headers holds several revisions per order; its current row is
 # the highest revision_number. order_lines may hold exact copies of a line.
 KEYS: dict[str, tuple[str, ...]] = {

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from salesmart.sources.schemas import SCHEMAS
+from salesmart.sources.schemas import ALL_SCHEMAS, SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -77,7 +77,7 @@ def source_scan(spark: SparkSession, location: str, table: str, fmt: str = "parq
     ``validate`` the files' own schema is inferred and checked against the
     declaration first (``SchemaMismatch`` on a missing or unreadable column).
     """
-    schema = SCHEMAS[table]
+    schema = ALL_SCHEMAS[table]
     path = table_location(location, table, fmt)
     if validate:
         return conform(spark.read.format(fmt).load(path), schema, table)
@@ -85,7 +85,7 @@ def source_scan(spark: SparkSession, location: str, table: str, fmt: str = "parq
 
 
 class Sources:
-    """The nine raw tables of one sales database, each a lazy DataFrame.
+    """The nine raw tables of one sales database, and its shipments, each a lazy DataFrame.
 
     Tables given as DataFrames are used as they are; the others are read on first
     use through ``loader``, so a job opens only the tables it touches.
@@ -94,14 +94,14 @@ class Sources:
     TABLES = tuple(SCHEMAS)
 
     def __init__(self, loader=None, **frames: DataFrame):
-        unknown = set(frames) - set(self.TABLES)
+        unknown = set(frames) - set(ALL_SCHEMAS)
         if unknown:
             raise TypeError(f"unknown tables: {sorted(unknown)}")
         self._loader = loader
         self._frames = dict(frames)
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in SCHEMAS:
+        if name.startswith("_") or name not in ALL_SCHEMAS:
             raise AttributeError(name)
         if name not in self._frames:
             if self._loader is None:

@@ -13,7 +13,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from salesmart.sources.schemas import SCHEMAS
+from salesmart.sources.schemas import ALL_SCHEMAS
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 
@@ -40,7 +40,7 @@ def spark():
 
 def duck_views(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for table in SCHEMAS:
+    for table in ALL_SCHEMAS:
         path = os.path.join(folder, f"{table}.parquet")
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
     return con
