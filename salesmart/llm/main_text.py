@@ -2,10 +2,10 @@
 
 Markup is stripped and the page written one block element per line. The length
 of each line counts towards a sliding window of lines; the main text runs from
-where the window sums surge to where they dive. Lines inside page furniture
-(menus, headers, footers, adverts, forms, comments and the like) weigh nothing
-and are left out, so a text is neither cut at a short paragraph nor drowned in
-links.
+where the window sums surge to where they dive. Menus, footers and other elements
+that never hold a text are left out. Weaker marks only change weights: lines in an
+article weigh more, lines in an element whose class names furniture (adverts,
+comments, sidebars and the like) weigh less.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from salesmart.llm.tables import read_corpus
 
 WINDOW_LINES = 3
 SURGE_SHARE = 0.25  # of the page's highest window sum
+ARTICLE_WEIGHT = 2.0
+FURNITURE_WEIGHT = 0.1  # for each element around a line that is furniture by its class
 
 _TOKENS = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -34,7 +37,7 @@ _HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|aria-hidden\s*=\s*[\"']?
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp "
                     "small span strike strong sub sup time tt u var wbr br".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_FURNITURE = frozenset("nav footer aside form button menu dialog head".split())
+_FURNITURE = frozenset("nav footer aside button menu dialog head".split())
 _CLOSED_BY_NEXT = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr", "td": "td th", "th": "td th",
                    "option": "option"}
 # Words of class, id and role values that mark furniture.
@@ -46,9 +49,22 @@ _FURNITURE_WORDS = frozenset(
 _SITE_HEADER_WORDS = frozenset("header site-header page-header topbar".split())
 
 
+class Line(NamedTuple):
+    """A block of a page: its text, the elements around it that may be furniture, and its article (0 for none)."""
+
+    text: str
+    doubts: tuple[int, ...]
+    article: int
+
+
 def _is_furniture(name: str, rest: str, in_article: bool) -> bool:
-    """Whether an element holds page furniture; a header inside an article belongs to the article."""
-    if name in _FURNITURE or (name == "header" and not in_article) or _HIDDEN.search(rest):
+    """Whether an element never holds the main text; a header inside an article belongs to the article."""
+    return name in _FURNITURE or (name == "header" and not in_article) or bool(_HIDDEN.search(rest))
+
+
+def _may_be_furniture(name: str, rest: str, in_article: bool) -> bool:
+    """Whether an element looks like furniture, though it may also wrap the main text."""
+    if name == "form":
         return True
     if name in ("body", "html", "article", "main") or not rest:
         return False
@@ -57,19 +73,17 @@ def _is_furniture(name: str, rest: str, in_article: bool) -> bool:
     return bool(words & _FURNITURE_WORDS) or (not in_article and bool(set(values.split()) & _SITE_HEADER_WORDS))
 
 
-def page_lines(page: str) -> list[tuple[str, bool]]:
-    """(text, whether it is in an article) of each block of a page outside its furniture.
-
-    A block without such text is an empty line.
-    """
-    lines: list[tuple[str, bool]] = []
-    open_: list[tuple[str, bool, bool]] = [("", False, False)]  # element, in furniture, in article
+def page_lines(page: str) -> list[Line]:
+    """The blocks of a page outside its furniture; one without such text is an empty line."""
+    lines: list[Line] = []
+    # Element, whether in furniture, elements that may be furniture, article.
+    open_: list[tuple[str, bool, tuple[int, ...], int]] = [("", False, (), 0)]
     parts: list[str] = []
     at = 0
 
     def end_line() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
-        lines.append((text, open_[-1][2]))
+        lines.append(Line(text, *open_[-1][2:]))
         parts.clear()
 
     def close(depth: int) -> None:
@@ -100,9 +114,11 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
                           if open_[i][0] not in _INLINE), 0)
             if depth and open_[depth][0] in ended:
                 close(depth)
-        _, furniture, article = open_[-1]
-        open_.append((name, furniture or _is_furniture(name, token["rest"], article),
-                      article or name in ("article", "main")))
+        _, furniture, doubts, article = open_[-1]
+        furniture = furniture or _is_furniture(name, token["rest"], article > 0)
+        if not furniture and _may_be_furniture(name, token["rest"], article > 0):
+            doubts = (*doubts, at)
+        open_.append((name, furniture, doubts, article or at * (name in ("article", "main"))))
     if not open_[-1][1]:
         parts.append(page[at:])
     end_line()
@@ -112,26 +128,30 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
 def main_text(page: str | None, window: int = WINDOW_LINES, surge: float = SURGE_SHARE) -> str:
     """The main text of a page, one line per block; empty if it has none.
 
-    Where the page marks an article, only its lines weigh. From the highest
-    window sum the text is followed up and down; it ends where a gap of
-    a whole window without text is followed by no surge of at least ``surge`` of
-    that sum.
+    The highest window sum shows where the text is. Lines in elements that may be
+    furniture and do not hold that place are left out, unless they are heavy all
+    the same. The others form stretches, parted by gaps of two windows without
+    text and by the bounds of articles. The text runs from the first to the last
+    stretch that surges to at least ``surge`` of the highest sum or shares its article.
     """
     lines = page_lines(page or "")
-    marked = any(text and article for text, article in lines)
-    lines = [text if article or not marked else "" for text, article in lines]
-    lengths = np.array([len(text) for text in lines])
-    if not lengths.any():
+    weights = np.array([len(line.text) * FURNITURE_WEIGHT ** len(line.doubts) for line in lines])
+    if not weights.any():
         return ""
-    if not marked:
-        sums = np.convolve(lengths, np.ones(window), "same")
-        text_at = np.flatnonzero(lengths)
-        # Stretches of text parted by gaps; those that surge belong to the main text with all between them.
-        gaps = np.flatnonzero(np.diff(text_at) > 2 * window) + 1
-        stretches = np.split(text_at, gaps)
-        high = [s for s in stretches if sums[s].max() >= surge * sums.max()]
-        lines = lines[high[0][0]:high[-1][-1] + 1]
-    return "\n".join(text for text in lines if text)
+    articles = np.array([line.article for line in lines])
+    raised = np.where(articles > 0, ARTICLE_WEIGHT, 1.0) * weights
+    first = max(0, int(np.convolve(raised, np.ones(window)).argmax()) - window + 1)
+    top = first + int(raised[first:first + window].argmax())
+    around = lines[top].doubts
+    weights[[line.doubts != around[:len(line.doubts)] and weight < surge * weights[top]
+             for line, weight in zip(lines, weights)]] = 0
+    text_at = np.flatnonzero(weights)
+    parted = (np.diff(text_at) > 2 * window) | (np.diff(articles[text_at]) != 0)
+    stretches = np.split(text_at, np.flatnonzero(parted) + 1)
+    sums = [np.convolve(weights[s[0]:s[-1] + 1], np.ones(window)).max() for s in stretches]
+    bar = surge * weights[first:first + window].sum()
+    high = [s for s, most in zip(stretches, sums) if most >= bar or articles[s[0]] == articles[top] > 0]
+    return "\n".join(lines[i].text for i in text_at if high[0][0] <= i <= high[-1][-1])
 
 
 def main_texts(pages: DataFrame) -> DataFrame:

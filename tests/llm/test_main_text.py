@@ -21,6 +21,11 @@ PAGES = {
     "unclosed": f"<header class='site-header'>Site name</header><main><p>{'<p>'.join(BODY).replace('&', '&amp;')}"
                 f"<form><input name=q><button>Go</button></form></main><aside>More of it</aside>",
     "hidden": f"<article>{PARAGRAPHS}<div style='display: none'>secret</div><!-- <p>old</p> --><style>p{{}}</style></article>",
+    "wrapper named after a sidebar": f"<body>{MENU}<div class='layout has-sidebar'><article>{PARAGRAPHS}</article><div "
+                                     f"class='sidebar'>Other things to read on this site</div></div></body>",
+    "page in a form": f"<form id=f>{MENU}<div>{PARAGRAPHS}</div><div class=ad>Buy this now</div></form>",
+    "teasers below": f"<div>{PARAGRAPHS}</div>" + "<article><h3>More</h3><p>Read on</p></article>" * 3,
+    "far end": f"<article>{PARAGRAPHS.replace('<p>The end', '<div></div>' * 9 + '<p>The end')}</article>",
     "inline": "<article>" + PARAGRAPHS.replace("first", "<b>fi</b>rst").replace("words", "<a title='a > b'>words</a>") + "</article>",
 }
 
