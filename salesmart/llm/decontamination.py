@@ -4,8 +4,8 @@ Texts become templates: lower-case words, with typed placeholders for numbers,
 quantities (a number with its unit) and names. Windows of template words are
 joined by hash. A question asked again with other numbers or names still has the
 same windows, and its slots are consistent: each value of the question stands for
-one value in the document and the other way round. Only DataFrame functions run,
-and the documents are read once without moving their texts.
+one value in the document. Only DataFrame functions run, and the documents are
+read once without moving their texts.
 """
 
 from __future__ import annotations
@@ -72,7 +72,7 @@ def _windows(text: Column, lengths: list[int]) -> Column:
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """(doc_id, item_id, share, slots): documents holding at least ``min_share`` of an item.
 
-    ``share`` is the part of the item's windows found with consistent slots,
+    ``share`` is the part of the item's windows found word for word or with consistent slots,
     ``slots`` the number of distinct values replaced by placeholders in them.
     Items shorter than a window are looked for whole; those under four words say
     nothing and are passed over, as are null and empty texts. Repeated documents
@@ -93,15 +93,23 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_share: float =
         wanted = F.broadcast(wanted)
 
     found = (docs.select("doc_id", F.inline(_windows(F.col("text"), lengths))).join(wanted, "key"))
-    # Windows at one distance belong to one occurrence of the item; its slots are checked together.
+    # Windows at one distance belong to one occurrence of the item. Those copied word for word count in any case;
+    # the slots of the others are checked together.
+    same = F.col("item_slots") == F.col("slots")
+    pairs = F.arrays_zip("item_slots", "slots")
     occurrence = found.groupBy("doc_id", "item_id", "of", (F.col("at") - F.col("item_at")).alias("distance")).agg(
-        F.collect_set("item_at").alias("covered"),
-        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("pairs"))
-    one_to_one = ((F.size(F.array_distinct("pairs.item_slots")) == F.size("pairs"))
-                  & (F.size(F.array_distinct("pairs.slots")) == F.size("pairs")))
+        F.collect_set(F.when(same, F.col("item_at"))).alias("copied"),
+        F.collect_set(F.when(~same, F.col("item_at"))).alias("changed"),
+        F.flatten(F.collect_set(F.when(same, pairs))).alias("copied_pairs"),
+        F.array_distinct(F.flatten(F.collect_set(F.when(~same, pairs)))).alias("changed_pairs"))
+    consistent = F.size(F.array_distinct("changed_pairs.item_slots")) == F.size("changed_pairs")
+    counted = lambda kept, checked: F.when(consistent, F.concat(kept, checked)).otherwise(F.col(kept))
+    values = F.array_distinct(counted("copied_pairs", "changed_pairs")["item_slots"])
     share = F.size(F.array_distinct(F.flatten(F.collect_set("covered")))) / F.max("of")
-    return (occurrence.where(one_to_one).groupBy("doc_id", "item_id")
-            .agg(share.alias("share"), F.max(F.size("pairs")).alias("slots"))
+    return (occurrence.select("doc_id", "item_id", "of", counted("copied", "changed").alias("covered"),
+                              F.size(values).alias("values"))
+            .where(F.size("covered") > 0).groupBy("doc_id", "item_id")
+            .agg(share.alias("share"), F.max("values").alias("slots"))
             .where(F.col("share") >= min_share))
 
 

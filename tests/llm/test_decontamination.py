@@ -37,6 +37,15 @@ def test_planted_items_are_found_and_clean_texts_left_alone(spark):
     assert got == {(1, 1), (2, 2), (3, 2), (4, 3), (5, 1), (11, 2), (None, 1)}
 
 
+def test_changed_values_do_not_hide_a_copy(spark):
+    apples = "Tom buys 3 apples and 5 pears at the market and eats two of them"
+    long = ("On Monday 12 boats leave the harbour before the storm and no one sees them again until the next week, "
+            "when 12 boats and 12 crews come back to the harbour with a good catch of fish for the whole town.")
+    docs = [(1, apples.replace("3", "4").replace("5", "4"), "x"),  # two values became one
+            (2, long.replace("12 crews", "11 crews"), "x")]  # one of three equal numbers changed
+    assert found(spark, docs, [(1, apples), (2, long)]) == {(1, 1), (2, 2)}
+
+
 def test_filter_keeps_columns_rows_and_rows_without_id(spark):
     rows = [(1, ITEMS[1][1], "a"), (2, FILL, "b"), (2, FILL, "b"), (None, FILL, None), (3, None, "c")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, share string")
