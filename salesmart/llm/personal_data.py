@@ -49,20 +49,24 @@ def _is_iban(value: Column) -> Column:
 
 @dataclass(frozen=True)
 class Kind:
-    """A kind of span: its pattern, check, score without context and telling words."""
+    """A kind of span: its pattern, check, score without context and telling words.
+
+    ``sign`` matches in every text that has such a span.
+    """
 
     name: str
     pattern: str
     score: float
     words: str
     check: Callable[[Column], Column] | None = None
+    sign: str = "[0-9]"
 
 
 # Possessive quantifiers and the guards before a run give the same matches as the
 # plain patterns, in time that grows only with the text.
 BASE_KINDS = (
     Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", 0.7,
-         "mail|contact|write"),
+         "mail|contact|write", sign="@"),
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", 0.6, "ip|host|server|address", _is_ip),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", 0.7, "card|visa|master|credit|debit|pay", _is_card),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", 0.6, "phone|tel|call|mobile|fax", _is_phone),
@@ -72,7 +76,8 @@ MORE_KINDS = (
     Kind("local_phone", r"(?<![0-9+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9.-])", 0.3,
          "phone|tel|call|mobile|fax"),
     Kind("identity", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", 0.3, "ssn|social|security|identity|passport"),
-    Kind("secret", r"(?<![A-Za-z0-9])[A-Za-z0-9_/+-]{20,}+", 0.3, r"(?:token|secret|password|api.?key)\W{0,6}$"),
+    Kind("secret", r"(?<![A-Za-z0-9])[A-Za-z0-9_/+-]{20,}+", 0.3, r"(?:token|secret|password|api.?key)\W{0,6}$",
+         sign="(?iu)token|secret|password|api.?key"),
 )
 
 
@@ -110,10 +115,10 @@ def with_spans(docs: DataFrame, out: str = "spans") -> DataFrame:
     """
     kinds = list(enumerate(BASE_KINDS + MORE_KINDS))
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,score:double>>")
-    # A glance at the characters spares most texts the patterns.
-    at_sign = F.when(F.contains("text", F.lit("@")), F.concat(*[_spans(k, i) for i, k in kinds if "@" in k.pattern]))
-    digits = F.when(F.col("text").rlike("[0-9]"), F.concat(*[_spans(k, i) for i, k in kinds if "@" not in k.pattern]))
-    return docs.withColumn(out, F.array_sort(F.concat(F.coalesce(at_sign, none), F.coalesce(digits, none))))
+    # A glance at the text spares most texts the patterns.
+    found = [F.when(F.col("text").rlike(sign), F.concat(*[_spans(k, i) for i, k in kinds if k.sign == sign]))
+             for sign in dict.fromkeys(k.sign for _, k in kinds)]
+    return docs.withColumn(out, F.array_sort(F.concat(*[F.coalesce(spans, none) for spans in found])))
 
 
 def _listed(spans: Column) -> Column:

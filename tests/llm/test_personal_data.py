@@ -66,6 +66,14 @@ def test_checks_and_context_decide_on_weaker_patterns(spark):
                    6: "secret:9:29", 7: ""}
 
 
+def test_secrets_need_no_digit(spark):
+    # The pass phrase is made up for the test.
+    docs = spark.createDataFrame([(1, "Password: correct-horse-battery-staple"), (2, "see correct-horse-battery-staple")],
+                                 "doc_id long, text string")
+    assert {r.doc_id: r.spans for r in personal_data.personal_data(docs).collect()} == {1: "secret:10:38", 2: ""}
+    assert {r.text for r in personal_data.redacted(docs.where("doc_id = 1")).collect()} == {"Password: [SECRET]"}
+
+
 def test_redaction_keeps_the_rest(spark):
     rows = [(1, "é mail a@b.co, card 4111 1111 1111 1111.", 5, "en"), (2, None, None, "en"), (3, "plain", 5, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, kind string")
