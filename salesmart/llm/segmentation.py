@@ -374,5 +374,6 @@ def segmentations(docs: DataFrame, model_file: str, samples: int = SAMPLES, with
 
 
 def document_segmentations(spark: SparkSession, folder: str) -> DataFrame:
-    """Sampled segmentations of the documents in ``folder``."""
-    return segmentations(read_corpus(spark, folder, "documents", "doc_id", "text"), tokenizer_file(MODEL))
+    """Sampled segmentations of the documents in ``folder``, each with the text it decodes to."""
+    docs = read_corpus(spark, folder, "documents", "doc_id", "text")
+    return segmentations(docs, tokenizer_file(MODEL), with_text=True)

@@ -68,6 +68,13 @@ def test_every_way_decodes_to_the_text(spark):
     assert sorted((r.sample, tuple(r.ids)) for r in again) == sorted(ways[8])
 
 
+def test_documents_of_a_folder_are_decoded(spark, tmp_path):
+    texts = {1: "a text that is cut and put together again", 2: "another one"}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = segmentation.document_segmentations(spark, str(tmp_path)).collect()
+    assert [(r.doc_id, r.text) for r in sorted(got)] == [(i, texts[i]) for i in (1, 1, 2, 2)]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert segmentation.segmentations(docs, MODEL, with_text=True).collect() == []
