@@ -42,8 +42,7 @@ _DISGUISED = re.compile(rf"(?<![a-z{_SIGNS}])(?=[a-z]*[{_SIGNS}])[a-z{_SIGNS}]*[
 _SPACED = re.compile(rf"(?<![\w{_SIGNS}])[a-z{_SIGNS}](?:[ .*_-][a-z{_SIGNS}](?![\w])){{3,}}")
 _DRAWN_OUT = re.compile(r"(?<![a-z])(?=[a-z]*?([a-z])\1\1)[a-z]+")
 _WORD = re.compile(r"[^\W\d_]+")
-_LONGEST = 60  # longer stretches hide no word
-_REMEMBERED = 400_000
+_REMEMBERED, _REMEMBERED_LENGTH = 400_000, 60
 
 _CLASSES = 32  # 0 between words, 1-26 for a-z, the rest for other letters
 _SIGN_COST, _JOIN_COST, _DRAWN_COST = -1.5, -0.3, -0.5
@@ -87,46 +86,58 @@ class Restorer:
         long = counts + 5 * short[None]
         return cls(np.log(long / long.sum(axis=2, keepdims=True)))
 
-    def _read(self, shown: list[tuple[str, float]]) -> tuple[float, str]:
-        """Most probable reading of a row of (candidate strings, cost of a look-alike) as one word."""
-        best = {(0, 0): (0.0, "")}
-        for choices, cost in [*shown, (" ", 0.0)]:
-            after: dict[tuple[int, int], tuple[float, str]] = {}
+    def _read(self, shown: list[tuple[list[str], float]]) -> tuple[float, str]:
+        """Most probable reading of a row of (candidate strings, cost of a look-alike)."""
+        best = {(0, 0): (0.0, None)}  # last two characters -> score and text, a chain from its end
+        for choices, cost in [*shown, ([" "], 0.0)]:
+            after: dict[tuple[int, int], tuple[float, tuple]] = {}
             for (a, b), (score, text) in best.items():
                 for letters in choices:
                     x, y, value = a, b, score + cost
+                    if letters[0] == " ":  # not joined to the letter before
+                        value -= _JOIN_COST
                     for c in letters:
                         z = ord(c) - 96 if "a" <= c <= "z" else 0
                         value += self.log_p[x, y, z]
                         x, y = y, z
                     if (x, y) not in after or value > after[x, y][0]:
-                        after[x, y] = (value, text + letters)
+                        after[x, y] = (value, (text, letters))
             best = after
-        score, text = max(best.values())
-        return score, text.rstrip()
+        score, text = max(best.values(), key=lambda found: found[0])
+        parts = []
+        while text:
+            text, letters = text
+            parts.append(letters)
+        return score, "".join(reversed(parts)).rstrip()
+
+    def _decoded(self, shown: str) -> str:
+        letters = re.sub(r"[ .*_-]", "", shown)
+        spaced = len(letters) < len(shown)
+        lattice = []
+        for run in re.finditer(r"(.)\1*", letters):
+            one, size = list(LOOKALIKES.get(run[1], run[1])), len(run[0])
+            cost = _SIGN_COST if run[1] in LOOKALIKES else 0.0
+            if size > 2:
+                one, cost, size = [c * k for c in one for k in (1, 2)], cost + _DRAWN_COST, 1
+            if spaced:
+                cost += _JOIN_COST * len(run[0]) / size
+            for _ in range(size):  # between spaced letters a new word may begin
+                lattice.append((one + [f" {c}" for c in one] if spaced and lattice else one, cost))
+        score, text = self._read(lattice)
+        if spaced:  # spaced letters may be just that
+            apart = sum(self._read([(list(LOOKALIKES.get(c, c)), 0.0)])[0] for c in letters)
+            if apart + _JOIN_COST * len(letters) > score:  # each reading ends with a blank
+                return shown
+        return text
 
     def word(self, shown: str) -> str:
-        """The word that a disguised stretch most probably stands for; itself if it hides none."""
-        if len(shown) > _LONGEST:
-            return shown
+        """What a disguised stretch most probably stands for, spaced letters as several words; itself if it hides none."""
+        if len(shown) > _REMEMBERED_LENGTH:
+            return self._decoded(shown)
         if shown not in self.known:
             if len(self.known) > _REMEMBERED:
                 self.known.clear()
-            letters = re.sub(r"[ .*_-]", "", shown)
-            lattice = []
-            for run in re.finditer(r"(.)\1*", letters):
-                one, size = LOOKALIKES.get(run[1], run[1]), len(run[0])
-                cost = _SIGN_COST if run[1] in LOOKALIKES else 0.0
-                if size > 2:
-                    lattice.append(([c * k for c in one for k in (1, 2)], cost + _DRAWN_COST))
-                else:
-                    lattice += [(list(one), cost)] * size
-            score, text = self._read(lattice)
-            if len(letters) < len(shown):  # spaced letters may be just that
-                apart = sum(self._read([(list(LOOKALIKES.get(c, c)), 0.0)])[0] for c in letters)
-                if apart > score + _JOIN_COST * (len(shown) - len(letters)):
-                    text = shown
-            self.known[shown] = text
+            self.known[shown] = self._decoded(shown)
         return self.known[shown]
 
     def restore(self, text: str) -> str:

@@ -37,7 +37,10 @@ def model(spark):
 
 @pytest.mark.parametrize("shown, plain", [
     ("an 1d10t said", "an idiot said"), ("$tup1d!", "stupid"), ("i d i o t", "idiot"), ("s.t.u.p.i.d fool", "stupid fool"),
-    ("idiooooot", "idiot"), ("the garden at 10 a.m.", "the garden at 10 a.m."), ("a b", "a b")])
+    ("idiooooot", "idiot"), ("idi" + "o" * 70 + "t", "idiot"), ("y o u a r e a n i d i o t", "you are an idiot"),
+    (" ".join("youareanidiotandastupidfoolwhatastupidideafromsuchanidiot"),
+     "you are an idiot and a stupid fool what a stupid idea from such an idiot"),
+    ("the garden at 10 a.m.", "the garden at 10 a.m."), ("a b", "a b")])
 def test_disguised_words_are_restored(model, shown, plain):
     assert model.restorer.restore(shown).rstrip("!i") == plain.rstrip("!i")
 
