@@ -4,7 +4,8 @@ In each pass every vector gets a chain of random bits, one per random
 hyperplane, and the vectors are ordered by their chains. Vectors at a small angle
 share most bits and often stand close together, so only a bounded window of
 neighbours is compared. The pairs verified in all passes are united. The number of
-passes follows from the number of vectors and the wanted recall.
+passes follows from the wanted recall and from how often near vectors meet where a
+sample stands densest.
 """
 
 from __future__ import annotations
@@ -29,21 +30,59 @@ BLOCK = 512
 
 _BITS = 48
 _COUNT_BLOCK = 1024
+_SAMPLE, _TRIALS, _DENSEST = 8000, 64, 0.05
 
 
-def passes_needed(vectors: int, min_cosine: float = MIN_COSINE, recall: float = RECALL) -> int:
+def _unit(vectors: pd.Series | pa.Array) -> np.ndarray:
+    rows = np.stack([np.asarray(v, float) for v in vectors])
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def bit_chains(unit: np.ndarray, turn: int) -> np.ndarray:
+    """The random bits of each unit vector in one pass, as a number."""
+    planes = np.random.default_rng((unit.shape[1], turn)).standard_normal((unit.shape[1], _BITS))
+    return (unit @ planes > 0) @ (1 << np.arange(_BITS - 1, -1, -1, dtype=np.int64))
+
+
+def passes_needed(unit: np.ndarray, vectors: int, min_cosine: float = MIN_COSINE, recall: float = RECALL) -> int:
     """Passes after which a pair at ``min_cosine`` has met in a window with probability ``recall``.
 
-    Two vectors meet if they agree on the first bits that leave about a window of vectors.
+    ``unit`` is a sample of ``vectors`` unit vectors. Each gets a partner at just
+    ``min_cosine``. Half of the trial passes show which vectors meet theirs least,
+    the other half how often those do. Linked vectors count once, as any of them
+    may make the connection.
     """
-    agree = 1 - math.acos(min_cosine) / math.pi
-    meet = agree ** max(0.0, math.log2(max(vectors, 1) / WINDOW) + 1)
+    if vectors <= WINDOW or len(unit) < 2:
+        return 1
+    window = WINDOW * len(unit) / vectors  # in places of the sample
+    linked = [(np.tril(unit[i:i + BLOCK] @ unit.T, i - 1) >= min_cosine).any(axis=1) for i in range(0, len(unit), BLOCK)]
+    unit = unit[~np.concatenate(linked)]
+    aside = np.random.default_rng(0).standard_normal(unit.shape)
+    aside -= (aside * unit).sum(axis=1, keepdims=True) * unit
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+    partners = min_cosine * unit + math.sqrt(1 - min_cosine ** 2) * aside
+    apart = np.empty((_TRIALS, len(unit)), np.int64)
+    for turn in range(_TRIALS):
+        own = bit_chains(unit, turn)
+        order = np.sort(own)
+        apart[turn] = np.abs(np.searchsorted(order, bit_chains(partners, turn)) - np.searchsorted(order, own))
+    seen = max(window, 16.0)
+    rare = np.argsort((apart[::2] <= seen).mean(axis=0), kind="stable")[:max(1, int(_DENSEST * len(unit)))]
+    meet, wide = ((apart[1::2, rare] <= w).mean() + 1e-6 for w in (seen, 4 * seen))
+    # Windows too small for the sample follow the power law of larger ones.
+    meet *= (window / seen) ** (math.log(wide / meet) / math.log(4))
+    # Evenly spread vectors meet if they agree on the bits that leave about a window; in any order some meet by chance.
+    even = (1 - math.acos(min_cosine) / math.pi) ** (math.log2(vectors / WINDOW) + 1)
+    meet = max(min(meet, even), WINDOW / vectors)
     return 1 if meet >= recall else math.ceil(math.log(1 - recall) / math.log(1 - meet))
 
 
-def _unit(vectors: pd.Series | pa.Array) -> np.ndarray:
-    rows = np.stack([np.asarray(v, float) for v in vectors])
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+def _passes(classes: DataFrame, min_cosine: float, recall: float) -> int:
+    """Passes for ``classes`` (node, embedding), by a sample of each length of vectors."""
+    vectors = classes.count()
+    sample = classes.orderBy(F.xxhash64("node"), "node").limit(_SAMPLE).select("embedding").toPandas()["embedding"]
+    return max([passes_needed(_unit(own), vectors * len(own) // len(sample), min_cosine, recall)
+                for _, own in sample.groupby(sample.map(len))], default=1)
 
 
 def _with_chains(classes: DataFrame, passes: int) -> DataFrame:
@@ -53,10 +92,9 @@ def _with_chains(classes: DataFrame, passes: int) -> DataFrame:
         out = [None] * len(vectors)
         widths = vectors.map(len).to_numpy()
         for width in np.unique(widths):
-            planes = np.random.default_rng(int(width)).standard_normal((int(width), passes * _BITS))
             at = np.flatnonzero(widths == width)
-            bits = (_unit(vectors.iloc[at]) @ planes > 0).reshape(len(at), passes, _BITS)
-            for row, values in zip(at, bits @ (1 << np.arange(_BITS - 1, -1, -1, dtype=np.int64))):
+            unit = _unit(vectors.iloc[at])
+            for row, values in zip(at, np.stack([bit_chains(unit, turn) for turn in range(passes)], axis=1)):
                 out[row] = values
         return pd.Series(out)
 
@@ -102,7 +140,7 @@ def _spanning_pairs(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def vector_links(classes: DataFrame, min_cosine: float = MIN_COSINE, recall: float = RECALL) -> DataFrame:
     """(a, b): verified pairs of ``classes`` (node, embedding) that keep the connections found in all passes."""
-    chains = _with_chains(classes, passes_needed(classes.count(), min_cosine, recall))
+    chains = _with_chains(classes, _passes(classes, min_cosine, recall))
     placed = with_positions(chains, [F.col("turn"), F.col("width"), F.col("chain"), F.col("node")])
     at = F.col("_position") - 1
     block = F.floor(at / BLOCK)

@@ -48,6 +48,20 @@ def test_links_and_groups_match_brute_force(spark):
     assert len(got) == len(want) and len(wrong) <= 0.01 * len(want), wrong[:5]
 
 
+def test_near_pairs_meet_in_a_dense_cloud():
+    rng = np.random.default_rng(2)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    around = lambda centre, cosine, n: unit(cosine * centre + math.sqrt(1 - cosine ** 2) * unit(rng.standard_normal((n, 64))))
+    cloud = around(unit(rng.standard_normal(64)), math.sqrt(0.7), 10_000)  # cosines near 0.7, not linked
+    pairs = around(cloud[:1000], 0.9, 1000)
+    rows = np.concatenate((cloud, pairs, unit(rng.standard_normal((20_000, 64)))))
+    met = np.zeros(1000, bool)
+    for turn in range(vector_duplicates.passes_needed(rng.permutation(rows)[:8000], len(rows))):
+        place = np.argsort(np.argsort(vector_duplicates.bit_chains(rows, turn), kind="stable"))
+        met |= np.abs(place[:1000] - place[10_000:11_000]) <= vector_duplicates.WINDOW
+    assert met.mean() >= 0.98
+
+
 def test_rows_without_id_and_empty_table(spark):
     kind = "vec_id long, embedding array<float>"
     got = vector_duplicates.near_vectors(spark.createDataFrame([(None, [1.0]), (3, [1.0]), (3, [1.0])], kind)).collect()
