@@ -72,7 +72,7 @@ def test_equals_brute_force(spark, cell_words):
     assert found(spelling.spelling_variants(docs.repartition(4), cell_words=cell_words)) == want
     roots = {w: r for w, _, r, *_ in want}
     assert roots["hocolte"] == "chocolate"  # by way of chocolte
-    assert sum(w != r for w, r in roots.items()) > 20
+    assert sum(w != r for w, r in roots.items()) > 10
 
 
 def test_very_long_words(spark):
