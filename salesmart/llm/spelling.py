@@ -31,7 +31,7 @@ CELL_WORDS = 16_384
 
 _RUN = re.compile("[a-zÀ-ÿ]+")
 _COUNTED_AT_ONCE = 500_000
-_SAMPLE = 100_000
+_SAMPLE = 100_000  # words, about
 _BOX_WORDS = 48
 _PAIRS_AT_ONCE = 2_000_000
 _LETTERS, _SHOWN = 32, 4
@@ -182,7 +182,8 @@ class _Cells:
 def _dealt(words: DataFrame, cell_words: int) -> DataFrame:
     """(size, cell, role, word, n): each word where it lies (role 0), and where near words may lie (role 1)."""
     total = words.count()
-    sample = [r[0] for r in words.orderBy(F.xxhash64("word"), "word").limit(_SAMPLE).select("word").collect()]
+    drawn = F.pmod(F.xxhash64("word"), F.lit(max(total, 1))) < _SAMPLE
+    sample = [r[0] for r in words.where(drawn).select("word").collect()]
     by_size: dict[int, list[str]] = {}
     for word in sample:
         by_size.setdefault(len(word), []).append(word)
