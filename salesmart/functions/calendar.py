@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,11 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def reporting_day(as_of: dt.date | None = None) -> Column:
+    """The day that recency is counted to: ``as_of``, or today."""
+    return F.current_date() if as_of is None else F.lit(as_of).cast("date")
+
+
 def sales_year(c: Column | str = "order_date") -> Column:
     return F.year(_c(c))
 

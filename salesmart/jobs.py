@@ -11,14 +11,20 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesmart.operators.upsert import read_keyed, upsert_latest
-from salesmart.plans import approx, buying, customers, kpis, learned, model, publish, quality, rfm, sales
+from salesmart.catalog import publish_table, refresh_table
+from salesmart.plans import approx, buying, customers, kpis, learned, model, publish, quality, rfm, sales, warehouse
 from salesmart.sources import ingest
 from salesmart.sources.tables import load_sources
-from salesmart.storage import fresh_folder, publish_table, read_table
-from salesmart.streaming.lines import FactRefresh, LineDedup, RejectedLines
-from salesmart.streaming.orders import OrderStream
+from salesmart.storage import fresh_folder
+from salesmart.streaming.feeds import FeedLog
+from salesmart.streaming.lines import LineDedup
+from salesmart.streaming.sales import UPSERT_COLUMNS, SalesFeeds
+
+
+# The day after the last quarter of the order history; recency counts to it.
+AS_OF = dt.date(2025, 7, 1)
 
 
 def _src(spark: SparkSession, location: str):
@@ -52,7 +58,7 @@ def sales_star(spark, location):
 
 
 def dim_customer_segment(spark, location):
-    return rfm.dim_customer_segment(_src(spark, location))
+    return rfm.dim_customer_segment(_src(spark, location), AS_OF)
 
 
 # ------------------------------------------------------------------ sales analyses
@@ -136,7 +142,7 @@ def customer_type_profile(spark, location):
 
 
 def customer_profile(spark, location):
-    return customers.customer_profile(_src(spark, location))
+    return customers.customer_profile(_src(spark, location), AS_OF)
 
 
 def new_vs_returning_by_month(spark, location):
@@ -152,35 +158,35 @@ def customer_revenue_deciles(spark, location):
 
 
 def rfm_metrics(spark, location):
-    return rfm.rfm_metrics(_orders(spark, location), rfm.AS_OF)
+    return rfm.rfm_metrics(_orders(spark, location), AS_OF)
 
 
 def rfm_scores(spark, location):
-    return rfm.rfm_scores(_orders(spark, location), rfm.AS_OF)
+    return rfm.rfm_scores(_orders(spark, location), AS_OF)
 
 
 def rfm_segments(spark, location):
-    return rfm.rfm_segments(_orders(spark, location), rfm.AS_OF)
+    return rfm.rfm_segments(_orders(spark, location), AS_OF)
 
 
 def segment_mix_by_type(spark, location):
-    return rfm.segment_mix_by_type(rfm.dim_customer_segment(_src(spark, location)))
+    return rfm.segment_mix_by_type(rfm.typed_segments(_src(spark, location), AS_OF))
 
 
 def segment_by_territory(spark, location):
-    return rfm.segment_by_territory(_src(spark, location))
+    return rfm.segment_by_territory(_src(spark, location), AS_OF)
 
 
 def quarterly_segment_snapshots(spark, location):
-    return rfm.quarterly_segment_snapshots(_orders(spark, location), dt.date(2022, 4, 1), rfm.AS_OF)
+    return rfm.quarterly_segment_snapshots(_orders(spark, location), dt.date(2022, 4, 1), AS_OF)
 
 
 def segment_migration(spark, location):
-    return rfm.segment_migration(_orders(spark, location), dt.date(2024, 7, 1), rfm.AS_OF)
+    return rfm.segment_migration(_orders(spark, location), dt.date(2024, 7, 1), AS_OF)
 
 
 def segment_transition_revenue(spark, location):
-    return rfm.segment_transition_revenue(_orders(spark, location), dt.date(2024, 7, 1), rfm.AS_OF)
+    return rfm.segment_transition_revenue(_orders(spark, location), dt.date(2024, 7, 1), AS_OF)
 
 
 # ------------------------------------------------------------------ dashboard cards
@@ -238,7 +244,7 @@ def avg_orders_per_customer(spark, location):
 
 
 def avg_recency(spark, location):
-    return kpis.avg_recency(_orders(spark, location))
+    return kpis.avg_recency(_orders(spark, location), AS_OF)
 
 
 def repeat_purchase_rate(spark, location):
@@ -246,20 +252,20 @@ def repeat_purchase_rate(spark, location):
 
 
 def customer_type_share(spark, location):
-    return kpis.customer_type_share(rfm.dim_customer_segment(_src(spark, location)))
+    return kpis.customer_type_share(rfm.typed_segments(_src(spark, location), AS_OF))
 
 
 def segment_revenue(spark, location):
-    return kpis.segment_revenue(rfm.dim_customer_segment(_src(spark, location)))
+    return kpis.segment_revenue(rfm.typed_segments(_src(spark, location), AS_OF))
 
 
 def reengagement_share(spark, location):
-    return kpis.reengagement_share(rfm.dim_customer_segment(_src(spark, location)), ("At Risk", "Promising"))
+    return kpis.reengagement_share(rfm.typed_segments(_src(spark, location), AS_OF), ("At Risk", "Promising"))
 
 
 def period_segment_revenue(spark, location):
     src = _src(spark, location)
-    return kpis.period_segment_revenue(model.current_headers(src), rfm.dim_customer_segment(src),
+    return kpis.period_segment_revenue(model.current_headers(src), rfm.typed_segments(src, AS_OF),
                                        dt.date(2024, 1, 1), dt.date(2025, 1, 1))
 
 
@@ -290,7 +296,7 @@ def period_completeness(spark, location):
 
 
 def kpi_reconciliation(spark, location):
-    return quality.kpi_reconciliation(_src(spark, location))
+    return quality.kpi_reconciliation(_src(spark, location), AS_OF)
 
 
 def order_total_reconciliation(spark, location):
@@ -324,84 +330,91 @@ def approx_top_products(spark, location):
 
 
 def approx_rfm_segments(spark, location):
-    return approx.approx_rfm_segments(_orders(spark, location))
+    return approx.approx_rfm_segments(_orders(spark, location), AS_OF)
 
 
 # ------------------------------------------------------------------ jobs that write tables
-# Output goes to a fresh folder under the session's checkpoint directory.
+# Tables are readable by name in the session's catalog; their files go to a fresh
+# folder under its checkpoint directory.
 
 def rejected_order_lines(spark, location):
-    root = fresh_folder(spark, "quarantine")
-    publish_table(quality.rejected_order_lines(_src(spark, location)), root, "rejected_order_lines")
-    return read_table(spark, root, "rejected_order_lines")
+    rejected = quality.rejected_order_lines(_src(spark, location))
+    return publish_table(rejected, "quality.rejected_order_lines", fresh_folder(spark, "quality"))
 
 
 def clean_order_lines(spark, location):
-    root = fresh_folder(spark, "clean")
-    publish_table(model.clean_lines(_src(spark, location).order_lines), root, "order_lines")
-    return read_table(spark, root, "order_lines")
+    lines = model.clean_lines(_src(spark, location).order_lines)
+    return publish_table(lines, "quality.clean_order_lines", fresh_folder(spark, "quality"))
 
 
 def current_order_headers(spark, location):
-    table = fresh_folder(spark, "current_order_headers")
-    upsert_latest(_src(spark, location).order_headers, table, "order_id", "revision_number")
-    return read_keyed(spark, table, model.HEADER_COLUMNS)
+    log = FeedLog(fresh_folder(spark, "current_order_headers"), "order_headers", model.HEADER_COLUMNS)
+    log.append(_src(spark, location).order_headers, 0)
+    return model.current_orders(log.rows(spark))
 
 
 def order_history(spark, location):
-    root = fresh_folder(spark, "history")
-    publish_table(buying.order_history(_src(spark, location)), root, "order_history")
-    return read_table(spark, root, "order_history")
+    history = buying.order_history(_src(spark, location))
+    return publish_table(history, "quality.order_history", fresh_folder(spark, "quality"))
 
 
 def executive_dashboard(spark, location):
-    root = fresh_folder(spark, "dashboards")
-    return publish.publish_cards(kpis.executive_cards(_src(spark, location)), root, "executive_dashboard")
+    cards = kpis.executive_cards(_src(spark, location))
+    return publish_table(cards, "dashboards.executive", fresh_folder(spark, "dashboards"))
 
 
 def customer_dashboard(spark, location):
     src = _src(spark, location)
-    root = fresh_folder(spark, "dashboards")
-    return publish.publish_cards(kpis.customer_cards(src, rfm.dim_customer_segment(src)), root,
-                                 "customer_dashboard")
+    cards = kpis.customer_cards(src, rfm.typed_segments(src, AS_OF), AS_OF)
+    return publish_table(cards, "dashboards.customer", fresh_folder(spark, "dashboards"))
 
 
 def publish_views(spark, location):
-    return publish.publish_views(spark, _src(spark, location))
+    return publish.publish_views(spark, _src(spark, location), AS_OF)
 
 
 def publish_star_schema(spark, location):
-    return publish.publish_star_schema(_src(spark, location), fresh_folder(spark, "star_schema"))
+    return publish.publish_star_schema(_src(spark, location), fresh_folder(spark, "marts"), "marts", AS_OF)
+
+
+def incremental_mart_refresh(spark, location):
+    root = fresh_folder(spark, "marts")
+    database = f"marts_{root.rpartition('/')[2]}"  # a first publication needs a database without tables
+    return publish.incremental_refresh(_src(spark, location), dt.date(2025, 4, 1), root, database, AS_OF)
 
 
 def refresh_reports(spark, location):
-    return publish.refresh_reports(_src(spark, location), fresh_folder(spark, "reports"))
+    return publish.refresh_reports(_src(spark, location), fresh_folder(spark, "reports"), "reports", AS_OF)
 
 
 def ingest_sources(spark, location):
     return ingest.ingest_sources(spark, location, fresh_folder(spark, "ingest"))
 
 
+def build_warehouse(spark, location):
+    return warehouse.build_warehouse(_src(spark, location), fresh_folder(spark, "warehouse"))
+
+
 # ------------------------------------------------------------------ streaming jobs
-# Each run drains the feeds it reads into state under a fresh folder of the
+# Each run drains the feeds it reads into logs under a fresh folder of the
 # checkpoint directory; a deployment passes a fixed root to resume after a stop.
 
+def _feeds(spark, location, *tables):
+    feeds = SalesFeeds(fresh_folder(spark, "feeds"))
+    feeds.run(spark, location, tables)
+    return feeds
+
+
 def streaming_order_upsert(spark, location):
-    stream = OrderStream(fresh_folder(spark, "order_stream"), maintain=())
-    stream.run(spark, location)
-    return stream.current_orders(spark)
+    return _feeds(spark, location, "order_headers").current_orders(spark).select(*UPSERT_COLUMNS)
 
 
 def streaming_daily_revenue(spark, location):
-    stream = OrderStream(fresh_folder(spark, "order_stream"), maintain=("daily",))
-    stream.run(spark, location)
-    return stream.daily_revenue(spark)
+    return _feeds(spark, location, "order_headers").daily_revenue(spark)
 
 
 def streaming_customer_rfm(spark, location):
-    stream = OrderStream(fresh_folder(spark, "order_stream"), maintain=("customer_days",))
-    stream.run(spark, location)
-    return stream.customer_rfm(spark)
+    return rfm.rfm_metrics(_feeds(spark, location, "order_headers").current_orders(spark), AS_OF)
 
 
 def streaming_order_line_dedup(spark, location):
@@ -411,21 +424,25 @@ def streaming_order_line_dedup(spark, location):
 
 
 def streaming_rejected_lines(spark, location):
-    job = RejectedLines(fresh_folder(spark, "rejected_stream"), location)
-    job.run(spark)
-    return job.rejected(spark)
+    rejected = _feeds(spark, location, "order_headers", "order_lines").rejected_lines(_src(spark, location).products)
+    return publish_table(rejected, "feeds.rejected_lines", fresh_folder(spark, "feeds"))
+
+
+def streaming_late_shipments(spark, location):
+    late = _feeds(spark, location, "order_headers", "shipments").late_shipments(spark, AS_OF)
+    return publish_table(late, "feeds.late_shipments", fresh_folder(spark, "feeds"))
 
 
 def incremental_fact_refresh(spark, location):
-    job = FactRefresh(fresh_folder(spark, "fact_stream"), location)
-    job.run(spark)
-    return job.fact(spark)
+    fact = _feeds(spark, location, "order_headers", "order_lines").fact(spark)
+    refresh_table(fact, "feeds.fact_sales", fresh_folder(spark, "feeds"), F.year("order_date"))
+    return spark.table("feeds.fact_sales")
 
 
 # ------------------------------------------------------------------ learned views
 
 def rfm_clusters(spark, location):
-    return learned.rfm_clusters(_orders(spark, location))
+    return learned.rfm_clusters(_orders(spark, location), as_of=AS_OF)
 
 
 def lapse_risk_model(spark, location):

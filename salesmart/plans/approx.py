@@ -15,7 +15,7 @@ from salesmart.functions import calendar as cal
 from salesmart.functions.labels import rfm_segment
 from salesmart.functions.money import rounded
 from salesmart.plans.model import clean_lines
-from salesmart.plans.rfm import AS_OF, SEGMENT_COLUMNS, rfm_metrics
+from salesmart.plans.rfm import SEGMENT_COLUMNS, rfm_metrics
 from salesmart.sources.tables import Sources
 
 QUINTILES = (0.2, 0.4, 0.6, 0.8)
@@ -30,7 +30,7 @@ def approx_distinct_customers_by_month(headers: DataFrame, rsd: float = 0.01) ->
             .orderBy("sales_year", "sales_month"))
 
 
-def approx_monetary_quantiles(orders: DataFrame, quantiles=QUINTILES, as_of=AS_OF) -> DataFrame:
+def approx_monetary_quantiles(orders: DataFrame, quantiles=QUINTILES, as_of=None) -> DataFrame:
     """Spend cut points at the given fractions of purchasing customers."""
     metrics = rfm_metrics(orders, as_of)
     cuts = metrics.agg(F.percentile_approx("monetary", list(quantiles), ACCURACY).alias("_cuts"))
@@ -78,7 +78,7 @@ def _score_by_cuts(value: F.Column, cuts) -> F.Column:
     return score.cast("int")
 
 
-def approx_rfm_segments(orders: DataFrame, as_of=AS_OF) -> DataFrame:
+def approx_rfm_segments(orders: DataFrame, as_of=None) -> DataFrame:
     """RFM scores from approximate quintile cut points of each metric.
 
     Cut points are taken on the sort key of each score (recency negated, since

@@ -28,7 +28,7 @@ from salesmart.plans.model import (
     sql_round,
     sql_with,
 )
-from salesmart.plans.rfm import AS_OF, RFM_METRICS_SQL, SEGMENT_CTES, rfm_metrics
+from salesmart.plans.rfm import RFM_METRICS_SQL, SEGMENT_CTES, rfm_metrics
 from salesmart.plans.sales import line_revenue, prior_year
 from salesmart.sources.tables import Sources
 
@@ -108,11 +108,11 @@ def quarter_change(fact: DataFrame, from_q: int = 3, to_q: int = 4) -> DataFrame
                      F.count_if(quarter == from_q).alias("_from_rows"),
                      F.count_if(quarter == to_q).alias("_to_rows"))
                 .where((F.col("_from_rows") > 0) & (F.col("_to_rows") > 0)))
-    pct = change_percent("_to", "_from")
-    with_pct = per_year.withColumn("_pct", pct)
-    mean = F.avg("_pct").over(Window.partitionBy())
-    return (with_pct.select(F.col("sales_year").cast("int"), rounded("_from").alias("from_sales"),
-                            rounded("_to").alias("to_sales"), rounded("_pct").alias("pct_change"),
+    # The mean is taken from unrounded percentages.
+    change = (F.col("_to") - F.col("_from")).cast("double") * 100 / F.nullif(F.col("_from").cast("double"), F.lit(0))
+    mean = F.avg(change).over(Window.partitionBy())
+    return (per_year.select(F.col("sales_year").cast("int"), rounded("_from").alias("from_sales"),
+                            rounded("_to").alias("to_sales"), rounded(change_percent("_to", "_from")).alias("pct_change"),
                             rounded(mean).alias("mean_pct_change"))
             .orderBy("sales_year"))
 
@@ -195,22 +195,22 @@ def _metric_card(orders: DataFrame, name: str, as_of) -> DataFrame:
     return rfm_metrics(orders, as_of).agg(customer_measures()[name].alias(name))
 
 
-def avg_customer_spend(orders: DataFrame, as_of=AS_OF) -> DataFrame:
+def avg_customer_spend(orders: DataFrame, as_of=None) -> DataFrame:
     """Mean lifetime order value per purchasing customer."""
     return _metric_card(orders, "avg_customer_spend", as_of)
 
 
-def avg_orders_per_customer(orders: DataFrame, as_of=AS_OF) -> DataFrame:
+def avg_orders_per_customer(orders: DataFrame, as_of=None) -> DataFrame:
     """Plain mean number of orders per purchasing customer."""
     return _metric_card(orders, "avg_orders_per_customer", as_of)
 
 
-def avg_recency(orders: DataFrame, as_of=AS_OF) -> DataFrame:
+def avg_recency(orders: DataFrame, as_of=None) -> DataFrame:
     """Mean days since the last order over purchasing customers."""
     return _metric_card(orders, "avg_recency", as_of)
 
 
-def repeat_purchase_rate(orders: DataFrame, as_of=AS_OF) -> DataFrame:
+def repeat_purchase_rate(orders: DataFrame, as_of=None) -> DataFrame:
     """Percent of purchasing customers with more than one order."""
     return _metric_card(orders, "repeat_purchase_rate", as_of)
 
@@ -254,7 +254,7 @@ def period_segment_revenue(orders: DataFrame, seg: DataFrame, start=dt.date(2024
             .orderBy("rfm_segment"))
 
 
-def customer_cards(src: Sources, seg: DataFrame, as_of=AS_OF) -> DataFrame:
+def customer_cards(src: Sources, seg: DataFrame, as_of=None) -> DataFrame:
     """All customer cards as (kpi_name, value) rows."""
     measures = customer_measures()
     metric_cards = rfm_metrics(current_headers(src), as_of).agg(

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import calendar as cal
 from salesmart.functions.money import rounded
-from salesmart.plans.rfm import AS_OF, rfm_metrics
+from salesmart.plans.rfm import rfm_metrics
 from salesmart.storage import checkpoint_root
 
 # ------------------------------------------------------------------ RFM clusters
@@ -37,7 +37,7 @@ def rfm_features(metrics: DataFrame) -> DataFrame:
             .withColumn("log_monetary", F.log1p(F.greatest(F.col("monetary"), F.lit(0)).cast("double"))))
 
 
-def rfm_clusters(orders: DataFrame, k: int = 5, as_of=AS_OF, seed: int = 7) -> DataFrame:
+def rfm_clusters(orders: DataFrame, k: int = 5, as_of=None, seed: int = 7) -> DataFrame:
     """Each purchasing customer's k-means cluster on standardized log RFM features.
 
     Clusters are numbered 1..k by the value of their centre, best first: the

@@ -51,20 +51,24 @@ def customer_names(accounts: DataFrame, persons: DataFrame, stores: DataFrame) -
     accounts take ``first + ' ' + last`` with missing parts as empty text; accounts
     with neither id are 'Unclassified'. Text is kept byte for byte.
     """
+    # A missing id becomes a key of the account's own, so that such accounts don't meet in one task.
+    own_key = lambda key: F.coalesce(accounts[key], -1 - accounts["customer_id"])
     people = persons.select(F.col("person_id").alias("_person_id"), F.col("first_name").alias("_first"),
                             F.col("last_name").alias("_last"))
-    shops = stores.select(F.col("store_id").alias("_store_id"), F.col("name").alias("_store_name"),
-                          F.lit(0).alias("_shop_spread"))
-    # Most accounts have no store. The second key keeps their null ids from meeting in one task.
-    spread = F.when(accounts["store_id"].isNull(), F.hash(accounts["customer_id"])).otherwise(F.lit(0))
+    shops = stores.select(F.col("store_id").alias("_store_id"), F.col("name").alias("_store_name"))
     # The name is built after the join: a dangling person id still gives ' '.
     return (accounts
-            .join(people, accounts["person_id"] == people["_person_id"], "left")
-            .join(shops, (accounts["store_id"] == shops["_store_id"]) & (spread == shops["_shop_spread"]), "left")
+            .join(people, (own_key("person_id") == people["_person_id"]) & accounts["person_id"].isNotNull(), "left")
+            .join(shops, (own_key("store_id") == shops["_store_id"]) & accounts["store_id"].isNotNull(), "left")
             .withColumn("customer_type", customer_type("store_id", "person_id"))
             .withColumn("customer_name", customer_name("customer_type", "_store_name",
                                                        person_name("_first", "_last")))
-            .drop("_person_id", "_first", "_last", "_store_id", "_store_name", "_shop_spread"))
+            .drop("_person_id", "_first", "_last", "_store_id", "_store_name"))
+
+
+def account_types(src: Sources) -> DataFrame:
+    """Type and territory of every account. The ids it carries decide its type, so no name is looked up."""
+    return src.customer_accounts.select("customer_id", "territory_id", customer_type().alias("customer_type"))
 
 
 def names_for(accounts: DataFrame, persons: DataFrame, stores: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from salesmart.plans.model import (
     sql_round,
     sql_with,
 )
-from salesmart.plans.rfm import AS_OF, SEGMENT_CTES, dim_customer_segment, rfm_metrics
+from salesmart.plans.rfm import SEGMENT_CTES, rfm_metrics, typed_segments
 from salesmart.sources.tables import Sources
 
 
@@ -109,7 +109,7 @@ KPI_NAMES = ("total_customers", "avg_customer_spend", "avg_orders_per_customer",
              "repeat_purchase_rate")
 
 
-def kpi_reconciliation(src: Sources, as_of=AS_OF, tolerance: float = 0.0) -> DataFrame:
+def kpi_reconciliation(src: Sources, as_of=None, tolerance: float = 0.0) -> DataFrame:
     """Five customer KPIs from the published model and from the orders, side by side.
 
     ``matches`` is true when the two values differ by at most ``tolerance``
@@ -117,7 +117,7 @@ def kpi_reconciliation(src: Sources, as_of=AS_OF, tolerance: float = 0.0) -> Dat
     """
     measures = customer_measures()
     four = [k for k in KPI_NAMES if k != "total_customers"]
-    seg = dim_customer_segment(src, as_of)
+    seg = typed_segments(src, as_of)
     model_cards = seg.agg(*[measures[k].cast("double").alias(k) for k in four]) \
         .unpivot([], four, "kpi_name", "model_value")
     model_customers = purchasing_customers(src).agg(

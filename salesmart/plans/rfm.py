@@ -1,9 +1,10 @@
 """RFM (recency, frequency, monetary) metrics, quintile scores and segments.
 
-Scores are exact ``NTILE(5)`` over all purchasing customers (``exact_ntile``):
+Scores are exact ``NTILE(5)`` over all purchasing customers (``with_tiles``):
 rows, not values, are split, and every sort ends with customer_id so the result
 is deterministic. The per-customer metrics are checkpointed once before scoring,
-because scoring reads them several times.
+because scoring reads them several times. Recency counts to today unless a job
+names another day.
 """
 
 from __future__ import annotations
@@ -14,12 +15,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.calendar import reporting_day
 from salesmart.functions.labels import SEGMENT_BANDS, rfm_segment
 from salesmart.functions.money import percent, ratio, rounded
-from salesmart.operators.ntile import exact_ntile
+from salesmart.operators.tiles import with_tiles
 from salesmart.plans.model import (
     CURRENT_HEADERS_SQL,
     DIM_CUSTOMER_SQL,
+    account_types,
     current_headers,
     dim_customer,
     sql_ratio,
@@ -29,42 +32,35 @@ from salesmart.plans.model import (
 from salesmart.sources.tables import Sources
 from salesmart.storage import checkpoint_root
 
-AS_OF = dt.date(2025, 7, 1)
-
 METRIC_COLUMNS = ["customer_id", "recency_days", "frequency", "monetary"]
 SCORE_COLUMNS = METRIC_COLUMNS + ["r_score", "f_score", "m_score"]
 SEGMENT_COLUMNS = SCORE_COLUMNS + ["rfm_combined", "rfm_segment"]
 
-
-def _date(value) -> F.Column:
-    return F.lit(value).cast("date")
+# What each score sorts customers by, lowest first.
+SCORES = {"r_score": "-recency_days", "f_score": "frequency", "m_score": "monetary"}
 
 
-def rfm_metrics(orders: DataFrame, as_of=AS_OF) -> DataFrame:
+def rfm_metrics(orders: DataFrame, as_of=None) -> DataFrame:
     """Per customer with orders: days since the last order, order count, total spend.
 
     ``orders`` are current headers. Recency counts calendar days from the date of
     the latest order to ``as_of``; monetary is the unrounded sum of total_due.
     """
     return orders.groupBy("customer_id").agg(
-        F.datediff(_date(as_of), F.to_date(F.max("order_date"))).alias("recency_days"),
+        F.datediff(reporting_day(as_of), F.to_date(F.max("order_date"))).alias("recency_days"),
         F.count("*").alias("frequency"),
         F.sum("total_due").cast("decimal(38,4)").alias("monetary"))
 
 
-def add_scores(metrics: DataFrame, group: Sequence[str] = (), **ntile_options) -> DataFrame:
+def add_scores(metrics: DataFrame, group: str = "0") -> DataFrame:
     """Add r, f and m quintile scores (5 = most recent, most frequent, highest spend).
 
-    With ``group``, customers are scored separately within each group value (for
-    example one snapshot date). The input is checkpointed here, since sampling
-    the sort bounds and sorting both read it.
+    With ``group``, customers are scored separately within each value of that
+    column (for example one snapshot date). The input is checkpointed here, since
+    scoring reads it several times.
     """
     checkpoint_root(metrics.sparkSession)
-    base = metrics.checkpoint(eager=True)
-    scored = exact_ntile(base, [F.desc("recency_days"), F.asc("customer_id")], 5, "r_score", group, **ntile_options)
-    scored = exact_ntile(scored, [F.asc("frequency"), F.asc("customer_id")], 5, "f_score", group, **ntile_options)
-    scored = exact_ntile(scored, [F.asc("monetary"), F.asc("customer_id")], 5, "m_score", group, **ntile_options)
-    return scored
+    return with_tiles(metrics.checkpoint(eager=True), SCORES, "customer_id", 5, group)
 
 
 def label_segments(scored: DataFrame) -> DataFrame:
@@ -75,23 +71,23 @@ def label_segments(scored: DataFrame) -> DataFrame:
             .withColumn("monetary", rounded("monetary")))
 
 
-def rfm_scores(orders: DataFrame, as_of=AS_OF, **ntile_options) -> DataFrame:
+def rfm_scores(orders: DataFrame, as_of=None) -> DataFrame:
     """Metrics plus the three quintile scores."""
-    return add_scores(rfm_metrics(orders, as_of), **ntile_options).select(*SCORE_COLUMNS)
+    return add_scores(rfm_metrics(orders, as_of)).select(*SCORE_COLUMNS)
 
 
-def segments(orders: DataFrame, as_of=AS_OF, **ntile_options) -> DataFrame:
+def segments(orders: DataFrame, as_of=None) -> DataFrame:
     """Each purchasing customer labelled by the sum of its three scores (unordered)."""
-    scored = add_scores(rfm_metrics(orders, as_of), **ntile_options)
+    scored = add_scores(rfm_metrics(orders, as_of))
     return label_segments(scored).select(*SEGMENT_COLUMNS)
 
 
-def rfm_segments(orders: DataFrame, as_of=AS_OF, **ntile_options) -> DataFrame:
+def rfm_segments(orders: DataFrame, as_of=None) -> DataFrame:
     """``segments`` ordered by combined score, highest first."""
-    return segments(orders, as_of, **ntile_options).orderBy(F.desc("rfm_combined"), "customer_id")
+    return segments(orders, as_of).orderBy(F.desc("rfm_combined"), "customer_id")
 
 
-def segments_with_customers(src: Sources, as_of=AS_OF) -> DataFrame:
+def segments_with_customers(src: Sources, as_of=None) -> DataFrame:
     """Segments of customers known to the dimension, with all dimension columns.
 
     Customers are scored over every purchasing customer id first; ids without an
@@ -101,11 +97,16 @@ def segments_with_customers(src: Sources, as_of=AS_OF) -> DataFrame:
     return seg.join(dim_customer(src), "customer_id", "inner")
 
 
+def typed_segments(src: Sources, as_of=None) -> DataFrame:
+    """``segments_with_customers`` without the names: only accounts are joined, neither persons nor stores."""
+    return segments(current_headers(src), as_of).join(account_types(src), "customer_id", "inner")
+
+
 DIM_SEGMENT_COLUMNS = ["customer_id", "customer_name", "customer_type", "r_score", "f_score", "m_score",
                        "rfm_combined", "recency_days", "frequency", "monetary", "rfm_segment"]
 
 
-def dim_customer_segment(src: Sources, as_of=AS_OF) -> DataFrame:
+def dim_customer_segment(src: Sources, as_of=None) -> DataFrame:
     """RFM segments with customer name and type, for accounts in the dimension."""
     return segments_with_customers(src, as_of).select(*DIM_SEGMENT_COLUMNS)
 
@@ -121,11 +122,11 @@ def segment_mix_by_type(seg: DataFrame) -> DataFrame:
             .orderBy("customer_type", F.desc("customer_count"), "rfm_segment"))
 
 
-def segment_by_territory(src: Sources, as_of=AS_OF) -> DataFrame:
+def segment_by_territory(src: Sources, as_of=None) -> DataFrame:
     """Segment mix per territory group of the customer's account."""
     from pyspark.sql import Window
 
-    seg = segments_with_customers(src, as_of)
+    seg = typed_segments(src, as_of)
     groups = src.territories.select("territory_id", F.col("group_name").alias("territory_group"))
     counts = (seg.join(groups, "territory_id", "left")
               .groupBy("territory_group", "rfm_segment")
@@ -176,26 +177,25 @@ def snapshot_metrics(orders: DataFrame, snapshots: Sequence[dt.date]) -> DataFra
                       "frequency", "monetary")
 
 
-def snapshot_segments(orders: DataFrame, snapshots: Sequence[dt.date], **ntile_options) -> DataFrame:
+def snapshot_segments(orders: DataFrame, snapshots: Sequence[dt.date]) -> DataFrame:
     """RFM segments at each snapshot date, scored within the snapshot."""
     metrics = snapshot_metrics(orders, snapshots)
-    scored = add_scores(metrics, ["snapshot_date"], **ntile_options)
+    scored = add_scores(metrics, "snapshot_date")
     return label_segments(scored)
 
 
-def quarterly_segment_snapshots(orders: DataFrame, first: dt.date = dt.date(2022, 4, 1),
-                                last: dt.date = AS_OF, **ntile_options) -> DataFrame:
+def quarterly_segment_snapshots(orders: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """Segment sizes at the start of each quarter, rescoring on the history known then."""
     dates = quarter_starts(first, last)
     metrics = snapshot_metrics(orders, dates)
     scored = label_segments(add_scores(metrics.withColumn("_monetary", F.col("monetary")),
-                                       ["snapshot_date"], **ntile_options))
+                                       "snapshot_date"))
     return (scored.groupBy("snapshot_date", "rfm_segment")
             .agg(F.count("*").alias("customers"), rounded(F.sum("_monetary")).alias("monetary_total"))
             .orderBy("snapshot_date", "rfm_segment"))
 
 
-def _moved_customers(orders: DataFrame, earlier: dt.date, later: dt.date, **ntile_options) -> DataFrame:
+def _moved_customers(orders: DataFrame, earlier: dt.date, later: dt.date) -> DataFrame:
     """(customer_id, from_segment, to_segment) of every customer with orders.
 
     The earlier snapshot uses orders before ``earlier``; the later one all orders,
@@ -204,22 +204,20 @@ def _moved_customers(orders: DataFrame, earlier: dt.date, later: dt.date, **ntil
     before = snapshot_metrics(orders, [earlier]).withColumn("_snapshot", F.lit(0))
     after = rfm_metrics(orders, later).select(F.lit(later).cast("date").alias("snapshot_date"),
                                               *METRIC_COLUMNS).withColumn("_snapshot", F.lit(1))
-    scored = label_segments(add_scores(before.unionByName(after), ["_snapshot"], **ntile_options))
+    scored = label_segments(add_scores(before.unionByName(after), "_snapshot"))
     old = scored.where("_snapshot = 0").select("customer_id", F.col("rfm_segment").alias("from_segment"))
     new = scored.where("_snapshot = 1").select("customer_id", F.col("rfm_segment").alias("to_segment"))
     return new.join(old, "customer_id", "left").fillna({"from_segment": "New"})
 
 
-def segment_migration(orders: DataFrame, earlier: dt.date = dt.date(2024, 7, 1),
-                      later: dt.date = AS_OF, **ntile_options) -> DataFrame:
+def segment_migration(orders: DataFrame, earlier: dt.date, later: dt.date) -> DataFrame:
     """How customers moved between segments from one snapshot date to a later one."""
-    moved = _moved_customers(orders, earlier, later, **ntile_options)
+    moved = _moved_customers(orders, earlier, later)
     return (moved.groupBy("from_segment", "to_segment").agg(F.count("*").alias("customers"))
             .orderBy("from_segment", "to_segment"))
 
 
-def segment_transition_revenue(orders: DataFrame, earlier: dt.date = dt.date(2024, 7, 1),
-                               later: dt.date = AS_OF) -> DataFrame:
+def segment_transition_revenue(orders: DataFrame, earlier: dt.date, later: dt.date) -> DataFrame:
     """Orders and revenue between two snapshot dates per segment before and after, to price a move up."""
     day = F.col("order_date")
     between = (orders.where((day >= F.lit(earlier).cast("timestamp_ntz")) & (day < F.lit(later).cast("timestamp_ntz")))

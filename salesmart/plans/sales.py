@@ -21,7 +21,7 @@ from salesmart.plans.model import (
     STAR_CTES,
     clean_lines,
     current_headers,
-    dim_customer,
+    account_types,
     dim_product,
     dim_territory,
     fact_lines,
@@ -204,8 +204,7 @@ def customer_type_yearly_trend(src: Sources) -> DataFrame:
     per = (current_headers(src)
            .groupBy("customer_id", cal.sales_year().alias("sales_year"))
            .agg(F.count("*").alias("_orders"), F.sum("total_due").alias("_revenue")))
-    types = dim_customer(src).select("customer_id", "customer_type")
-    grouped = (per.join(types, "customer_id", "inner")
+    grouped = (per.join(account_types(src), "customer_id", "inner")
                .groupBy("customer_type", "sales_year")
                .agg(F.count("*").alias("customers"), F.sum("_orders").alias("orders"),
                     F.sum("_revenue").alias("_revenue")))

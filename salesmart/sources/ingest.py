@@ -14,12 +14,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.catalog import publish_table
 from salesmart.operators.dedup import distinct_rows, latest_per_key
 from salesmart.sources.schemas import SCHEMAS, required_columns
-from salesmart.sources.tables import source_scan, table_location
-from salesmart.storage import publish_table, read_table, run_concurrently
-
-QUARANTINE = "_quarantine"
+from salesmart.sources.tables import source_scan
+from salesmart.storage import run_concurrently
 
 
 def clean_copy(table: str, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -34,25 +33,22 @@ def clean_copy(table: str, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantined
 
 
-def ingest_sources(spark: SparkSession, location: str, out_root: str, fmt: str = "parquet") -> DataFrame:
-    """Validate and copy all nine tables to ``out_root``; one row of counts per table.
+def ingest_sources(spark: SparkSession, location: str, root: str, database: str = "clean",
+                   fmt: str = "parquet") -> DataFrame:
+    """Validate and copy all nine tables; one row of counts per table.
 
-    Clean copies land at ``<out_root>/<table>.parquet``, so ``load_sources`` can read
-    them like the raw folder; quarantined rows at ``<out_root>/_quarantine/<table>``.
+    Clean copies become the tables of ``database``, which ``load_sources`` reads
+    with the format ``catalog``; quarantined rows those of ``<database>_quarantine``.
+    Their files lie under ``root``.
     """
-    quarantine = f"{out_root.rstrip('/')}/{QUARANTINE}"
-
     # The schema of every table is checked before anything is written.
     raws = {table: source_scan(spark, location, table, fmt, validate=True) for table in SCHEMAS}
 
     def task(table):
         def run():
-            raw = raws[table]
-            clean, quarantined = clean_copy(table, raw)
-            name = table_location("", table, "parquet").lstrip("/")
-            publish_table(clean, out_root, name)
-            publish_table(quarantined, quarantine, table)
-            return _count_row(table, raw, read_table(spark, out_root, name), read_table(spark, quarantine, table))
+            clean, quarantined = clean_copy(table, raws[table])
+            return _count_row(table, raws[table], publish_table(clean, f"{database}.{table}", root),
+                              publish_table(quarantined, f"{database}_quarantine.{table}", root))
         return run
 
     counts = run_concurrently({table: task(table) for table in SCHEMAS})

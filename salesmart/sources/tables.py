@@ -72,12 +72,16 @@ def source_scan(spark: SparkSession, location: str, table: str, fmt: str = "parq
                 validate: bool = False) -> DataFrame:
     """Read one raw table from ``location`` with its declared schema.
 
+    ``location`` is a folder or, with the format ``catalog``, a database.
+
     By default the declared schema is given to the reader, so no file footer is
     opened to infer one and only the projected columns are ever read. With
     ``validate`` the files' own schema is inferred and checked against the
     declaration first (``SchemaMismatch`` on a missing or unreadable column).
     """
     schema = ALL_SCHEMAS[table]
+    if fmt == "catalog":
+        return conform(spark.table(f"{location}.{table}"), schema, table)
     path = table_location(location, table, fmt)
     if validate:
         return conform(spark.read.format(fmt).load(path), schema, table)
@@ -114,5 +118,8 @@ class Sources:
 
 
 def load_sources(spark: SparkSession, location: str, fmt: str = "parquet", validate: bool = False) -> Sources:
-    """The nine tables of one folder holding ``<table>.<fmt>`` for each, read on demand."""
+    """The nine tables of one folder holding ``<table>.<fmt>`` for each, read on demand.
+
+    With the format ``catalog``, ``location`` names a database that holds them.
+    """
     return Sources(lambda table: source_scan(spark, location, table, fmt, validate))

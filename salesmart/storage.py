@@ -1,4 +1,4 @@
-"""Where jobs keep checkpoints and the tables they write.
+"""Where jobs keep checkpoints and the folders they write.
 
 Everything goes under the shared folder the session names in
 ``spark.checkpoint.dir``, so that a lost executor never takes data with it.
@@ -14,9 +14,6 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 
-_MARKERS = "_finished"
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, set up for ``DataFrame.checkpoint``."""
     sc = spark.sparkContext
@@ -61,64 +58,6 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
 
 
-def _file_names(fs, folder) -> list[str]:
-    return sorted(n for n in (st.getPath().getName() for st in fs.listStatus(folder)) if n[:1] not in "._") \
-        if fs.exists(folder) else []
-
-
-def latest_file(spark: SparkSession, folder: str) -> str | None:
-    """Content of the file that ``write_numbered`` added to ``folder`` last, if any."""
-    fs, p = _fs(spark, folder)
-    names = _file_names(fs, p)
-    if not names:
-        return None
-    stream = fs.open(_fs(spark, f"{folder}/{names[-1]}")[1])
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
-
-
-def write_numbered(spark: SparkSession, folder: str, content: str) -> None:
-    """Add a small text file to ``folder``, numbered after those in it.
-
-    It is written under a hidden name and moved when complete, so it appears
-    whole or not at all; of two writers at once, one fails.
-    """
-    fs, p = _fs(spark, folder)
-    names = _file_names(fs, p)
-    number = int(names[-1]) + 1 if names else 1
-    hidden, target = (_fs(spark, f"{folder}/{name}")[1] for name in (f".{uuid.uuid4().hex}", f"{number:012d}"))
-    stream = fs.create(hidden, False)
-    stream.write(bytearray(content.encode()))
-    stream.close()
-    if fs.exists(target) or not fs.rename(hidden, target):
-        raise OSError(f"could not write {target}")
-
-
-def publish_table(df, root: str, name: str, partition_by=(), fmt: str = "parquet") -> str:
-    """Write ``df`` as table ``<root>/<name>``, replacing an earlier version whole.
-
-    Every version has a folder of its own. Once its rows are written, an empty
-    marker file naming it is created, which is a single step on any store; the
-    latest marker decides what ``read_table`` opens. So readers see the old table
-    or the new one, a reader of the old one finishes on it, and a run stopped
-    before the marker changes nothing. Old versions are left to the deployment
-    to clear, as only it knows when their last reader is done. Returns the
-    folder of the new version.
-    """
-    spark = df.sparkSession
-    table = f"{root.rstrip('/')}/{name}"
-    version = f"{len(_versions(spark, table)) + 1:09d}-{uuid.uuid4().hex}"
-    writer = df.write.format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(f"{table}/{version}")
-    fs, marker = _fs(spark, f"{table}/{_MARKERS}/{version}")
-    fs.create(marker, False).close()
-    return f"{table}/{version}"
-
-
 def write_once(df, root: str, name: str) -> DataFrame:
     """Write ``df`` as the Parquet folder ``<root>/<name>``, which must not exist yet, and read it back.
 
@@ -134,21 +73,6 @@ def write_once(df, root: str, name: str) -> DataFrame:
     return spark.read.parquet(target.toString())
 
 
-def _versions(spark: SparkSession, table: str) -> list[str]:
-    """Finished versions of a published table, oldest first."""
-    fs, markers = _fs(spark, f"{table}/{_MARKERS}")
-    return sorted(st.getPath().getName() for st in fs.listStatus(markers)) if fs.exists(markers) else []
-
-
-def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet"):
-    """The latest finished version of a published table."""
-    table = f"{root.rstrip('/')}/{name}"
-    versions = _versions(spark, table)
-    if not versions:
-        raise FileNotFoundError(f"no finished version of {table}")
-    return spark.read.format(fmt).load(f"{table}/{versions[-1]}")
-
-
 def run_concurrently(tasks: dict, workers: int = 4) -> dict:
     """Run independent Spark jobs from a few driver threads; ``{name: callable}`` to results.
 

@@ -1,29 +1,17 @@
-"""The order line feed as a stream: deduplication, quarantine and the sales fact.
+"""The order line feed as a stream that writes each line once.
 
-* ``LineDedup`` uses Structured Streaming's own deduplication: the state store
-  remembers every order_line_id seen (no watermark, since a copy may arrive at
-  any delay) and the file sink commits each batch's files exactly once.
-* ``RejectedLines`` and ``FactRefresh`` read the line and header feeds as one
-  stream, so that a batch sees headers and lines in a single consistent step:
-  a line whose header has not arrived yet is held, and released when it does.
-  Their tables are partitioned into blocks of order_id, so a batch rewrites only
-  the blocks of the orders it carries.
+Structured Streaming's own deduplication remembers every order_line_id seen in the
+state store (no watermark, since a copy may arrive at any delay), and the file sink
+commits each batch's files exactly once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from salesmart.operators.upsert import BLOCK_COLUMN, key_block, merge_blocks, read_blocks, read_keyed, upsert_latest
-from salesmart.plans.model import FACT_COLUMNS, LINE_COLUMNS, fact_from
-from salesmart.sources.tables import source_scan
+from salesmart.plans.model import LINE_COLUMNS
 from salesmart.streaming.feeds import run_to_end, table_stream
 
-ORDER_BLOCK = 100_000
-FACT_LINE_COLUMNS = ["order_id", "order_line_id", "product_id", "order_qty", "unit_price", "unit_price_discount"]
-FACT_HEADER_COLUMNS = ["order_id", "revision_number", "territory_id", "customer_id", "order_date", "ship_date"]
-
 
 class LineDedup:
     """Each order line written once to ``<root>/lines``."""
@@ -41,142 +29,3 @@ class LineDedup:
     def lines(self, spark: SparkSession) -> DataFrame:
         # The sink's commit log lists only the files of completed batches.
         return spark.read.parquet(f"{self.root}/lines").select(*LINE_COLUMNS)
-
-
-def tag_feed(df: DataFrame, kind: str, columns: list[str], all_columns: list[str], types: dict) -> DataFrame:
-    """Rows of one feed as ``kind`` plus ``all_columns``; columns it lacks are typed nulls."""
-    return df.select(F.lit(kind).alias("kind"),
-                     *[F.col(c) if c in columns else F.lit(None).cast(types[c]).alias(c) for c in all_columns])
-
-
-def lines_and_headers(spark: SparkSession, location: str, line_columns: list[str], header_columns: list[str],
-                      files_per_batch: int | None = None) -> DataFrame:
-    """Both feeds as one stream of rows tagged ``kind`` = 'line' or 'header'."""
-    lines = table_stream(spark, location, "order_lines", files_per_batch)
-    headers = table_stream(spark, location, "order_headers", files_per_batch)
-    types = {f.name: f.dataType for f in list(lines.schema.fields) + list(headers.schema.fields)}
-    columns = list(dict.fromkeys(line_columns + header_columns))
-    return (tag_feed(lines, "line", line_columns, columns, types)
-            .unionByName(tag_feed(headers, "header", header_columns, columns, types)))
-
-
-class RejectedLines:
-    """Lines without a header or with an unknown product, kept under ``root``.
-
-    Tables: ``headers`` (order ids seen), ``held`` (lines waiting for their
-    header, marked released once it arrives) and ``quarantine`` (lines with a
-    header and an unknown product). Lines still held at the end have no header.
-    """
-
-    def __init__(self, root: str, location: str, order_block: int = ORDER_BLOCK):
-        self.root = root.rstrip("/")
-        self.location = location
-        self.order_block = order_block
-
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        block = key_block("order_id", self.order_block)
-        batch = batch.checkpoint(eager=True)
-        headers = batch.where(F.col("kind") == "header").select("order_id").distinct()
-        lines = batch.where(F.col("kind") == "line").select("order_line_id", "order_id", "product_id").distinct()
-        upsert_latest(headers, self.path("headers"), "order_id", None, self.order_block)
-        header_blocks = [r[0] for r in headers.select(block).distinct().collect()]
-        held = read_blocks(spark, self.path("held"), header_blocks)
-        candidates = lines.withColumn("from_held", F.lit(False))
-        if held is not None:
-            released = (held.where(F.col("state") == 0).join(headers, "order_id", "left_semi")
-                        .select("order_line_id", "order_id", "product_id", F.lit(True).alias("from_held")))
-            # A copy that arrives with its header releases the held line as well.
-            candidates = (candidates.unionByName(released).groupBy("order_line_id", "order_id", "product_id")
-                          .agg(F.max("from_held").alias("from_held")))
-        candidates = candidates.withColumn(BLOCK_COLUMN, block).checkpoint(eager=True)
-        blocks = [r[0] for r in candidates.select(BLOCK_COLUMN).distinct().collect()]
-        if not blocks:
-            return
-        known = read_blocks(spark, self.path("headers"), blocks)
-        known = (known.select("order_id") if known is not None
-                 else spark.createDataFrame([], "order_id long")).withColumn("_h", F.lit(True))
-        products = source_scan(spark, self.location, "products").select("product_id").withColumn("_p", F.lit(True))
-        resolved = (candidates.drop(BLOCK_COLUMN).join(known, "order_id", "left").join(products, "product_id", "left")
-                    .select("order_line_id", "order_id", "product_id", "from_held",
-                            F.col("_h").isNotNull().alias("has_header"),
-                            F.col("_p").isNotNull().alias("known_product"))
-                    .checkpoint(eager=True))
-        # Quarantine first, then the held table, so a replay finds every line in one of them.
-        upsert_latest(resolved.where("has_header AND NOT known_product")
-                      .select("order_line_id", "order_id", "product_id", F.lit("unknown_product").alias("reason")),
-                      self.path("quarantine"), "order_line_id", None, self.order_block, block_key="order_id")
-        # state 0 = held, 1 = released; the higher state wins, so a released line is never held again.
-        upsert_latest(resolved.where("NOT has_header OR from_held")
-                      .select("order_line_id", "order_id", "product_id",
-                              F.when(F.col("has_header"), 1).otherwise(0).alias("state")),
-                      self.path("held"), "order_line_id", "state", self.order_block, block_key="order_id")
-
-    def run(self, spark: SparkSession, files_per_batch: int | None = None) -> None:
-        stream = lines_and_headers(spark, self.location, ["order_line_id", "order_id", "product_id"], ["order_id"],
-                                   files_per_batch)
-        query = (stream.writeStream.foreachBatch(self.apply).option("checkpointLocation", self.path("_checkpoint"))
-                 .trigger(availableNow=True).start())
-        run_to_end(query)
-
-    def rejected(self, spark: SparkSession) -> DataFrame:
-        """Quarantined lines, and lines still held (no header ever arrived)."""
-        columns = ["order_line_id", "order_id", "product_id", "reason"]
-        out = spark.createDataFrame([], "order_line_id long, order_id long, product_id long, reason string")
-        quarantine, held = (read_blocks(spark, self.path(name)) for name in ("quarantine", "held"))
-        if quarantine is not None:
-            out = out.unionByName(quarantine.select(*columns))
-        if held is not None:
-            out = out.unionByName(held.where(F.col("state") == 0).withColumn("reason", F.lit("no_header")).select(*columns))
-        return out.orderBy("order_line_id")
-
-
-class FactRefresh:
-    """The line-grain sales fact kept under ``<root>/fact``, with ``<root>/current`` headers.
-
-    Both tables use the same order_id blocks. A batch upserts its headers, then
-    rewrites each fact block that holds one of its lines or orders: the block's
-    lines, with the batch's new lines added once, are joined again to the
-    current headers of that block. A late header therefore fills in lines
-    already written, and a higher revision replaces the earlier values.
-    """
-
-    def __init__(self, root: str, location: str, order_block: int = ORDER_BLOCK):
-        self.root = root.rstrip("/")
-        self.location = location
-        self.order_block = order_block
-
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        block = key_block("order_id", self.order_block)
-        batch = batch.checkpoint(eager=True)
-        headers = batch.where(F.col("kind") == "header").select(*FACT_HEADER_COLUMNS)
-        lines = batch.where(F.col("kind") == "line").select(*FACT_LINE_COLUMNS)
-        upsert_latest(headers, self.path("current"), "order_id", "revision_number", self.order_block)
-
-        def merge(existing, staged, blocks):
-            new_lines = staged.select(*FACT_LINE_COLUMNS)
-            all_lines = new_lines if existing is None else existing.select(*FACT_LINE_COLUMNS).unionByName(new_lines)
-            current = read_blocks(spark, self.path("current"), blocks)
-            if current is None:
-                current = spark.createDataFrame([], headers.schema)
-            fact = fact_from(all_lines.dropDuplicates(["order_line_id"]), current.select(*FACT_HEADER_COLUMNS))
-            return fact.withColumn(BLOCK_COLUMN, block)
-
-        merge_blocks(lines, self.path("fact"), block, merge,
-                     extra_blocks=headers.select(block.alias(BLOCK_COLUMN)))
-
-    def run(self, spark: SparkSession, files_per_batch: int | None = None) -> None:
-        stream = lines_and_headers(spark, self.location, FACT_LINE_COLUMNS, FACT_HEADER_COLUMNS, files_per_batch)
-        query = (stream.writeStream.foreachBatch(self.apply).option("checkpointLocation", self.path("_checkpoint"))
-                 .trigger(availableNow=True).start())
-        run_to_end(query)
-
-    def fact(self, spark: SparkSession) -> DataFrame:
-        return read_keyed(spark, self.path("fact"), FACT_COLUMNS)

@@ -1,7 +1,7 @@
 """Streaming jobs end equal to their batch queries, whatever the batching, restarts and replays.
 
 The feeds are the odd tables (nulls, repeated rows, several revisions per
-order) cut into files in a shuffled order, so lines arrive before their
+order) cut into files in a shuffled order, so lines and parcels arrive before their
 headers and lower revisions after higher ones. Each stream is stopped after
 part of the files and restarted with the rest.
 """
@@ -19,21 +19,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.plans import model, quality, rfm
-from salesmart.sources.schemas import SCHEMAS
+from salesmart.sources.schemas import SCHEMAS, SHIPMENTS
 from salesmart.sources.tables import Sources, load_sources
 from salesmart.storage import fresh_folder
-from salesmart.streaming.lines import (FACT_HEADER_COLUMNS, FACT_LINE_COLUMNS, FactRefresh, LineDedup,
-                                      RejectedLines, tag_feed)
-from salesmart.streaming.orders import OrderStream
+from salesmart.streaming.lines import LineDedup
+from salesmart.streaming.sales import SalesFeeds
 
 ODD = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
 PARTS = 6
+FEEDS = ("order_headers", "order_lines", "shipments")
+AS_OF = dt.date(2025, 7, 1)
 
 
-def _write_parts(src_folder, feed, table, parts, first, last, seed):
-    rows = pq.read_table(os.path.join(src_folder, f"{table}.parquet"))
-    order = np.random.default_rng(seed).permutation(rows.num_rows)
-    chunks = np.array_split(order, parts)
+def _write_parts(feed, table, first, last, seed):
+    rows = pq.read_table(os.path.join(ODD, f"{table}.parquet"))
+    chunks = np.array_split(np.random.default_rng(seed).permutation(rows.num_rows), PARTS)
     out = os.path.join(feed, f"{table}.parquet")
     os.makedirs(out, exist_ok=True)
     for i in range(first, last):
@@ -44,15 +44,12 @@ def _write_parts(src_folder, feed, table, parts, first, last, seed):
 def feed(tmp_path):
     """A feed folder holding the first half of each feed; ``more()`` adds the rest."""
     folder = str(tmp_path / "feed")
-    os.makedirs(folder)
-    products = pq.read_table(os.path.join(ODD, "products.parquet"))
-    pq.write_table(products, os.path.join(folder, "products.parquet"))
-    for seed, table in enumerate(("order_headers", "order_lines")):
-        _write_parts(ODD, folder, table, PARTS, 0, PARTS // 2, seed)
+    for seed, table in enumerate(FEEDS):
+        _write_parts(folder, table, 0, PARTS // 2, seed)
 
     def more():
-        for seed, table in enumerate(("order_headers", "order_lines")):
-            _write_parts(ODD, folder, table, PARTS, PARTS // 2, PARTS, seed)
+        for seed, table in enumerate(FEEDS):
+            _write_parts(folder, table, PARTS // 2, PARTS, seed)
 
     return folder, more
 
@@ -63,35 +60,69 @@ def _same(got, want):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_order_stream_matches_batch_after_restart(spark, feed):
+def _daily(orders):
+    return (orders.groupBy(F.to_date("order_date").alias("order_day"))
+            .agg(F.count("*").alias("orders"), F.sum("total_due").cast("decimal(38,4)").alias("revenue")))
+
+
+def _late(headers, shipments):
+    """Late orders in plain Python: {order_id: (customer_id, booked day, first parcel, days late)}."""
+    current, first = {}, {}
+    for r in headers.collect():
+        if r.order_id not in current or r.revision_number > current[r.order_id].revision_number:
+            current[r.order_id] = r
+    for r in shipments.collect():
+        first[r.order_id] = min(first.get(r.order_id, r.ship_date), r.ship_date)
+    out = {}
+    for order_id, r in current.items():
+        if r.ship_date is None or r.ship_date.date() >= AS_OF:
+            continue
+        sent, booked = first.get(order_id), r.ship_date.date()
+        if sent is None or sent.date() > booked:
+            out[order_id] = (r.customer_id, booked, sent, sent and (sent.date() - booked).days)
+    return out
+
+
+def _check_all(spark, feeds, src):
+    orders = model.current_headers(src)
+    _same(feeds.current_orders(spark), orders)
+    _same(feeds.daily_revenue(spark), _daily(orders))
+    _same(feeds.fact(spark), model.fact_sales(src))
+    _same(feeds.rejected_lines(src.products), quality.rejected_order_lines(src))
+    late = {r[0]: tuple(r)[1:] for r in feeds.late_shipments(spark, AS_OF).collect()}
+    assert late == _late(src.order_headers, src.shipments)
+    return late
+
+
+def test_feeds_match_batch_after_restarts(spark, feed):
     folder, more = feed
-    stream = OrderStream(fresh_folder(spark, "test-order-stream"))
-    stream.run(spark, folder, files_per_batch=1)
-    assert stream.compact(spark) == PARTS // 2 - 1
+    root, src = fresh_folder(spark, "test-feeds"), load_sources(spark, ODD)
+    SalesFeeds(root).run(spark, folder, files_per_batch=1)
+    SalesFeeds(root).compact(spark)
     more()
-    stream.run(spark, folder, files_per_batch=1)
-    orders = model.current_headers(load_sources(spark, ODD))
-    _same(stream.current_orders(spark), orders.select(*stream.current_orders(spark).columns))
-    daily = (orders.groupBy(F.to_date("order_date").alias("order_day"))
-             .agg(F.count("*").alias("orders"), F.sum("total_due").cast("decimal(38,4)").alias("revenue")))
-    _same(stream.daily_revenue(spark), daily)
-    _same(stream.customer_rfm(spark), rfm.rfm_metrics(orders))
-
-
-def test_order_stream_replayed_batch_changes_nothing(spark):
-    headers = load_sources(spark, ODD).order_headers
-    first, second = headers.randomSplit([0.5, 0.5], seed=3)
-    stream = OrderStream(fresh_folder(spark, "test-order-replay"))
-    stream.apply(first, 0)
-    stream.apply(second, 1)
-    stream.compact(spark)
-    stream.apply(second, 1)  # replay after a stop
-    stream.apply(first, 2)   # the same rows arriving again as a new batch
-    orders = model.current_headers(load_sources(spark, ODD))
-    daily = (orders.groupBy(F.to_date("order_date").alias("order_day"))
-             .agg(F.count("*").alias("orders"), F.sum("total_due").cast("decimal(38,4)").alias("revenue")))
-    _same(stream.daily_revenue(spark), daily)
-    _same(stream.customer_rfm(spark), rfm.rfm_metrics(orders))
+    feeds = SalesFeeds(root)  # a restarted job knows only the folder
+    feeds.run(spark, folder, files_per_batch=2)
+    assert len(_check_all(spark, feeds, src)) > 20
+    feeds.run(spark, folder)  # nothing new
+    feeds.compact(spark)
+    _check_all(spark, feeds, src)
+
+
+def test_no_rows_yet(spark):
+    feeds = SalesFeeds(fresh_folder(spark, "test-feeds"))
+    feeds.compact(spark)
+    assert feeds.daily_revenue(spark).collect() == [] == feeds.late_shipments(spark).collect()
+
+
+def test_a_stopped_batch_leaves_nothing_behind(spark):
+    feeds, lines = SalesFeeds(fresh_folder(spark, "test-feeds")), load_sources(spark, ODD).order_lines
+    broken = lines.withColumn("order_qty", F.expr("order_qty div (order_line_id - order_line_id)"))
+    with pytest.raises(Exception):
+        feeds.lines.append(broken, 0)
+    assert feeds.lines.rows(spark).count() == 0
+    feeds.lines.append(lines, 0)
+    feeds.lines.append(lines, 0)  # the replay
+    assert feeds.lines.rows(spark).count() == lines.count()
 
 
 def test_line_dedup_matches_clean_lines_after_restart(spark, feed):
@@ -103,103 +134,48 @@ def test_line_dedup_matches_clean_lines_after_restart(spark, feed):
     _same(job.lines(spark), model.clean_lines(load_sources(spark, ODD).order_lines))
 
 
-def test_rejected_lines_release_late_headers(spark, feed):
-    folder, more = feed
-    job = RejectedLines(fresh_folder(spark, "test-rejected"), folder)
-    job.run(spark, files_per_batch=1)
-    more()
-    job.run(spark, files_per_batch=1)
-    src = load_sources(spark, ODD)
-    _same(job.rejected(spark), quality.rejected_order_lines(src))
-
-
-def test_fact_refresh_matches_fact_sales(spark, feed):
-    folder, more = feed
-    job = FactRefresh(fresh_folder(spark, "test-fact"), folder)
-    job.run(spark, files_per_batch=1)
-    more()
-    job.run(spark, files_per_batch=1)
-    _same(job.fact(spark), model.fact_sales(load_sources(spark, ODD)))
-
-
-@pytest.mark.parametrize("seed", [7, 8])
-def test_revisions_that_move_orders_are_withdrawn(spark, seed):
-    rnd = random.Random(seed)
-    # Made-up headers: each order has up to four revisions, and a revision may move
-    # the order to another customer and another day or change its total.
-    rows = []
-    for order_id in range(1, 120):
-        for rev in range(1, rnd.randint(1, 4) + 1):
-            day = dt.datetime(2024, 1, 1) + dt.timedelta(days=rnd.randint(0, 40))
-            total = Decimal(rnd.randint(1, 99999)) / 100
-            rows.append((order_id, rev, day, day, None, 5, True, None, f"AC{order_id}", rnd.randint(1, 15), None,
-                         rnd.randint(1, 3), 1, total, Decimal("0"), Decimal("0"), total, None, day))
-    rows = rows + rnd.sample(rows, 20)  # exact copies
-    rnd.shuffle(rows)
-    headers = spark.createDataFrame(rows, SCHEMAS["order_headers"])
-    parts = headers.randomSplit([1.0] * 4, seed=seed)
-    stream = OrderStream(fresh_folder(spark, "test-order-moves"))
-    for i, part in enumerate(parts):
-        stream.apply(part, i)
-    stream.apply(parts[2], 2)  # replay
-    orders = model.current_orders(headers)
-    daily = (orders.groupBy(F.to_date("order_date").alias("order_day"))
-             .agg(F.count("*").alias("orders"), F.sum("total_due").cast("decimal(38,4)").alias("revenue")))
-    _same(stream.daily_revenue(spark), daily)
-    _same(stream.customer_rfm(spark), rfm.rfm_metrics(orders))
-
-
 def _made_up_feeds(spark, seed):
-    """Made-up header revisions and order lines, with copies, unknown orders and unknown products."""
+    """Made-up rows: revisions move orders to other customers, days and totals; some orders never get a header."""
     rnd = random.Random(seed)
+    start = dt.datetime(2024, 2, 1)
     known = sorted(r.product_id for r in load_sources(spark, ODD).products.select("product_id").collect())[:15]
-    product_ids = known + [900001, 900002]
-    headers, lines = [], []
+    headers, lines, parcels = [], [], []
     for order_id in range(1, 80):
-        for rev in range(1, rnd.randint(1, 3) + 1):
-            day = dt.datetime(2024, 2, 1) + dt.timedelta(days=rnd.randint(0, 30))
+        for rev in range(1, rnd.randint(1, 4) + 1):
+            day = start + dt.timedelta(days=rnd.randint(0, 30))
+            booked = rnd.choice([None, day + dt.timedelta(days=7)])
             total = Decimal(rnd.randint(1, 9999)) / 100
-            headers.append((order_id, rev, day, day, day, 5, False, None, f"AC{order_id}", rnd.randint(1, 9), None,
+            headers.append((order_id, rev, day, day, booked, 5, False, None, f"AC{order_id}", rnd.randint(1, 9), None,
                             rnd.randint(1, 4), 1, total, Decimal("0"), Decimal("0"), total, None, day))
     for line_id in range(1, 300):
-        order_id = rnd.randint(1, 95)  # orders above 79 never get a header
         price = Decimal(rnd.randint(100, 99999)) / 100
-        lines.append((order_id, line_id, None, rnd.randint(1, 5), rnd.choice(product_ids), 1, price,
-                      Decimal(rnd.choice(["0", "0.05", "0.1"])), price, dt.datetime(2024, 3, 1)))
-    lines = lines + rnd.sample(lines, 30)
-    return (spark.createDataFrame(headers, SCHEMAS["order_headers"]),
-            spark.createDataFrame(lines, SCHEMAS["order_lines"]))
+        lines.append((rnd.randint(1, 95), line_id, None, rnd.randint(1, 5), rnd.choice([*known, 900001, 900002]), 1, price,
+                      Decimal(rnd.choice(["0", "0.05", "0.1"])), price, start))
+    for parcel_id in range(1, 150):
+        sent = start + dt.timedelta(minutes=rnd.randint(0, 60 * 24 * 50))
+        parcels.append((parcel_id, rnd.randint(1, 95), None, sent, sent))
+    tables = {"order_headers": (headers, SCHEMAS["order_headers"]), "order_lines": (lines, SCHEMAS["order_lines"]),
+              "shipments": (parcels, SHIPMENTS)}
+    out = {}
+    for name, (rows, schema) in tables.items():
+        rows += rnd.sample(rows, 20)  # exact copies
+        rnd.shuffle(rows)
+        out[name] = spark.createDataFrame(rows, schema)
+    return out
 
 
 @pytest.mark.parametrize("seed", [3, 4])
-def test_fact_refresh_follows_revisions_in_any_batching(spark, seed):
-    headers, lines = _made_up_feeds(spark, seed)
-    types = {f.name: f.dataType for f in list(lines.schema.fields) + list(headers.schema.fields)}
-    columns = list(dict.fromkeys(FACT_LINE_COLUMNS + FACT_HEADER_COLUMNS))
-    feed = (tag_feed(lines, "line", FACT_LINE_COLUMNS, columns, types)
-            .unionByName(tag_feed(headers, "header", FACT_HEADER_COLUMNS, columns, types)))
-    job = FactRefresh(fresh_folder(spark, "test-fact-moves"), ODD)
-    parts = feed.randomSplit([1.0] * 5, seed=seed)
-    for i, part in enumerate(parts):
-        job.apply(part, i)
-    job.apply(parts[1], 1)  # replay
-    want = model.fact_from(model.clean_lines(lines.select(*FACT_LINE_COLUMNS)), model.current_orders(headers))
-    _same(job.fact(spark), want)
-
-
-@pytest.mark.parametrize("seed", [5, 6])
-def test_rejected_lines_in_any_batching(spark, seed):
-    headers, lines = _made_up_feeds(spark, seed)
-    line_cols, header_cols = ["order_line_id", "order_id", "product_id"], ["order_id"]
-    types = {f.name: f.dataType for f in list(lines.schema.fields) + list(headers.schema.fields)}
-    columns = list(dict.fromkeys(line_cols + header_cols))
-    feed = (tag_feed(lines, "line", line_cols, columns, types)
-            .unionByName(tag_feed(headers, "header", header_cols, columns, types)))
-    job = RejectedLines(fresh_folder(spark, "test-rejected-random"), ODD)
-    parts = feed.randomSplit([1.0] * 5, seed=seed)
-    for i, part in enumerate(parts):
-        job.apply(part, i)
-    job.apply(parts[3], 3)  # replay
+def test_any_batching_and_replay_gives_the_same(spark, seed):
+    tables = _made_up_feeds(spark, seed)
+    feeds = SalesFeeds(fresh_folder(spark, "test-feeds"))
+    for log in (feeds.headers, feeds.lines, feeds.shipments):
+        parts = tables[log.table].randomSplit([1.0] * 4, seed=seed)
+        for i, part in enumerate(parts):
+            log.append(part, i)
+            if i == 2:
+                feeds.compact(spark)
+        log.append(parts[1], 1)  # replay after a stop
+        log.append(parts[0], 4)  # the same rows arriving again
     src = load_sources(spark, ODD)
-    want = quality.rejected_order_lines(Sources(lambda t: getattr(src, t), order_lines=lines, order_headers=headers))
-    _same(job.rejected(spark), want)
+    assert _check_all(spark, feeds, Sources(lambda table: getattr(src, table), **tables))
+    _same(rfm.rfm_metrics(feeds.current_orders(spark)), rfm.rfm_metrics(model.current_orders(tables["order_headers"])))
