@@ -14,7 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.catalog import publish_table, refresh_table
-from salesmart.plans import approx, buying, customers, kpis, learned, model, publish, quality, rfm, sales, warehouse
+from salesmart.plans import (
+    approx,
+    baskets,
+    buying,
+    cube,
+    customers,
+    duplicates,
+    kpis,
+    learned,
+    model,
+    profile,
+    publish,
+    quality,
+    rfm,
+    sales,
+    warehouse,
+)
 from salesmart.sources import ingest
 from salesmart.sources.tables import load_sources
 from salesmart.storage import fresh_folder
@@ -131,6 +147,18 @@ def ship_time_profile(spark, location):
     return buying.ship_time_profile(_src(spark, location))
 
 
+def revenue_as_known(spark, location):
+    return buying.revenue_as_known(_src(spark, location), dt.date(2022, 2, 1), AS_OF)
+
+
+def order_total_allocation(spark, location):
+    return buying.order_total_allocation(_src(spark, location))
+
+
+def products_bought_together(spark, location):
+    return baskets.products_bought_together(_src(spark, location))
+
+
 # ------------------------------------------------------------------ customers and RFM
 
 def lapsed_customers(spark, location):
@@ -157,6 +185,14 @@ def customer_revenue_deciles(spark, location):
     return customers.customer_revenue_deciles(_orders(spark, location))
 
 
+def time_to_lapse(spark, location):
+    return customers.time_to_lapse(_src(spark, location), AS_OF)
+
+
+def duplicate_customers(spark, location):
+    return duplicates.duplicate_customers(_src(spark, location))
+
+
 def rfm_metrics(spark, location):
     return rfm.rfm_metrics(_orders(spark, location), AS_OF)
 
@@ -271,6 +307,10 @@ def period_segment_revenue(spark, location):
 
 # ------------------------------------------------------------------ data quality
 
+def profile_sources(spark, location):
+    return profile.profile_sources(_src(spark, location))
+
+
 def orphan_customers(spark, location):
     return quality.orphan_customers(_src(spark, location))
 
@@ -383,6 +423,11 @@ def incremental_mart_refresh(spark, location):
     return publish.incremental_refresh(_src(spark, location), dt.date(2025, 4, 1), root, database, AS_OF)
 
 
+def sales_cube(spark, location):
+    cells = publish_table(cube.sales_cells(_src(spark, location)), "marts.sales_cells", fresh_folder(spark, "marts"))
+    return cube.all_subtotals(cells)
+
+
 def refresh_reports(spark, location):
     return publish.refresh_reports(_src(spark, location), fresh_folder(spark, "reports"), "reports", AS_OF)
 
@@ -452,3 +497,11 @@ def lapse_risk_model(spark, location):
 
 def revenue_forecast(spark, location):
     return learned.revenue_forecast(learned.monthly_net_sales(model.fact_sales(_src(spark, location))))
+
+
+def product_recommendations(spark, location):
+    return baskets.product_recommendations(_src(spark, location), dt.date(2025, 1, 1), n=5)
+
+
+def customer_value_forecast(spark, location):
+    return learned.customer_value_forecast(_orders(spark, location), dt.date(2025, 1, 1))

@@ -1,6 +1,6 @@
-"""Learned views of customers and sales: RFM clusters, lapse risk and a revenue forecast.
+"""Learned views of customers and sales: RFM clusters, lapse risk, customer value and a revenue forecast.
 
-All three fit Spark ML estimators whose training passes are distributed
+All of them fit Spark ML estimators whose training passes are distributed
 aggregations (k-means|| with per-iteration partial sums, logistic regression
 and least squares by tree-aggregated gradients or normal equations), so no
 training set is gathered on the driver; only the fitted parameters are.
@@ -134,6 +134,45 @@ def lapse_risk_model(orders: DataFrame, accounts: DataFrame, train_year: int = 2
             .orderBy(F.desc("lapse_probability"), "customer_id"))
 
 
+# ------------------------------------------------------------------ customer value
+
+VALUE_FEATURES = ["spend", "half_year", "same_season", "year", "orders", "days_since"]
+
+
+def value_features(orders: DataFrame, day: dt.date) -> DataFrame:
+    """What is known of each customer before ``day``, and its ``spend_next`` in the half-year from then on."""
+    start = lambda months: _ts(dt.date(day.year + (day.month - 1 - months) // 12, (day.month - 1 - months) % 12 + 1, day.day))
+    date, due = F.col("order_date"), F.col("total_due").cast("double")
+    within = lambda since, until: F.sum(F.when((date >= since) & (date < until), due).otherwise(0.0))
+    return orders.groupBy("customer_id").agg(
+        within(_ts(dt.date(1900, 1, 1)), _ts(day)).alias("spend"), within(start(6), _ts(day)).alias("half_year"),
+        within(start(12), start(6)).alias("same_season"), within(start(12), _ts(day)).alias("year"),
+        F.count_if(date < _ts(day)).cast("double").alias("orders"),
+        F.datediff(F.lit(day), F.to_date(F.max(F.when(date < _ts(day), date)))).cast("double").alias("days_since"),
+        within(_ts(day), start(-6)).alias("spend_next")).where(F.col("orders") > 0)
+
+
+def customer_value_forecast(orders: DataFrame, before: dt.date) -> DataFrame:
+    """What each customer will spend in the half-year from ``before`` on, learned from the orders before it.
+
+    A linear model learns from the same half-year one year earlier how spending
+    follows from the history known then.
+    """
+    checkpoint_root(orders.sparkSession)
+    known = (orders.where(F.col("order_date") < _ts(before)).select("customer_id", "order_date", "total_due")
+             .checkpoint(eager=True))
+    vectors = VectorAssembler(inputCols=VALUE_FEATURES, outputCol="_features")
+    now = vectors.transform(value_features(known, before))
+    past = vectors.transform(value_features(known, before.replace(year=before.year - 1)))
+    if past.isEmpty():
+        expected = F.col("half_year")
+    else:
+        now = LinearRegression(featuresCol="_features", labelCol="spend_next", predictionCol="_expected",
+                               regParam=0.01).fit(past).transform(now)
+        expected = F.col("_expected")
+    return now.select("customer_id", F.greatest(expected, F.lit(0.0)).alias("expected_revenue"))
+
+
 # ------------------------------------------------------------------ revenue forecast
 
 def monthly_net_sales(fact: DataFrame) -> DataFrame:
