@@ -16,6 +16,7 @@ import math
 from array import array
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,8 @@ from salesmart.llm.tables import read_corpus
 MODEL = "piece_bpe_32k.model"
 SAMPLES = 2
 
-_REMEMBERED_STEPS = 2_000_000  # about 50 bytes each
+_REMEMBERED_STEPS = 3_000_000  # about 30 bytes each
+_COMMON_LETTERS = 48
 _FAR, _FAR_NOISE = 100.0, 45.0
 
 
@@ -56,34 +58,51 @@ class Lattice:
             ends[node] = (sp.piece_to_id(piece), -math.log(rank + 2))
         self.branch = np.array(sorted(branches), np.int64)
         self.child = np.array([branches[k] for k in self.branch.tolist()], np.int64)
-        self.end_piece, self.weight = np.full(len(branches) + 1, -1, np.int64), np.zeros(len(branches) + 1)
+        # Branches by the commonest letters are looked up in a table, others are searched for.
+        of_letter = self.branch % len(self.letters)
+        common = np.argsort(-np.bincount(of_letter, minlength=len(self.letters)), kind="stable")[:_COMMON_LETTERS]
+        self.column = np.full(len(self.letters), -1, np.int32)
+        self.column[common] = np.arange(len(common))
+        self.table = np.full((len(branches) + 1, len(common)), -1, np.int32)
+        tabled = self.column[of_letter] >= 0
+        self.table[self.branch[tabled] // len(self.letters), self.column[of_letter[tabled]]] = self.child[tabled]
+        self.end_piece, self.weight = np.full(len(branches) + 1, -1, np.int32), np.zeros(len(branches) + 1)
         self.end_piece[list(ends)] = [number for number, _ in ends.values()]
         self.weight[list(ends)] = [weight for _, weight in ends.values()]
         self.reset()
 
     def reset(self) -> None:
         self.start: dict[str, int] = {}
-        self.first = array("q", [0])  # node -> its first step; one more than nodes
+        self.first = array("i", [0])  # node -> its first step; one more than nodes
         self.share, self.log_share = array("d"), array("d")
-        self.to, self.piece, self.fan = array("q"), array("q"), array("q")  # fan: steps from the same node
+        self.to, self.piece, self.fan = array("i"), array("i"), array("i")  # fan: steps from the same node
         self.unwritten: list[list[int]] = []  # byte pieces of characters the model has no piece for
 
+    def _child(self, node: np.ndarray, letter: np.ndarray) -> np.ndarray:
+        """Where each branch leads, or -1."""
+        column = self.column[letter]
+        child = self.table[node, column]
+        rare = np.flatnonzero(column < 0)
+        if len(rare):
+            way = node[rare].astype(np.int64) * len(self.letters) + letter[rare]
+            at = np.minimum(np.searchsorted(self.branch, way), len(self.branch) - 1)
+            child[rare] = np.where(self.branch[at] == way, self.child[at], -1)
+        return child
+
     def _steps(self, text: str, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Every piece at every place of ``text``: (place, length, piece, weight); ``stop`` is where its chunk ends."""
         points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
         letter = np.minimum(np.searchsorted(self.letters, points), len(self.letters) - 1)
-        alive = np.flatnonzero(self.letters[letter] == points)
-        known = np.zeros(len(points), bool)
-        known[alive] = True
-        node, length, found = np.zeros(len(alive), np.int64), 0, []
+        known = self.letters[letter] == points
+        alive = np.flatnonzero(known)
+        node, length, found = np.zeros(len(alive), np.int32), 0, []
         while len(alive):
-            way = node * len(self.letters) + letter[alive + length]
-            at = np.minimum(np.searchsorted(self.branch, way), len(self.branch) - 1)
-            hit = (self.branch[at] == way) & known[alive + length]
-            alive, node, length = alive[hit], self.child[at[hit]], length + 1
+            child = self._child(node, letter[alive + length])
+            hit = (child >= 0) & known[alive + length]
+            alive, node, length = alive[hit], child[hit], length + 1
             whole = self.end_piece[node] >= 0
-            found.append((alive[whole], np.full(whole.sum(), length), self.end_piece[node[whole]],
-                          self.weight[node[whole]]))
+            ends = node[whole]
+            found.append((alive[whole], np.full(len(ends), length), self.end_piece[ends], self.weight[ends]))
             more = alive + length < stop[alive]
             alive, node = alive[more], node[more]
         single = np.zeros(len(points), bool)
@@ -91,10 +110,11 @@ class Lattice:
             single[found[0][0]] = True
         missing = np.flatnonzero(~single)
         own = [text[i].encode("utf-8", "surrogatepass") for i in missing.tolist()]
-        names = -1 - len(self.unwritten) - np.arange(len(own))
+        names = -1 - len(self.unwritten) - np.arange(len(own), dtype=np.int32)
         self.unwritten += [[self.byte_ids[b] for b in c] for c in own]
         found.append((missing, np.ones(len(own), np.int64), names, np.array([len(c) * self.rare for c in own])))
-        return tuple(np.concatenate([f[i] for f in found]) for i in range(4))
+        # Long pieces first: they are the likeliest to be taken.
+        return tuple(np.concatenate([f[i] for f in reversed(found)]) for i in range(4))
 
     def add(self, chunks: list[str]) -> None:
         if not chunks:
@@ -103,36 +123,45 @@ class Lattice:
         ends = np.cumsum(sizes)
         stop = np.repeat(ends, sizes)
         place, length, piece, weight = self._steps(SPACE + SPACE.join(chunks).replace(" ", SPACE), stop)
+        order = np.argsort(place, kind="stable")
+        place, length, piece, weight = (x[order] for x in (place, length, piece, weight))
+        to, fan = place + length, np.bincount(place, minlength=len(stop))
+        first = np.cumsum(fan) - fan
         # Probability mass of all ways from a place on, from the chunks' ends backwards.
-        left = stop[place] - place
-        order = np.lexsort((-length, place, left))
-        place, length, piece, weight, left = (x[order] for x in (place, length, piece, weight, left))
-        to = place + length
-        last = to == stop[place]
         mass, value = np.zeros(len(stop) + 1), np.empty(len(place))
-        groups = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
-        levels = np.flatnonzero(np.concatenate(([True], left[1:] != left[:-1])))
-        for a, b in zip(levels.tolist(), [*levels[1:].tolist(), len(left)]):
-            value[a:b] = weight[a:b] + np.where(last[a:b], 0.0, mass[to[a:b]])
-            own = groups[np.searchsorted(groups, a):np.searchsorted(groups, b)]
-            mass[place[own]] = np.logaddexp.reduceat(value[a:b], own - a)
+        left = stop - np.arange(len(stop))
+        last = to == stop[place]
+        short = left.astype(np.uint16) if len(left) and left.max() < 2 ** 16 else left
+        by_left = np.argsort(short, kind="stable")
+        counts = np.bincount(left)
+        for level in np.split(by_left, np.cumsum(counts[counts > 0])[:-1]):
+            own = _ranges(first[level], fan[level])
+            value[own] = weight[own] + np.where(last[own], 0.0, mass[to[own]])
+            mass[level] = np.logaddexp.reduceat(value[own], np.cumsum(fan[level]) - fan[level])
         log_share = value - mass[place]
-        order = np.argsort(place, kind="stable")
-        place, log_share = place[order], log_share[order]
-        fan = np.bincount(place, minlength=len(stop))
         base, steps = len(self.first) - 1, len(self.to)
-        for store, data in ((self.first, steps + np.cumsum(fan)), (self.share, np.exp(log_share)),
-                            (self.log_share, log_share), (self.to, np.where(last, -1, base + to)[order]),
-                            (self.piece, piece[order]), (self.fan, fan[place])):
-            store.frombytes(np.ascontiguousarray(data).tobytes())
+        for store, data, kind in ((self.first, steps + first + fan, "i4"), (self.share, np.exp(log_share), "f8"),
+                                  (self.log_share, log_share, "f8"), (self.to, np.where(last, -1, base + to), "i4"),
+                                  (self.piece, piece, "i4"), (self.fan, fan[place], "i4")):
+            store.frombytes(np.ascontiguousarray(data, kind).tobytes())
         self.start.update(zip(chunks, (base + ends - sizes).tolist()))
 
-    def nodes(self, chunks: list[list[str]]) -> list[list[int]]:
-        """First node of every chunk."""
+    def nodes(self, chunks: list[list[str]]) -> np.ndarray:
+        """First node of every chunk, text after text."""
         if len(self.to) > _REMEMBERED_STEPS:
             self.reset()
         self.add(list(set().union(*chunks).difference(self.start)))
-        return [list(map(self.start.__getitem__, c)) for c in chunks]
+        return np.fromiter(map(self.start.__getitem__, chain.from_iterable(chunks)), np.int64)
+
+    def written(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``ids`` with byte pieces for characters the model has no piece for, and how many ids each became."""
+        counts, bare = np.ones(len(ids), np.int64), np.flatnonzero(ids < 0)
+        if len(bare):
+            own = [self.unwritten[-i - 1] for i in ids[bare].tolist()]
+            counts[bare] = [len(o) for o in own]
+            ids = np.repeat(ids, counts)
+            ids[_ranges((np.cumsum(counts) - counts)[bare], counts[bare])] = list(chain.from_iterable(own))
+        return ids, counts
 
 
 @cache
@@ -161,13 +190,13 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 class _Sampler:
     """Distinct segmentations of a batch of texts; one round adds one way per text."""
 
-    def __init__(self, lat: Lattice, seeds: np.ndarray, nodes: list[list[int]], samples: int):
-        self.first, self.to, self.fan = (np.frombuffer(x, "i8") for x in (lat.first, lat.to, lat.fan))
+    def __init__(self, lat: Lattice, seeds: np.ndarray, chunks: list[list[str]], samples: int):
+        self.nodes = lat.nodes(chunks)
+        self.first, self.to, self.fan = (np.frombuffer(x, "i4") for x in (lat.first, lat.to, lat.fan))
         self.share, self.log_share = (np.frombuffer(x, "f8") for x in (lat.share, lat.log_share))
         self.seeds, self.samples = seeds, samples
-        self.chunks = np.array([len(n) for n in nodes])
+        self.chunks = np.array([len(c) for c in chunks])
         self.chunk_start = np.cumsum(self.chunks) - self.chunks
-        self.nodes = np.array([n for doc in nodes for n in doc], np.int64)
         self.rounds: list[dict] = []
 
     def _walk(self, node: np.ndarray, seed: np.ndarray, chunk: np.ndarray, turn: int) -> tuple[np.ndarray, np.ndarray]:
@@ -259,22 +288,29 @@ class _Sampler:
         """Split the best set of each text and walk its best way."""
         value, where, place = self.best_sets()
         docs = np.flatnonzero(value > -np.inf)
+        row, start, at, old = (np.zeros(len(docs), np.int64) for _ in range(4))
+        for number in np.unique(where[docs]).tolist():
+            own, r = np.flatnonzero(where[docs] == number), self.rounds[number]
+            row[own] = np.searchsorted(r["docs"], docs[own])
+            start[own], at[own] = r["start"][row[own]], r["place"][place[docs[own]]]
+            old[own] = r["steps"][at[own]]
+            r["noisy"][place[docs[own]]] = -np.inf
+        node = np.searchsorted(self.first, old, "right") - 1
+        noise = _noise(self.seeds[docs], at - start, 13, len(self.rounds))
         heads, chunks, forks, used, after = [], [], [], [], []
-        for doc in docs.tolist():
-            r = self.rounds[where[doc]]
-            row = int(np.searchsorted(r["docs"], doc))
-            start, at = int(r["start"][row]), int(r["place"][place[doc]])
-            old = r["steps"][at]
-            gone = [int(old), *(r["used"][row] if at - start == r["fork"][row] else [])]
-            node = int(np.searchsorted(self.first, old, "right")) - 1
-            open_ = [s for s in range(self.first[node], self.first[node + 1]) if s not in gone]
-            share = self.share[open_]
-            u = _noise(self.seeds[doc:doc + 1], at - start, 13, len(self.rounds))[0]
-            new = open_[min(int(np.searchsorted(np.cumsum(share) / share.sum(), u)), len(open_) - 1)]
-            r["noisy"][place[doc]] = -np.inf
-            heads.append(np.append(r["steps"][start:at], new))
-            chunks.append(r["chunk"][start:at + 1])
-            forks.append(at - start)
+        for number, i, begin, fork, step, low, high, u in zip(*(x.tolist() for x in (
+                where[docs], row, start, at, old, self.first[node], self.first[node + 1], noise))):
+            r = self.rounds[number]
+            gone = [step, *(r["used"][i] if fork - begin == r["fork"][i] else [])]
+            open_ = [s for s in range(low, high) if s not in gone]
+            u *= sum(self.share[s] for s in open_)
+            for new in open_:
+                u -= self.share[new]
+                if u <= 0:
+                    break
+            heads.append(np.append(r["steps"][begin:fork], new))
+            chunks.append(r["chunk"][begin:fork + 1])
+            forks.append(fork - begin)
             used.append(gone)
             after.append(int(self.to[new]))
         if not heads:
@@ -306,24 +342,22 @@ def sample_segmentations(texts: list[str | None], seeds: np.ndarray, model_file:
                          ) -> list[tuple[int, int, np.ndarray, float, float]]:
     """(text, sample, ids, log_probability, log_inclusion) of up to ``samples`` ways per text, best noise first."""
     lat = lattice(model_file)
-    run = _Sampler(lat, seeds, lat.nodes([piece_chunks(t) for t in texts]), samples)
+    run = _Sampler(lat, seeds, [piece_chunks(t) for t in texts], samples)
     run.first_round()
     for _ in range(samples - 1):
         run.next_round()
     bar = run.best_sets()[0]  # the noisy value just below the sample
-    piece, out = np.frombuffer(lat.piece, "i8"), []
+    piece, out = np.frombuffer(lat.piece, "i4"), []
     for number, r in enumerate(run.rounds):
-        ids = piece[r["steps"]]
+        ids, counts = lat.written(piece[r["steps"]])
+        ends = np.concatenate(([0], np.cumsum(counts)))
         # Probability that Gumbel noise lifts the way over the bar; for tiny ones its logarithm is linear.
         over = r["log_p"] - bar[r["docs"]]
         with np.errstate(over="ignore", divide="ignore"):
             inclusion = np.where(over < -30, over, np.log(-np.expm1(-np.exp(np.minimum(over, 50)))))
-        for doc, at, size, log_p, score in zip(r["docs"].tolist(), r["start"].tolist(), r["lengths"].tolist(),
-                                               r["log_p"].tolist(), inclusion.tolist()):
-            own = ids[at:at + size]
-            if size and own.min() < 0:
-                own = np.array([i for p in own.tolist() for i in ([p] if p >= 0 else lat.unwritten[-p - 1])])
-            out.append((doc, number, own, log_p, score))
+        start, end = ends[r["start"]], ends[r["start"] + r["lengths"]]
+        out += [(doc, number, ids[a:b], log_p, score) for doc, a, b, log_p, score in zip(
+            *(x.tolist() for x in (r["docs"], start, end, r["log_p"], inclusion)))]
     return out
 
 
