@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from salesmart.llm import decontamination
 
 ITEMS = [
@@ -46,6 +48,52 @@ def test_changed_values_do_not_hide_a_copy(spark):
     assert found(spark, docs, [(1, apples), (2, long)]) == {(1, 1), (2, 2)}
 
 
+def test_lists_of_numbers_leak_only_word_for_word(spark):
+    rnd = random.Random(1)
+    # Made-up price lists. Every window of numbers has the same template.
+    numbers = [" ".join(str(rnd.randrange(1000)) for _ in range(300)) for _ in range(3)]
+    items = [(1, numbers[0]), (2, "3 8 15 24 35 48 63 80"), (3, "0 " * 200)]
+    docs = [(1, numbers[1], "x"), (2, FILL + numbers[0] + FILL, "x"), (3, "sizes 2 7 14 23 34 47 62 79 99 in stock", "x"),
+            (4, "the series 3 8 15 24 35 48 63 80 goes on", "x"), (5, "0 " * 3000, "x"), (6, numbers[2] + " Anna Berta Carla", "x")]
+    assert found(spark, docs, items) == {(2, 1), (4, 2), (5, 3)}
+
+
+def plain_matches(docs, items):
+    """Items with 40 % of their different windows in a document, for texts without numbers and names."""
+    out = set()
+    for doc_id, text, _ in docs:
+        words = text.split()
+        for item_id, item in items:
+            own = item.split()
+            n = min(len(own), 6)
+            windows = {tuple(own[i:i + n]) for i in range(len(own) - n + 1)}
+            held = {tuple(words[i:i + n]) for i in range(len(words) - n + 1)}
+            if windows and len(windows & held) >= 0.4 * len(windows):
+                out.add((doc_id, item_id))
+    return out
+
+
+def test_equals_brute_force_on_plain_words(spark):
+    rnd = random.Random(2)
+    word = lambda: rnd.choice("abcdefgh") * 2
+    # Made-up items of any length, and documents that hold parts of them.
+    items = [(i, " ".join(word() for _ in range(rnd.choice([1, 2, 3, 4, 5, 6, 9, 30])))) for i in range(60)]
+    docs = []
+    for i in range(150):
+        own = rnd.choice(items)[1].split()
+        at = rnd.randrange(len(own))
+        docs.append((i, " ".join([word() for _ in range(rnd.randrange(4))] + own[at:at + rnd.randrange(1, 31)] + [word()]), "x"))
+    want = plain_matches(docs, items)
+    assert found(spark, docs, items) == want and len(want) > 100
+
+
+def test_everyday_phrases_do_not_drop_a_document(spark):
+    docs = spark.createDataFrame([(1, "in short, it is too short"), (2, ITEMS[1][1])], "doc_id long, text string")
+    items = spark.createDataFrame(ITEMS, "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.benchmark_matches(docs, items).collect()} == {(1, 6), (2, 2)}
+    assert [r.doc_id for r in decontamination.without_benchmark(docs, items).collect()] == [1]
+
+
 def test_filter_keeps_columns_rows_and_rows_without_id(spark):
     rows = [(1, ITEMS[1][1], "a"), (2, FILL, "b"), (2, FILL, "b"), (None, FILL, None), (3, None, "c")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, share string")
