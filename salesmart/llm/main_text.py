@@ -24,7 +24,7 @@ from salesmart.llm.tables import read_corpus
 WINDOW_LINES = 3
 SURGE_SHARE = 0.25  # of the page's highest window sum
 ARTICLE_WEIGHT = 2.0
-FURNITURE_WEIGHT = 0.1  # for each element around a line that is furniture by its class
+FURNITURE_WEIGHT = 0.01  # for each element around a line that is furniture by its class
 
 _TOKENS = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -129,8 +129,7 @@ def main_text(page: str | None, window: int = WINDOW_LINES, surge: float = SURGE
     """The main text of a page, one line per block; empty if it has none.
 
     The highest window sum shows where the text is. Lines in elements that may be
-    furniture and do not hold that place are left out, unless they are heavy all
-    the same. The others form stretches, parted by gaps of two windows without
+    furniture and do not hold that place are left out, however long. The others form stretches, parted by gaps of two windows without
     text and by the bounds of articles. The text runs from the first to the last
     stretch that surges to at least ``surge`` of the highest sum or shares its article.
     """
@@ -143,8 +142,7 @@ def main_text(page: str | None, window: int = WINDOW_LINES, surge: float = SURGE
     first = max(0, int(np.convolve(raised, np.ones(window)).argmax()) - window + 1)
     top = first + int(raised[first:first + window].argmax())
     around = lines[top].doubts
-    weights[[line.doubts != around[:len(line.doubts)] and weight < surge * weights[top]
-             for line, weight in zip(lines, weights)]] = 0
+    weights[[line.doubts != around[:len(line.doubts)] for line in lines]] = 0
     text_at = np.flatnonzero(weights)
     parted = (np.diff(text_at) > 2 * window) | (np.diff(articles[text_at]) != 0)
     stretches = np.split(text_at, np.flatnonzero(parted) + 1)

@@ -12,6 +12,8 @@ PARAGRAPHS = "".join(f"<p>{p.replace('&', '&amp;')}</p>" for p in BODY)
 TEXT = "\n".join(" ".join(p.split()) for p in BODY)
 MENU = "<nav><ul><li><a href='/a'>Home</a></li><li><a href='/b'>News</a></li></ul></nav>"
 
+LONG = "We and our partners would like to tell you a great many things that have nothing to do with this page. " * 5
+
 PAGES = {
     "article": f"<html><head><title>T</title><script>var a='</p><p>x';</script></head><body>{MENU}<div class=ad>Buy this "
                f"now, it is cheap and good</div><article>{PARAGRAPHS}</article><footer>&copy; someone</footer></body></html>",
@@ -26,6 +28,11 @@ PAGES = {
     "page in a form": f"<form id=f>{MENU}<div>{PARAGRAPHS}</div><div class=ad>Buy this now</div></form>",
     "teasers below": f"<div>{PARAGRAPHS}</div>" + "<article><h3>More</h3><p>Read on</p></article>" * 3,
     "far end": f"<article>{PARAGRAPHS.replace('<p>The end', '<div></div>' * 9 + '<p>The end')}</article>",
+    "long notice and comments outside": f"<body><div class='cookie-notice'>{LONG}</div><article>{PARAGRAPHS}</article>"
+                                        f"<section id=comments>{f'<p>{LONG}</p>' * 4}</section></body>",
+    "long notice and comments inside": f"<article><div class=notice><p>{LONG}</p></div>{PARAGRAPHS}<div class='ad'>{LONG}</div>"
+                                       f"<ol class='comment-list'>{f'<li>{LONG}</li>' * 4}</ol></article>",
+    "short text beside a long advert": f"<div class='ad'>{LONG}</div><article>{PARAGRAPHS}</article>",
     "inline": "<article>" + PARAGRAPHS.replace("first", "<b>fi</b>rst").replace("words", "<a title='a > b'>words</a>") + "</article>",
 }
 
