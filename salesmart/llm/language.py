@@ -31,6 +31,7 @@ FOLDS = 5
 _LONGEST_GRAM = 4
 _CODE_BITS = 18
 _TEXTS_AT_ONCE = 64
+_PARTS = 64
 
 
 @cache
@@ -113,12 +114,18 @@ def held_out(doc_id: Column, folds: int, fold: int) -> Column:
 def learn(docs: DataFrame, sample: int = SAMPLE_TEXTS) -> LanguageModel:
     """Fit a model to ``docs`` (doc_id, text, lang), from at most ``sample`` rows with a language.
 
-    Rows are drawn by a hash of doc_id, in turn from each language.
+    Rows are drawn by a hash of doc_id, in turn from each language. Of repeated ids
+    one row is taken.
     """
-    turn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    docs = docs.select("doc_id", "text", "lang")
+    order = [F.xxhash64("doc_id"), "doc_id"]
+    first = lambda *group: F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    # A language may hold most rows, so it is first thinned out in many parts.
     drawn = (docs.where("lang is not null and text is not null").select("doc_id", "lang")
-             .withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= sample)
-             .orderBy("turn", "lang").limit(sample).select(F.col("doc_id").alias("drawn"), "turn"))
+             .withColumn("part", F.pmod(F.hash("doc_id"), F.lit(_PARTS)))
+             .withColumn("turn", first("lang", "part")).where(F.col("turn") <= sample)
+             .withColumn("turn", first("lang")).where(F.col("turn") <= sample)
+             .orderBy("turn", "lang").limit(sample).groupBy(F.col("doc_id").alias("drawn")).agg(F.min("turn").alias("turn")))
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,7 +134,8 @@ def learn(docs: DataFrame, sample: int = SAMPLE_TEXTS) -> LanguageModel:
                 [batch.column("turn"), batch.column("lang"), pa.array(codes, pa.list_(pa.int32()))],
                 ["turn", "lang", "grams"])
 
-    rows = (docs.join(F.broadcast(drawn), F.col("doc_id") == F.col("drawn")).select("turn", "lang", "text")
+    rows = (docs.where("lang is not null and text is not null").join(F.broadcast(drawn), F.col("doc_id") == F.col("drawn"))
+            .groupBy("turn", "drawn").agg(F.min(F.struct("lang", "text")).alias("own")).select("turn", "own.*")
             .mapInArrow(grams, "turn int, lang string, grams array<int>").toPandas())
     rows = rows[rows["grams"].map(len) > 0].sort_values(["turn", "lang"], kind="stable")
     return fit(rows["lang"].tolist(), [np.asarray(g) for g in rows["grams"]])

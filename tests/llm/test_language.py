@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import zlib
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from salesmart.llm import language
@@ -42,6 +44,36 @@ def test_odd_rows(docs):
     assert found[None][0] == "en" and found[204][0] == "de"
 
 
+def test_repeated_rows_and_clashing_columns_do_not_swell_the_sample(spark, monkeypatch):
+    # Made-up table: one row 300 times, and columns named like those used on the way.
+    rows = [(1, "the others went out", "en", 5, 7)] * 300 + [(i, f"das Wetter {i}", "de", 5, 7) for i in range(2, 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, turn int, part int")
+    seen = []
+    monkeypatch.setattr(language, "fit", lambda languages, grams: seen.append(languages))
+    language.learn(docs, sample=30)
+    assert len(seen[0]) <= 30 and seen[0].count("en") == 1 and seen[0].count("de") > 10
+
+
+def test_equals_kernel_ridge_regression_on_sets(spark):
+    """With every text a landmark, the folded weights give what solving with the full kernel gives."""
+    texts = [t for _, t, lang in ROWS if lang and t]
+    languages = [lang for _, t, lang in ROWS if lang and t]
+    held = [set(language.gram_codes(t).tolist()) for t in texts]
+    alike = lambda a, b: len(a & b) / np.sqrt(len(a) * len(b))
+    kernel = np.array([[alike(a, b) for b in held] for a in held])
+    sign = np.array([1.0 if lang == "en" else -1.0 for lang in languages])
+    ridge = 0.01
+    duals = np.linalg.solve(kernel.T @ kernel + ridge * kernel + 1e-8 * np.eye(len(held)), kernel.T @ sign)
+    model = language.fit(languages, [language.gram_codes(t) for t in texts], len(texts), ridge)
+    new = pd.Series(["we went out on a good day", "wir gingen am Abend mit", "the Wetter was gut"])
+    known = set().union(*held)
+    for text, score, lang in zip(new, model.predict(new)["score"], model.predict(new)["lang"]):
+        own = set(language.gram_codes(text).tolist()) & known
+        value = sum(d * alike(own, h) for d, h in zip(duals, held))
+        assert lang == ("en" if value > 0 else "de")
+        assert abs(score - min((abs(value) + 1) / 2, 1)) < 1e-3
+
+
 def test_only_texts_without_language_are_dropped(docs):
     kept = language.with_known_language(docs)
     assert kept.columns == docs.columns
