@@ -230,7 +230,7 @@ def _fit(features: DataFrame) -> tuple[dict[int, float], float]:
 def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_TEXTS) -> ToxicityModel:
     """Fit to ``docs`` (doc_id, text) and at most ``sample`` of ``labels`` (doc_id, toxic), drawn by a hash of the id.
 
-    The character model counts all of ``docs``.
+    The character model counts all of ``docs``. Of repeated ids one row is learned from.
     """
     restorer = Restorer.from_counts(character_counts(docs))
     shared = docs.sparkSession.sparkContext.broadcast(restorer)
@@ -248,7 +248,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_TEXTS) -> Tox
 
     features = materialized(
         docs.select("doc_id", "text").join(F.broadcast(drawn), F.col("doc_id") == F.col("labelled"))
-        .select("doc_id", "toxic", "text")
+        .groupBy("doc_id").agg(F.min(F.struct("text", "toxic")).alias("own")).select("doc_id", "own.toxic", "own.text")
         .mapInArrow(run, "doc_id string, toxic int, codes array<int>, rates array<float>"), "toxicity-features")
     return ToxicityModel(restorer, *_fit(features))
 
