@@ -157,8 +157,9 @@ def redacted(docs: DataFrame) -> DataFrame:
                         .otherwise(F.concat(done["parts"], F.array(gap, name))).alias("parts"))
 
     finish = lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text)))
-    clean = F.when(F.size("_spans") > 0, F.aggregate("_spans", start, replace, finish)).otherwise(text)
-    out = with_spans(docs, "_spans").withColumn("text", clean).drop("_spans")
+    spans = "_".join(["spans", *docs.columns])  # unlike any of them
+    clean = F.when(F.size(spans) > 0, F.aggregate(spans, start, replace, finish)).otherwise(text)
+    out = with_spans(docs, spans).withColumn("text", clean).drop(spans)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out.select(*docs.columns)

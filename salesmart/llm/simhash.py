@@ -192,6 +192,15 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """``docs`` with only the document of the smallest doc_id of each group of near copies."""
-    groups = near_duplicates(docs)
-    return without_ids(docs, groups.where("doc_id <> component_id"))
+    """``docs`` with only the document of the smallest doc_id of each group of near copies.
+
+    Of rows that repeat a doc_id one is kept; rows without an id all stay.
+    """
+    groups = materialized(near_duplicates(docs).select("doc_id", "component_id"), "near-duplicates")
+    kept = without_ids(docs, groups.where("doc_id <> component_id"))
+    again = materialized(groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1")
+                         .select(F.col("doc_id").alias("_again")), "repeated-ids")
+    if again.isEmpty():
+        return kept
+    repeated = kept.join(again, kept["doc_id"] == again["_again"], "left_semi").dropDuplicates(["doc_id"])
+    return without_ids(kept, again.withColumnRenamed("_again", "doc_id")).unionByName(repeated)
