@@ -13,7 +13,6 @@ The noise depends on the row's id alone: a row gets the same samples in any run.
 from __future__ import annotations
 
 import math
-from array import array
 from collections.abc import Iterator
 from functools import cache
 from itertools import chain
@@ -29,11 +28,32 @@ from salesmart.llm.tables import read_corpus
 MODEL = "piece_bpe_32k.model"
 SAMPLES = 2
 
-_REMEMBERED_STEPS = 3_000_000  # about 30 bytes each
+_REMEMBERED_STEPS = 6_000_000  # about 25 bytes each
 _COMMON_LETTERS = 48
 _FAR, _FAR_NOISE = 100.0, 45.0
 
 
+class _Column:
+    """An array that grows at its end."""
+
+    def __init__(self, kind: str):
+        self.data, self.size = np.empty(1 << 16, kind), 0
+
+    def __len__(self) -> int:
+        return self.size
+
+    def extend(self, values: np.ndarray) -> None:
+        end = self.size + len(values)
+        if end > len(self.data):
+            self.data = np.concatenate((self.data[:self.size], np.empty(max(end, len(self.data) * 3 // 2) - self.size,
+                                                                        self.data.dtype)))
+        self.data[self.size:end] = values
+        self.size = end
+
+    def values(self) -> np.ndarray:
+        return self.data[:self.size]
+
+
 class Lattice:
     """Piece lattices of text chunks, kept as flat arrays and grown as chunks appear.
 
@@ -73,9 +93,10 @@ class Lattice:
 
     def reset(self) -> None:
         self.start: dict[str, int] = {}
-        self.first = array("i", [0])  # node -> its first step; one more than nodes
-        self.share, self.log_share = array("d"), array("d")
-        self.to, self.piece, self.fan = array("i"), array("i"), array("i")  # fan: steps from the same node
+        self.first = _Column("i4")  # node -> its first step; one more than nodes
+        self.first.extend(np.zeros(1, np.int32))
+        self.share, self.log_share = _Column("f4"), _Column("f8")
+        self.to, self.piece, self.fan = _Column("i4"), _Column("i4"), _Column("i2")  # fan: steps from the same node
         self.unwritten: list[list[int]] = []  # byte pieces of characters the model has no piece for
 
     def _child(self, node: np.ndarray, letter: np.ndarray) -> np.ndarray:
@@ -140,10 +161,10 @@ class Lattice:
             mass[level] = np.logaddexp.reduceat(value[own], np.cumsum(fan[level]) - fan[level])
         log_share = value - mass[place]
         base, steps = len(self.first) - 1, len(self.to)
-        for store, data, kind in ((self.first, steps + first + fan, "i4"), (self.share, np.exp(log_share), "f8"),
-                                  (self.log_share, log_share, "f8"), (self.to, np.where(last, -1, base + to), "i4"),
-                                  (self.piece, piece, "i4"), (self.fan, fan[place], "i4")):
-            store.frombytes(np.ascontiguousarray(data, kind).tobytes())
+        for store, values in ((self.first, steps + first + fan), (self.share, np.exp(log_share)),
+                              (self.log_share, log_share), (self.to, np.where(last, -1, base + to)),
+                              (self.piece, piece), (self.fan, fan[place])):
+            store.extend(values)
         self.start.update(zip(chunks, (base + ends - sizes).tolist()))
 
     def nodes(self, chunks: list[list[str]]) -> np.ndarray:
@@ -192,8 +213,8 @@ class _Sampler:
 
     def __init__(self, lat: Lattice, seeds: np.ndarray, chunks: list[list[str]], samples: int):
         self.nodes = lat.nodes(chunks)
-        self.first, self.to, self.fan = (np.frombuffer(x, "i4") for x in (lat.first, lat.to, lat.fan))
-        self.share, self.log_share = (np.frombuffer(x, "f8") for x in (lat.share, lat.log_share))
+        self.first, self.to, self.fan, self.share, self.log_share = (
+            x.values() for x in (lat.first, lat.to, lat.fan, lat.share, lat.log_share))
         self.seeds, self.samples = seeds, samples
         self.chunks = np.array([len(c) for c in chunks])
         self.chunk_start = np.cumsum(self.chunks) - self.chunks
@@ -206,11 +227,12 @@ class _Sampler:
         while len(alive):
             left = _noise(seed[alive], chunk[alive], count[alive], turn)
             step, last = self.first[at], self.first[at + 1] - 1
-            open_ = np.arange(len(alive))
+            left -= self.share[step]
+            open_ = np.flatnonzero((left > 0) & (step < last))
             while len(open_):
+                step[open_] += 1
                 left[open_] -= self.share[step[open_]]
                 open_ = open_[(left[open_] > 0) & (step[open_] < last[open_])]
-                step[open_] += 1
             taken.append((alive, count[alive], step))
             count[alive] += 1
             at = self.to[step]
@@ -347,7 +369,7 @@ def sample_segmentations(texts: list[str | None], seeds: np.ndarray, model_file:
     for _ in range(samples - 1):
         run.next_round()
     bar = run.best_sets()[0]  # the noisy value just below the sample
-    piece, out = np.frombuffer(lat.piece, "i4"), []
+    piece, out = lat.piece.values(), []
     for number, r in enumerate(run.rounds):
         ids, counts = lat.written(piece[r["steps"]])
         ends = np.concatenate(([0], np.cumsum(counts)))
@@ -362,15 +384,29 @@ def sample_segmentations(texts: list[str | None], seeds: np.ndarray, model_file:
 
 
 @cache
-def _piece_bytes(model_file: str) -> list[bytes]:
+def _piece_bytes(model_file: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts of all pieces in one array, and where each starts and how long it is."""
     sp = processor(model_file)
-    return [bytes([int(sp.id_to_piece(i)[1:-1], 16)]) if sp.is_byte(i) else b"" if sp.is_control(i)
-            else sp.id_to_piece(i).replace(SPACE, " ").encode() for i in range(sp.get_piece_size())]
+    texts = [bytes([int(sp.id_to_piece(i)[1:-1], 16)]) if sp.is_byte(i) else b"" if sp.is_control(i)
+             else sp.id_to_piece(i).replace(SPACE, " ").encode() for i in range(sp.get_piece_size())]
+    sizes = np.array([len(t) for t in texts])
+    return np.frombuffer(b"".join(texts), np.uint8), np.cumsum(sizes) - sizes, sizes
 
 
-def decode(ids: list[int] | np.ndarray, model_file: str) -> str:
-    """The text that piece ids stand for; any segmentation of a text gives it back."""
-    return b"".join(map(_piece_bytes(model_file).__getitem__, ids)).decode("utf-8", "replace")[1:]
+def decoded(ids: np.ndarray, bounds: np.ndarray, model_file: str) -> pa.Array:
+    """The texts that piece ids stand for, row after row; any segmentation of a text gives it back.
+
+    Row i has the ids from ``bounds[i]`` to ``bounds[i + 1]``. The space that the
+    model puts in front of a text is taken off.
+    """
+    letters, start, sizes = _piece_bytes(model_file)
+    sizes = sizes[ids]
+    text = letters[_ranges(start[ids], sizes)]
+    at = np.concatenate(([0], np.cumsum(sizes)))[bounds]
+    filled = at[1:] > at[:-1]
+    text = np.delete(text, at[:-1][filled])
+    offsets = (at - np.concatenate(([0], np.cumsum(filled)))).astype(np.int32)
+    return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(offsets), pa.py_buffer(text))
 
 
 def segmentations(docs: DataFrame, model_file: str, samples: int = SAMPLES, with_text: bool = False) -> DataFrame:
@@ -391,16 +427,15 @@ def segmentations(docs: DataFrame, model_file: str, samples: int = SAMPLES, with
                 seeds = part.column("seed").to_numpy().view(np.uint64)
                 row, number, ids, log_p, score = zip(*sample_segmentations(
                     part.column("text").to_pylist(), seeds, model_file, samples))
-                ends = np.concatenate(([0], np.cumsum([len(i) for i in ids])))
+                ends, ids = np.concatenate(([0], np.cumsum([len(i) for i in ids]))), np.concatenate(ids)
                 columns = {
                     "doc_id": part.column("doc_id").take(pa.array(row)), "sample": pa.array(number, pa.int32()),
                     "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                                    pa.array(np.concatenate(ids).astype(np.int32))),
+                                                    pa.array(ids, pa.int32())),
                     "log_probability": pa.array(log_p), "log_inclusion": pa.array(score)}
                 if with_text:
-                    columns["text"] = pa.array([decode(i.tolist(), model_file) for i in ids], pa.string())
+                    columns["text"] = decoded(ids, ends, model_file)
                 yield pa.RecordBatch.from_pydict(columns)
-        lattice(model_file).reset()  # an idle worker holds no lattices
 
     return docs.select("doc_id", "text", F.xxhash64("doc_id").alias("seed")).mapInArrow(
         run, f"doc_id {id_type}, sample int, ids array<int>, log_probability double, log_inclusion double"
