@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +68,8 @@ class Lattice:
         self.byte_ids = [sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.letters = np.array(sorted({ord(c) for piece in ranks for c in piece}), np.uint32)
         letter = {chr(c): i for i, c in enumerate(self.letters.tolist())}
+        self.number = np.full(int(self.letters.max(initial=0)) + 2, -1, np.int32)  # of each letter, by code point
+        self.number[self.letters] = np.arange(len(self.letters))
         # The pieces as a tree: branch (node, letter) leads to a node, which may end a piece.
         branches: dict[int, int] = {}
         ends = {}
@@ -113,8 +115,8 @@ class Lattice:
     def _steps(self, text: str, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Every piece at every place of ``text``: (place, length, piece, weight); ``stop`` is where its chunk ends."""
         points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
-        letter = np.minimum(np.searchsorted(self.letters, points), len(self.letters) - 1)
-        known = self.letters[letter] == points
+        letter = self.number.take(np.minimum(points, len(self.number) - 1))
+        known = letter >= 0
         alive = np.flatnonzero(known)
         node, length, found = np.zeros(len(alive), np.int32), 0, []
         while len(alive):
@@ -171,8 +173,14 @@ class Lattice:
         """First node of every chunk, text after text."""
         if len(self.to) > _REMEMBERED_STEPS:
             self.reset()
-        self.add(list(set().union(*chunks).difference(self.start)))
-        return np.fromiter(map(self.start.__getitem__, chain.from_iterable(chunks)), np.int64)
+        texts = list(chain.from_iterable(chunks))
+        found = np.fromiter(map(self.start.get, texts, repeat(-1)), np.int64, len(texts))
+        new = np.flatnonzero(found < 0)
+        if len(new):
+            missing = list(map(texts.__getitem__, new.tolist()))
+            self.add(list(dict.fromkeys(missing)))
+            found[new] = np.fromiter(map(self.start.__getitem__, missing), np.int64, len(new))
+        return found
 
     def written(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``ids`` with byte pieces for characters the model has no piece for, and how many ids each became."""
@@ -190,16 +198,26 @@ def lattice(model_file: str) -> Lattice:
     return Lattice(model_file)
 
 
-def _noise(seed: np.ndarray, *counters: np.ndarray | int) -> np.ndarray:
-    """Uniform numbers between 0 and 1, a function of seed and counters (SplitMix64)."""
+def _mixed(state: np.ndarray, *counters: np.ndarray | int) -> np.ndarray:
+    """Random 64-bit numbers, a function of state and counters (SplitMix64)."""
     with np.errstate(over="ignore"):
-        x = seed.astype(np.uint64)
+        x = state.astype(np.uint64)
         for c in counters:
             x = (x + np.asarray(c).astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
             x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
             x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
             x ^= x >> np.uint64(31)
-    return ((x >> np.uint64(11)).astype(float) + 0.5) * 2.0 ** -53
+    return x
+
+
+def _uniform(state: np.ndarray) -> np.ndarray:
+    """Numbers between 0 and 1 from random 64-bit ones."""
+    return ((state >> np.uint64(11)).astype(float) + 0.5) * 2.0 ** -53
+
+
+def _noise(seed: np.ndarray, *counters: np.ndarray | int) -> np.ndarray:
+    """Uniform numbers between 0 and 1, a function of seed and counters."""
+    return _uniform(_mixed(seed, *counters))
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -223,23 +241,25 @@ class _Sampler:
     def _walk(self, node: np.ndarray, seed: np.ndarray, chunk: np.ndarray, turn: int) -> tuple[np.ndarray, np.ndarray]:
         """Random steps from each node to the end of its chunk: (steps, number per node)."""
         alive, taken, count = np.flatnonzero(node >= 0), [], np.zeros(len(node), np.int64)
-        at = node[alive]
+        at, state = node[alive], _mixed(seed, chunk, turn)[alive]
         while len(alive):
-            left = _noise(seed[alive], chunk[alive], count[alive], turn)
-            step, last = self.first[at], self.first[at + 1] - 1
-            left -= self.share[step]
+            left = _uniform(_mixed(state, len(taken)))
+            step = self.first.take(at).astype(np.int64)
+            last = self.first.take(at + 1) - 1
+            left -= self.share.take(step)
             open_ = np.flatnonzero((left > 0) & (step < last))
             while len(open_):
                 step[open_] += 1
                 left[open_] -= self.share[step[open_]]
                 open_ = open_[(left[open_] > 0) & (step[open_] < last[open_])]
-            taken.append((alive, count[alive], step))
+            taken.append((alive, step))
             count[alive] += 1
-            at = self.to[step]
-            alive, at = alive[at >= 0], at[at >= 0]
+            at = self.to.take(step).astype(np.int64)
+            on = np.flatnonzero(at >= 0)
+            alive, at, state = alive.take(on), at.take(on), state.take(on)
         steps, offset = np.empty(count.sum(), np.int64), np.cumsum(count) - count
-        for who, turn_at, step in taken:
-            steps[offset[who] + turn_at] = step
+        for turn_at, (who, step) in enumerate(taken):
+            steps[offset.take(who) + turn_at] = step
         return steps, count
 
     def _record(self, docs: np.ndarray, steps: np.ndarray, chunk: np.ndarray, lengths: np.ndarray, fork: np.ndarray,
