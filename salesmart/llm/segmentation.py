@@ -28,8 +28,8 @@ from salesmart.llm.tables import read_corpus
 MODEL = "piece_bpe_32k.model"
 SAMPLES = 2
 
-_REMEMBERED_STEPS = 6_000_000  # about 25 bytes each
-_COMMON_LETTERS = 48
+_REMEMBERED_STEPS = 2_000_000  # about 25 bytes each
+_COMMON_LETTERS = 32
 _FAR, _FAR_NOISE = 100.0, 45.0
 
 
@@ -456,6 +456,7 @@ def segmentations(docs: DataFrame, model_file: str, samples: int = SAMPLES, with
                 if with_text:
                     columns["text"] = decoded(ids, ends, model_file)
                 yield pa.RecordBatch.from_pydict(columns)
+        lattice(model_file).reset()  # an idle worker holds no lattices
 
     return docs.select("doc_id", "text", F.xxhash64("doc_id").alias("seed")).mapInArrow(
         run, f"doc_id {id_type}, sample int, ids array<int>, log_probability double, log_inclusion double"
