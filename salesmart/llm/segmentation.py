@@ -83,7 +83,7 @@ class Lattice:
         # Branches by the commonest letters are looked up in a table, others are searched for.
         of_letter = self.branch % len(self.letters)
         common = np.argsort(-np.bincount(of_letter, minlength=len(self.letters)), kind="stable")[:_COMMON_LETTERS]
-        self.column = np.full(len(self.letters), -1, np.int32)
+        self.column = np.full(len(self.letters) + 1, -1, np.int32)  # the last one is for unknown letters
         self.column[common] = np.arange(len(common))
         self.table = np.full((len(branches) + 1, len(common)), -1, np.int32)
         tabled = self.column[of_letter] >= 0
@@ -103,31 +103,30 @@ class Lattice:
 
     def _child(self, node: np.ndarray, letter: np.ndarray) -> np.ndarray:
         """Where each branch leads, or -1."""
-        column = self.column[letter]
-        child = self.table[node, column]
+        column = self.column.take(letter)
+        child = self.table.take(node * np.int64(self.table.shape[1]) + column)  # of a rare letter, replaced below
         rare = np.flatnonzero(column < 0)
         if len(rare):
             way = node[rare].astype(np.int64) * len(self.letters) + letter[rare]
             at = np.minimum(np.searchsorted(self.branch, way), len(self.branch) - 1)
-            child[rare] = np.where(self.branch[at] == way, self.child[at], -1)
+            child[rare] = np.where((self.branch[at] == way) & (letter[rare] >= 0), self.child[at], -1)
         return child
 
     def _steps(self, text: str, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Every piece at every place of ``text``: (place, length, piece, weight); ``stop`` is where its chunk ends."""
         points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
         letter = self.number.take(np.minimum(points, len(self.number) - 1))
-        known = letter >= 0
-        alive = np.flatnonzero(known)
+        alive = np.flatnonzero(letter >= 0)
         node, length, found = np.zeros(len(alive), np.int32), 0, []
         while len(alive):
-            child = self._child(node, letter[alive + length])
-            hit = (child >= 0) & known[alive + length]
-            alive, node, length = alive[hit], child[hit], length + 1
-            whole = self.end_piece[node] >= 0
-            ends = node[whole]
-            found.append((alive[whole], np.full(len(ends), length), self.end_piece[ends], self.weight[ends]))
-            more = alive + length < stop[alive]
-            alive, node = alive[more], node[more]
+            child = self._child(node, letter.take(alive + length))
+            hit = np.flatnonzero(child >= 0)
+            alive, node, length = alive.take(hit), child.take(hit), length + 1
+            piece = self.end_piece.take(node)
+            whole = np.flatnonzero(piece >= 0)
+            found.append((alive.take(whole), np.full(len(whole), length), piece.take(whole), self.weight.take(node.take(whole))))
+            more = np.flatnonzero(alive + length < stop.take(alive))
+            alive, node = alive.take(more), node.take(more)
         single = np.zeros(len(points), bool)
         if found:
             single[found[0][0]] = True
