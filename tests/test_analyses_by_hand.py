@@ -120,6 +120,11 @@ def test_recommendations_hit_more_than_half_as_often_as_the_best_sellers(spark,
     assert best_hits > 100 and hits > 0.75 * best_hits, (hits, best_hits)
 
 
+def test_customers_are_not_paired_with_products_to_be_scored(src):
+    plan = baskets.product_recommendations(src, AS_OF)._jdf.queryExecution().executedPlan().toString()
+    assert "Cartesian" not in plan and "NestedLoop" not in plan and plan.count("MapInPandas") == 1
+
+
 def test_who_bought_almost_everything_gets_the_rest(spark, src):
     # Made-up orders: customer 1 bought six of seven products, customer 2 the seventh.
     products = [r.product_id for r in src.products.limit(7).collect()]
