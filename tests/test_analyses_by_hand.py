@@ -96,6 +96,19 @@ def test_products_bought_together_equal_a_count_of_all_sets(src):
     assert all(got[k] == pytest.approx(want[k]) for k in want)
 
 
+def test_frequent_sets_are_counted_over_many_blocks(spark):
+    # Made-up baskets: every third holds 1, 2, 3 and 4, the others 5 and one product of their own.
+    rows = [([4, 2, 1, 3] if i % 3 == 0 else [5, 1000 + i],) for i in range(300)]
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        found = baskets.frequent_sets(spark.createDataFrame(rows, "items array<long>"), 100)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    want = {c: 100 for k in range(1, 5) for c in combinations((1, 2, 3, 4), k)} | {(5,): 200}
+    assert {tuple(items): orders for items, orders in found} == want and len(found) == len(want)
+
+
 def test_recommendations_hit_more_than_half_as_often_as_the_best_sellers(spark, sf001):
     src, before = load_sources(spark, sf001), dt.date(2025, 1, 1)
     past, later = defaultdict(set), defaultdict(set)
