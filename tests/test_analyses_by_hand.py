@@ -13,7 +13,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.plans import baskets, buying, cube, customers, duplicates, kpis, learned, model, profile
+from salesmart.plans import baskets, buying, cube, customers, duplicates, kpis, learned, model, profile, rfm
 from salesmart.sources.schemas import SCHEMAS
 from salesmart.sources.tables import Sources, load_sources
 
@@ -138,6 +138,17 @@ def test_customers_are_not_paired_with_products_to_be_scored(src):
     assert "Cartesian" not in plan and "NestedLoop" not in plan and plan.count("MapInPandas") == 1
 
 
+def test_snapshots_are_copied_forward_without_holding_the_copies(spark):
+    # Made-up orders: customer 1 pauses for a quarter, customer 2 comes late.
+    orders = [(1, dt.datetime(2024, 1, 5), Decimal(3)), (1, dt.datetime(2024, 7, 2), Decimal(4)), (2, dt.datetime(2024, 7, 1), Decimal(5))]
+    days = [dt.date(2024, m, 1) for m in (4, 7, 10)]
+    got = rfm.snapshot_metrics(spark.createDataFrame(orders, "customer_id long, order_date timestamp_ntz, total_due decimal(19,4)"), days)
+    assert sorted(map(tuple, got.collect())) == [
+        (days[0], 1, 87, 1, Decimal(3)), (days[1], 1, 178, 1, Decimal(3)), (days[2], 1, 91, 2, Decimal(7)), (days[2], 2, 92, 1, Decimal(5))]
+    after_copying = got._jdf.queryExecution().executedPlan().toString().partition("Generate")[0]
+    assert after_copying and "Aggregate" not in after_copying and "Exchange" not in after_copying
+
+
 def test_who_bought_almost_everything_gets_the_rest(spark, src):
     # Made-up orders: customer 1 bought six of seven products, customer 2 the seventh.
     products = [r.product_id for r in src.products.limit(7).collect()]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from salesmart.operators.dedup import distinct_rows
+from salesmart.operators.dedup import distinct_rows, latest_per_key
 
 ROWS = [(1, 1, "a"), (1, 2, "b"), (1, 2, "b"), (2, 5, None), (2, 5, None), (None, 1, "c"), (None, 1, "c")]
 
@@ -18,3 +18,10 @@ def test_copies_are_written_once_and_sought_after_the_shuffle(spark):
         out = distinct_rows(df, together)
         assert sorted(map(str, map(tuple, out.collect()))) == sorted(map(str, set(ROWS)))
         assert "Aggregate" not in _below_the_shuffle(out)
+
+
+def test_the_latest_version_is_sought_after_the_shuffle(spark):
+    df = spark.createDataFrame(ROWS, "key int, version int, note string")
+    out = latest_per_key(df, ["key"], "version")
+    assert {tuple(r) for r in out.collect()} == {(1, 2, "b"), (2, 5, None), (None, 1, "c")} and out.count() == 3
+    assert "Sort" not in _below_the_shuffle(out) and "Window" not in _below_the_shuffle(out)
