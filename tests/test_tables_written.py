@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from salesmart import jobs
 from salesmart.catalog import publish_table, refresh_table
 from salesmart.plans import model, publish, rfm, warehouse
-from salesmart.sources.ingest import ingest_sources
-from salesmart.sources.schemas import ALL_SCHEMAS
+from salesmart.sources.ingest import clean_copy, ingest_sources
+from salesmart.sources.schemas import ALL_SCHEMAS, SCHEMAS
 from salesmart.sources.tables import SchemaMismatch, Sources, load_sources
 from salesmart.storage import fresh_folder
 
@@ -168,6 +168,13 @@ def test_rows_without_a_required_value_are_quarantined(spark, odd, database, roo
     assert spark.table(f"{database}.order_lines").where("unit_price IS NULL").count() == 0
 
 
+@pytest.mark.parametrize("table", ["order_headers", "order_lines"])
+def test_clean_copies_never_hold_a_whole_part_of_a_feed(spark, odd, table):
+    clean, _ = clean_copy(table, load_sources(spark, odd).items()[list(SCHEMAS).index(table)][1])
+    on_source_parts = clean._jdf.queryExecution().executedPlan().toString().rpartition("Exchange")[2]
+    assert "Scan" in on_source_parts and not any(step in on_source_parts for step in ("Aggregate", "Sort", "Window"))
+
+
 def test_ingest_stops_on_missing_column(spark, tmp_path, odd, database, root):
     for name, df in load_sources(spark, odd).items():
         if name == "territories":
