@@ -13,6 +13,7 @@ import json
 import uuid
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -80,23 +81,26 @@ def refresh_table(df: DataFrame, name: str, root: str, part: Column | None = Non
     ``part`` is an integer expression with few values, such as the year; rows with
     an equal value form a part. Without it the table is one part. Parts are
     compared by digest, so the order of rows makes no difference. All changes
-    appear at once. Parts that have lost all their rows go.
+    appear at once. Parts that have lost all their rows go. The rows are worked out
+    once and kept on disk between the comparison and the writing.
     """
     spark = df.sparkSession
     before = _current_parts(spark, name)
     rows = df.withColumn(_PART, (F.lit(None) if part is None else part).cast("int"))
     folder = _new_folder(root, name)
-    now = _digests(rows, df.columns) if before else None
-    if now is None:
-        written = None
+    if before:
+        rows = rows.persist(StorageLevel.DISK_ONLY)
+        try:
+            now = _digests(rows, df.columns)
+            written = [key for key, found in now.items() if key not in before or before[key][1:] != found]
+            if written:
+                changed = F.coalesce(F.col(_PART).cast("string"), F.lit(_NO_VALUE)).isin(written)
+                rows.where(changed).write.partitionBy(_PART).parquet(folder)
+        finally:
+            rows.unpersist()
     else:
-        written = [key for key, found in now.items() if key not in before or before[key][1:] != found]
-        rows = rows.where(F.coalesce(F.col(_PART).cast("string"), F.lit(_NO_VALUE)).isin(written))
-    if written is None or written:
         rows.write.partitionBy(_PART).parquet(folder)
-    if now is None:
-        stored = spark.read.schema(rows.schema).parquet(folder)
-        now = _digests(stored, df.columns)
+        now = _digests(spark.read.schema(rows.schema).parquet(folder), df.columns)
         written = list(now)
     parts = {key: Part(f"{folder}/{_PART}={key}", *found) if key in written else before[key]
              for key, found in sorted(now.items())}

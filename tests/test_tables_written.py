@@ -53,6 +53,20 @@ def test_published_table_is_replaced_whole(spark, database, root):
     assert _rows(spark.table(name)) == []
 
 
+def test_refresh_works_rows_out_once(spark, database, root):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            worked_out.add(len(batch))
+            yield batch
+
+    refresh_table(spark.range(100), f"{database}.t", root)
+    got = refresh_table(spark.range(200).mapInPandas(counted, "id long"), f"{database}.t", root)
+    assert [tuple(p) for p in got] == [(None, 200, True)] and spark.table(f"{database}.t").count() == 200
+    assert worked_out.value == 200
+
+
 def test_refresh_writes_only_changed_parts(spark, database, root):
     name, schema = f"{database}.t", "year int, text string, other string"
     part = F.col("year")
