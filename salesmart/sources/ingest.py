@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.catalog import publish_table
-from salesmart.operators.dedup import distinct_rows, latest_per_key
+from salesmart.operators.dedup import distinct_rows, latest_per_key, parts_for
 from salesmart.sources.schemas import SCHEMAS, required_columns
 from salesmart.sources.tables import source_scan
 from salesmart.storage import run_concurrently
@@ -25,11 +25,11 @@ def clean_copy(table: str, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean rows, quarantined rows) of one raw table."""
     missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required_columns(SCHEMAS[table])])
     quarantined = raw.where(missing)
-    valid = raw.where(~missing)
+    valid, parts = raw.where(~missing), parts_for(raw)
     if table == "order_headers":
-        clean = latest_per_key(valid, ["order_id"], "revision_number")
+        clean = latest_per_key(valid, ["order_id"], "revision_number", parts=parts)
     else:
-        clean = distinct_rows(valid)
+        clean = distinct_rows(valid, parts=parts)
     return clean, quarantined
 
 

@@ -189,6 +189,16 @@ def test_clean_copies_never_hold_a_whole_part_of_a_feed(spark, odd, table):
     assert "Scan" in on_source_parts and not any(step in on_source_parts for step in ("Aggregate", "Sort", "Window"))
 
 
+@pytest.mark.parametrize("table", ["order_headers", "order_lines"])
+def test_tasks_of_clean_copies_do_not_grow_with_the_table(spark, table, monkeypatch):
+    monkeypatch.setattr("salesmart.operators.dedup.ROWS_PER_TASK", 100)
+    value = lambda f: F.timestamp_seconds("id") if f.dataType.typeName() == "timestamp_ntz" else F.col("id")
+    made_up = spark.range(4000).select(*[value(f).cast(f.dataType).alias(f.name) for f in SCHEMAS[table]])
+    clean, _ = clean_copy(table, made_up.unionByName(made_up.where("order_id < 400")))
+    held = [r["count"] for r in clean.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(held) == 4000 and max(held) < 150  # the session alone deals out 8 parts
+
+
 def test_ingest_stops_on_missing_column(spark, tmp_path, odd, database, root):
     for name, df in load_sources(spark, odd).items():
         if name == "territories":
